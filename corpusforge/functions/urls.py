@@ -43,7 +43,7 @@ def _resolve_dots(segments: Column) -> Column:
         .otherwise(F.concat(acc, F.array(seg))),
     )
     resolved = F.when(
-        F.element_at(segments, -1).isin(".", ".."), F.concat(resolved, F.array(F.lit("")))
+        F.try_element_at(segments, F.lit(-1)).isin(".", ".."), F.concat(resolved, F.array(F.lit("")))
     ).otherwise(resolved)
     joined = F.array_join(resolved, "/")
     return (
@@ -128,7 +128,7 @@ def join_url(page_url: Column, href: Column) -> Column:
 
     base_parts = F.split(b_path, "/", -1)
     base_dir = F.when(
-        F.element_at(base_parts, -1) != "",
+        F.try_element_at(base_parts, F.lit(-1)) != "",
         F.slice(base_parts, 1, F.greatest(F.size(base_parts) - 1, F.lit(0))),
     ).otherwise(base_parts)
     base_dir = F.when(F.size(base_dir) == 0, F.array(F.lit(""))).otherwise(base_dir)
