@@ -28,24 +28,23 @@ _LAST_DAY = r"\A(?:.* )?(\p{Nd}{1,2})(?: |\z)"
 _LAST_YEAR = r"\A(?:.* )?(\p{Nd}{4})(?: |\z)"
 
 
+# First three letters of each month, January first, lowercased and joined;
+# a month's number is its position in this string divided by three.
+_MONTH_KEYS = "".join(m.lower() for m in MONTH_ABBR)
+
+
 def _month_number(name: Column) -> Column:
-    """Month number of a full or abbreviated English name (any case)."""
-    low = F.lower(name)
-    expr = None
-    for i, full in enumerate(MONTHS, start=1):
-        cond = (low == full.lower()) | (low == MONTH_ABBR[i - 1].lower())
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+    """Month number of a full or abbreviated English name (any case); the
+    name must already be known to be a month name."""
+    at = F.position(F.lower(F.substring(name, 1, 3)), F.lit(_MONTH_KEYS))
+    return F.when(at > 0, ((at + 2) / 3).cast("int"))
 
 
 def _make_date(year: Column, month: Column, day: Column) -> Column:
-    """A date from parts, or null when the parts name no real day."""
-    ok = year.isNotNull() & month.isNotNull() & day.isNotNull() & (year >= 1) & (day >= 1) & (day <= 31)
-    # An impossible day (30 February) must give null rather than roll over,
-    # so the parsed date is rendered again and compared with its text.
+    """A date from parts, or null when the parts name no real day (the
+    strict parser rejects 30 February rather than rolling it over)."""
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(ok & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed)
+    return F.when(month.isNotNull() & day.isNotNull() & (year >= 1), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_tokens(c: Column) -> Column:
