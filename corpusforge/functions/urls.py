@@ -17,6 +17,15 @@ from corpusforge.profile import BASE_URL
 _SPLIT = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?\z"
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Column expressions that use a sub-expression several times would copy it
+    into the plan each time; binding it keeps the plan linear in size.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _prepare(c: Column) -> Column:
     """Remove tab, CR and LF anywhere and control characters or spaces at the
     start, as URL parsers do before splitting."""
@@ -29,43 +38,55 @@ def url_part(c: Column, idx: int) -> Column:
     return F.regexp_extract(c, _SPLIT, idx)
 
 
+def _parts(c: Column) -> Column:
+    """Scheme, netloc, path and query of a prepared URL as a 4-element array."""
+    return F.array(*[url_part(c, i) for i in (1, 2, 3, 4)])
+
+
 def _resolve_dots(segments: Column) -> Column:
     """Resolve '.' and '..' segments of a '/'-split path; '..' above the root
     is dropped. Returns the path, always starting with '/'."""
     empty = F.array().cast("array<string>")
-    resolved = F.aggregate(
-        segments,
-        empty,
-        lambda acc, seg: F.when(
-            seg == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0)))
+
+    def step(acc, seg):
+        return (
+            F.when(seg == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
+            .when(seg == ".", acc)
+            .otherwise(F.concat(acc, F.array(seg)))
         )
-        .when(seg == ".", acc)
-        .otherwise(F.concat(acc, F.array(seg))),
-    )
-    resolved = F.when(
-        F.try_element_at(segments, F.lit(-1)).isin(".", ".."), F.concat(resolved, F.array(F.lit("")))
-    ).otherwise(resolved)
-    joined = F.array_join(resolved, "/")
-    return (
-        F.when(joined == "", F.lit("/"))
-        .when(~joined.startswith("/"), F.concat(F.lit("/"), joined))
-        .otherwise(joined)
-    )
+
+    def finish(resolved):
+        # A path ending in '.' or '..' keeps its trailing slash.
+        closed = F.when(
+            F.try_element_at(segments, F.lit(-1)).isin(".", ".."), F.concat(resolved, F.array(F.lit("")))
+        ).otherwise(resolved)
+        return _let(
+            F.array_join(closed, "/"),
+            lambda joined: F.when(joined == "", F.lit("/"))
+            .when(~joined.startswith("/"), F.concat(F.lit("/"), joined))
+            .otherwise(joined),
+        )
+
+    return F.aggregate(segments, empty, step, finish)
 
 
 def _merge_path(base_parts: Column, path: Column) -> Column:
-    """Merge a non-empty path with the directory segments of the base path."""
+    """Merge a non-empty path with the directory segments of the base path.
+    ``path`` should be a bound (cheap) expression."""
+
+    def relative(rel):
+        n = F.size(rel)
+        return F.concat(
+            F.slice(rel, 1, 1),
+            F.filter(F.slice(rel, 2, F.greatest(n - 2, F.lit(0))), lambda x: x != ""),
+            F.slice(rel, n, 1),
+        )
+
     absolute = path.startswith("/")
-    rel = F.concat(base_parts, F.split(path, "/", -1))
-    n = F.size(rel)
-    rel = F.concat(
-        F.slice(rel, 1, 1),
-        F.filter(F.slice(rel, 2, F.greatest(n - 2, F.lit(0))), lambda x: x != ""),
-        F.slice(rel, n, 1),
+    segments = F.when(absolute, F.split(path, "/", -1)).otherwise(
+        _let(F.concat(base_parts, F.split(path, "/", -1)), relative)
     )
-    segments = F.when(absolute, F.split(path, "/", -1)).otherwise(rel)
-    # Paths without dot segments (and without empty segments in a relative
-    # path) need no stack walk.
+    # Paths without dot segments need no stack walk.
     simple_abs = absolute & ~path.rlike(r"(\A|/)\.\.?(/|\z)")
     return F.when(simple_abs, path).otherwise(_resolve_dots(segments))
 
@@ -85,66 +106,83 @@ def canonical_url(c: Column, base: str = BASE_URL) -> Column:
     empty path gives the base alone. Applying it to its own output changes
     nothing.
     """
-    path = url_path(c)
     root_parts = F.array(F.lit(""))
-    resolved = _merge_path(root_parts, path)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        path == "", F.lit(base)
-    ).otherwise(F.concat(F.lit(base), resolved))
+    on_base = _let(
+        url_path(c),
+        lambda path: F.when(path == "", F.lit(base)).otherwise(
+            F.concat(F.lit(base), _merge_path(root_parts, path))
+        ),
+    )
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(on_base)
 
 
 def url_host(c: Column) -> Column:
     """Lowercased host of an absolute http(s) URL without user or port, or
     null for any other link."""
-    netloc = F.regexp_extract(_prepare(c), r"(?s)\A(?i:https?)://([^/?#]*)", 1)
-    host = F.regexp_replace(F.regexp_replace(netloc, r"\A[^@]*@", ""), r":[0-9]*\z", "")
-    return F.when(_prepare(c).rlike(r"(?s)\A(?i:https?)://"), F.lower(host))
+
+    def host_of(u):
+        netloc = F.regexp_extract(u, r"(?s)\A(?i:https?)://([^/?#]*)", 1)
+        host = F.regexp_replace(F.regexp_replace(netloc, r"\A[^@]*@", ""), r":[0-9]*\z", "")
+        return F.when(u.rlike(r"(?s)\A(?i:https?)://"), F.lower(host))
+
+    return F.when(c.isNotNull(), _let(_prepare(c), host_of))
+
+
+def _with_query(prefix: Column, q: Column) -> Column:
+    return F.when(q != "", F.concat(prefix, F.lit("?"), q)).otherwise(prefix)
+
+
+def _no_fragment(u: Column) -> Column:
+    """``u`` without its fragment (and without a '?' left bare by it)."""
+    return _let(
+        F.regexp_replace(u, r"(?s)#.*\z", ""),
+        lambda bare: F.when(
+            u.contains("#") & (url_part(u, 4) == ""), F.regexp_replace(bare, r"\?\z", "")
+        ).otherwise(bare),
+    )
+
+
+def _base_dir(b_path: Column) -> Column:
+    """Directory segments of a base path (its last segment removed)."""
+
+    def cut(parts):
+        d = F.when(
+            F.try_element_at(parts, F.lit(-1)) != "",
+            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))),
+        ).otherwise(parts)
+        return _let(d, lambda x: F.when(F.size(x) == 0, F.array(F.lit(""))).otherwise(x))
+
+    return _let(F.split(b_path, "/", -1), cut)
 
 
 def join_url(page_url: Column, href: Column) -> Column:
     """Resolve an href against the page it appears on, as a browser does, and
     drop the fragment; the query is kept."""
-    h = _prepare(href)
-    b = _prepare(page_url)
-    b_scheme = F.lower(url_part(b, 1))
-    b_netloc = url_part(b, 2)
-    b_path = url_part(b, 3)
-    b_query = url_part(b, 4)
-    h_scheme_raw = url_part(h, 1)
-    h_scheme = F.when(h_scheme_raw == "", b_scheme).otherwise(F.lower(h_scheme_raw))
-    h_has_netloc = F.regexp_replace(h, r"\A[A-Za-z][A-Za-z0-9+.\-]*:", "").startswith("//")
-    h_netloc = url_part(h, 2)
-    h_path = url_part(h, 3)
-    h_query = url_part(h, 4)
-
-    def with_query(prefix: Column, q: Column) -> Column:
-        return F.when(q != "", F.concat(prefix, F.lit("?"), q)).otherwise(prefix)
-
-    def no_fragment(u: Column) -> Column:
-        bare = F.regexp_replace(u, r"(?s)#.*\z", "")
-        return F.when(
-            u.contains("#") & (url_part(u, 4) == ""), F.regexp_replace(bare, r"\?\z", "")
-        ).otherwise(bare)
-
-    base_parts = F.split(b_path, "/", -1)
-    base_dir = F.when(
-        F.try_element_at(base_parts, F.lit(-1)) != "",
-        F.slice(base_parts, 1, F.greatest(F.size(base_parts) - 1, F.lit(0))),
-    ).otherwise(base_parts)
-    base_dir = F.when(F.size(base_dir) == 0, F.array(F.lit(""))).otherwise(base_dir)
-    origin = F.concat(h_scheme, F.lit("://"), b_netloc)
-    merged = _merge_path(base_dir, h_path)
-    return (
-        F.when(href.isNull() | page_url.isNull(), F.lit(None).cast("string"))
-        .when(h == "", no_fragment(b))
-        .when(h_scheme != b_scheme, no_fragment(h))
-        .when(
-            h_has_netloc,
-            with_query(F.concat(h_scheme, F.lit("://"), h_netloc, h_path), h_query),
-        )
-        .when(
-            h_path == "",
-            with_query(F.concat(origin, b_path), F.when(h_query != "", h_query).otherwise(b_query)),
+
+    def resolve(h, b, hp, bp):
+        b_scheme = F.lower(bp[0])
+        b_netloc, b_path, b_query = bp[1], bp[2], bp[3]
+        h_scheme = F.when(hp[0] == "", b_scheme).otherwise(F.lower(hp[0]))
+        h_has_netloc = F.regexp_replace(h, r"\A[A-Za-z][A-Za-z0-9+.\-]*:", "").startswith("//")
+        h_netloc, h_path, h_query = hp[1], hp[2], hp[3]
+        origin = F.concat(h_scheme, F.lit("://"), b_netloc)
+        merged = _let(h_path, lambda p: _merge_path(_base_dir(b_path), p))
+        return (
+            F.when(h == "", _no_fragment(b))
+            .when(h_scheme != b_scheme, _no_fragment(h))
+            .when(h_has_netloc, _with_query(F.concat(h_scheme, F.lit("://"), h_netloc, h_path), h_query))
+            .when(
+                h_path == "",
+                _with_query(F.concat(origin, b_path), F.when(h_query != "", h_query).otherwise(b_query)),
+            )
+            .otherwise(_with_query(F.concat(origin, merged), h_query))
         )
-        .otherwise(with_query(F.concat(origin, merged), h_query))
+
+    resolved = _let(
+        _prepare(href),
+        lambda h: _let(
+            _prepare(page_url),
+            lambda b: _let(_parts(h), lambda hp: _let(_parts(b), lambda bp: resolve(h, b, hp, bp))),
+        ),
     )
+    return F.when(href.isNull() | page_url.isNull(), F.lit(None).cast("string")).otherwise(resolved)
