@@ -51,11 +51,21 @@ def read_known_urls(spark: SparkSession, root: str) -> DataFrame:
     return io.known_urls(corpus)
 
 
+READ_KNOWN_URLS_SQL = r'''
+SELECT url, count(*)::BIGINT AS n_rows FROM stored_docs GROUP BY url
+'''
+
+
 def read_optional_calendar(spark: SparkSession, root: str) -> DataFrame:
     """meeting_date: distinct calendar dates (a missing calendar is empty)."""
     return io.read_optional_calendar(spark, table_path(root, "meeting_calendar"))
 
 
+READ_OPTIONAL_CALENDAR_SQL = r'''
+SELECT DISTINCT meeting_date FROM meeting_calendar WHERE meeting_date IS NOT NULL
+'''
+
+
 def seed_pages(spark: SparkSession, root: str) -> DataFrame:
     """source, snapshot_id, url, fetched_at: successful fetches of entry pages."""
     return I.seed_pages(_t(spark, root, "snapshots"), _t(spark, root, "crawl_seeds")).select(
@@ -63,11 +73,28 @@ def seed_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SEED_PAGES_SQL = r'''
+SELECT c.source, s.snapshot_id, s.url, s.fetched_at
+FROM snapshots s JOIN crawl_seeds c ON s.url = c.url
+WHERE s.http_status = 200 AND s.html IS NOT NULL
+'''
+
+
 def latest_page_versions(spark: SparkSession, root: str) -> DataFrame:
     """url, snapshot_id, fetched_at, n_fetches: latest successful fetch per URL."""
     return I.latest_page_versions(_t(spark, root, "snapshots"))
 
 
+LATEST_PAGE_VERSIONS_SQL = r'''
+WITH ok AS (
+  SELECT url, snapshot_id, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, snapshot_id DESC) AS rn
+  FROM snapshots WHERE http_status = 200 AND html IS NOT NULL),
+n AS (SELECT url, count(*)::BIGINT AS n_fetches FROM snapshots GROUP BY url)
+SELECT ok.url, ok.snapshot_id, ok.fetched_at, n.n_fetches FROM ok JOIN n ON ok.url = n.url WHERE ok.rn = 1
+'''
+
+
 def index_year_links(spark: SparkSession, root: str) -> DataFrame:
     """source, snapshot_id, anchor_no, label, href: year links of the
     historical and release-table entry pages."""
@@ -242,6 +269,14 @@ def crop_page_margins(spark: SparkSession, root: str) -> DataFrame:
     return pdf.crop_page_margins(_t(spark, root, "pdf_spans"))
 
 
+CROP_PAGE_MARGINS_SQL = r'''
+WITH k AS (SELECT DISTINCT * FROM pdf_spans
+           WHERE text IS NOT NULL AND y_bottom IS NOT NULL AND y_top > 65 AND y_bottom < page_height - 65)
+SELECT url, page_no, string_agg(text, chr(10) ORDER BY span_no, y_top DESC, text) AS text
+FROM k GROUP BY url, page_no
+'''
+
+
 def pdf_document_text(spark: SparkSession, root: str) -> DataFrame:
     """url, n_pages, text: cleaned full text per canonical document URL."""
     return pdf.document_text(_t(spark, root, "pdf_spans"))
@@ -255,6 +290,19 @@ def normalize_kinds(spark: SparkSession, root: str) -> DataFrame:
     return _raw(spark, root).select("item_id", normalize_kind(F.col("kind_raw")).alias("document_kind"))
 
 
+NORMALIZE_KINDS_SQL = r'''
+SELECT item_id, CASE WHEN kind_raw IS NOT NULL THEN
+  regexp_replace(regexp_replace(lower(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
+        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
+      '[\pN|._,\-/:]', ' ', 'g')),
+    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind
+FROM raw_items
+'''
+
+
 def _parsed(spark, root, raw_col, out_col):
     d = parse_free_date(F.col(raw_col))
     return (
@@ -304,6 +352,11 @@ def clean_text_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+CLEAN_TEXT_SQL = r'''
+SELECT item_id, replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') AS text FROM raw_items WHERE text_parts IS NOT NULL
+'''
+
+
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
     """item_id, url_raw, host: links that stay on the site (or are relative)."""
     raw = _raw(spark, root).filter(F.col("url_raw").isNotNull()).select("item_id", "url_raw")
@@ -325,6 +378,18 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     return items.select("item_id", "kept", "reason")
 
 
+DROP_INCOMPLETE_SQL = r'''
+WITH c AS (SELECT item_id, kind_raw, url_raw, text_parts,
+                  CASE WHEN text_parts IS NOT NULL THEN replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') END AS text FROM raw_items)
+SELECT item_id, reason IS NULL AS kept, reason FROM (
+  SELECT item_id, CASE
+    WHEN kind_raw IS NULL THEN 'missing document_kind'
+    WHEN text_parts IS NULL THEN 'missing text'
+    WHEN url_raw IS NULL THEN 'missing url'
+    WHEN regexp_matches(text, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*$') THEN 'blank text' END AS reason FROM c)
+'''
+
+
 def skip_known_urls(spark: SparkSession, root: str) -> DataFrame:
     """item_id, url: items whose canonical URL was not stored before."""
     batch = canonical_urls(spark, root)
@@ -351,6 +416,14 @@ def rank_sources(spark: SparkSession, root: str) -> DataFrame:
     return _raw(spark, root).select("item_id", "source", C.source_rank(F.col("source")).alias("source_rank"))
 
 
+RANK_SOURCES_SQL = r'''
+SELECT item_id, source,
+  CASE source WHEN 'beige_book_archive' THEN 1 WHEN 'beige_book_current' THEN 2
+              WHEN 'fomc_calendar' THEN 3 WHEN 'historical_materials' THEN 4 END::INTEGER AS source_rank
+FROM raw_items
+'''
+
+
 def beige_items_meeting_dates(spark: SparkSession, root: str) -> DataFrame:
     """item_id, release_date, meeting_date, reason for release-table items."""
     raw = _raw(spark, root).filter(F.col("source") == "beige_book_archive")
@@ -390,6 +463,16 @@ def dedup_stored_corpus(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DEDUP_STORED_CORPUS_SQL = r'''
+SELECT url, document_kind, meeting_date, release_date, text, stored_at FROM (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY stored_at DESC, document_kind DESC NULLS LAST,
+      meeting_date DESC NULLS LAST, release_date DESC NULLS LAST, text DESC NULLS LAST) AS rn
+    FROM stored_docs) WHERE rn = 1)
+'''
+
+
 def assign_families(spark: SparkSession, root: str) -> DataFrame:
     """url, document_kind, meeting_date, family for every stored row."""
     rows = _stored(spark, root).select("url", "document_kind", "meeting_date")
@@ -398,11 +481,22 @@ def assign_families(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ASSIGN_FAMILIES_SQL = r'''
+SELECT s.url, s.document_kind, s.meeting_date, COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = s.document_kind), 'miscellaneous') AS family FROM stored_docs s
+'''
+
+
 def unmapped_kinds(spark: SparkSession, root: str) -> DataFrame:
     """document_kind, n_docs: stored kinds without a family."""
     return C.unmapped_kinds(_stored(spark, root), _t(spark, root, "kind_family"))
 
 
+UNMAPPED_KINDS_SQL = r'''
+SELECT document_kind, count(*)::BIGINT AS n_docs FROM stored_docs
+WHERE document_kind NOT IN (SELECT document_kind FROM kind_family) GROUP BY document_kind
+'''
+
+
 def sort_by_meeting_date(spark: SparkSession, root: str) -> DataFrame:
     """url, meeting_date, pos: the corpus in export order (undated first)."""
     rows = _stored(spark, root).select("url", "meeting_date", "stored_at", "text")
@@ -410,6 +504,13 @@ def sort_by_meeting_date(spark: SparkSession, root: str) -> DataFrame:
     return dense_position(rows, order).select("url", "meeting_date", "pos")
 
 
+SORT_BY_MEETING_DATE_SQL = r'''
+SELECT url, meeting_date,
+       row_number() OVER (ORDER BY meeting_date ASC NULLS FIRST, url, stored_at, text)::BIGINT AS pos
+FROM stored_docs
+'''
+
+
 def infer_release_dates(spark: SparkSession, root: str) -> DataFrame:
     """url, document_kind, meeting_date, stated, release_date, inferred."""
     rows = _stored(spark, root).select(
@@ -421,6 +522,34 @@ def infer_release_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+INFER_RELEASE_DATES_SQL = r'''
+WITH r AS (SELECT DISTINCT url, document_kind, meeting_date, release_date AS stated FROM stored_docs),
+n AS (SELECT r.*, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > r.meeting_date) AS nxt FROM r),
+f AS (
+  SELECT *, CASE
+    WHEN stated IS NOT NULL THEN stated
+    WHEN meeting_date IS NULL THEN NULL
+    WHEN document_kind = 'minutes' THEN CASE
+      WHEN meeting_date >= DATE '2004-12-01' THEN meeting_date + 21
+      WHEN meeting_date >= DATE '1993-02-01' THEN COALESCE(nxt, meeting_date + 42) + 3 END
+    WHEN document_kind IN ('record_of_policy_actions', 'minutes_of_actions') THEN CASE
+      WHEN year(meeting_date) >= 1976 THEN meeting_date + 30
+      WHEN year(meeting_date) = 1975 THEN meeting_date + 45
+      WHEN year(meeting_date) >= 1967 THEN meeting_date + 90
+      ELSE make_date(year(meeting_date), 4, 1) END
+    WHEN document_kind IN ('historical_minutes', 'intermeeting_executive_committee_minutes')
+      THEN greatest(DATE '1964-01-01', meeting_date + 1826)
+    WHEN document_kind = 'transcript' THEN greatest(DATE '1993-11-01', meeting_date + 1826)
+    WHEN document_kind IN ('press_conference', 'statement', 'implementation_note') THEN meeting_date
+    WHEN document_kind IN ('memoranda_of_discussion', 'agenda', 'greenbook', 'greenbook_part_one',
+                           'greenbook_part_two', 'greenbook_supplement', 'tealbook_a', 'tealbook_b')
+      THEN meeting_date + 1826
+  END AS release_date FROM n)
+SELECT url, document_kind, meeting_date, stated, release_date,
+       (stated IS NULL AND release_date IS NOT NULL) AS inferred FROM f
+'''
+
+
 def assign_meeting_dates(spark: SparkSession, root: str) -> DataFrame:
     """url, release_date, next_meeting for stored release-table documents."""
     rows = (
@@ -433,6 +562,13 @@ def assign_meeting_dates(spark: SparkSession, root: str) -> DataFrame:
     return lookup.attach(rows, "release_date", "next_meeting")
 
 
+ASSIGN_MEETING_DATES_SQL = r'''
+WITH r AS (SELECT DISTINCT url, release_date FROM stored_docs
+           WHERE document_kind = 'beige_book' AND release_date IS NOT NULL)
+SELECT url, release_date, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > r.release_date) AS next_meeting FROM r
+'''
+
+
 def subsequent_meetings(spark: SparkSession, root: str) -> DataFrame:
     """meeting_date, next_meeting, defaulted."""
     dates = _stored(spark, root).select("meeting_date").dropna().distinct()
@@ -440,11 +576,26 @@ def subsequent_meetings(spark: SparkSession, root: str) -> DataFrame:
     return CAL.subsequent_meetings(dates, lookup).select("meeting_date", "next_meeting", "defaulted")
 
 
+SUBSEQUENT_MEETINGS_SQL = r'''
+WITH d AS (SELECT DISTINCT meeting_date FROM stored_docs WHERE meeting_date IS NOT NULL),
+n AS (SELECT meeting_date, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > d.meeting_date) AS nxt FROM d)
+SELECT meeting_date, COALESCE(nxt, meeting_date + 42) AS next_meeting, nxt IS NULL AS defaulted FROM n
+'''
+
+
 def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
     """meeting_date, n_rows."""
     return CAL.calendar_gaps(_stored(spark, root), _t(spark, root, "meeting_calendar"))
 
 
+CALENDAR_GAPS_SQL = r'''
+SELECT meeting_date, count(*)::BIGINT AS n_rows FROM stored_docs
+WHERE release_date IS NULL AND meeting_date IS NOT NULL
+  AND meeting_date NOT IN (SELECT meeting_date FROM meeting_calendar)
+GROUP BY meeting_date
+'''
+
+
 def refresh_meeting_calendar(spark: SparkSession, root: str) -> DataFrame:
     """meeting_date, pos: the calendar derived from the corpus, after writing
     it as a new committed calendar file and reading it back."""
@@ -455,27 +606,64 @@ def refresh_meeting_calendar(spark: SparkSession, root: str) -> DataFrame:
     return dense_position(back, [F.col("meeting_date").asc()]).select("meeting_date", "pos")
 
 
+REFRESH_MEETING_CALENDAR_SQL = r'''
+SELECT meeting_date, row_number() OVER (ORDER BY meeting_date)::BIGINT AS pos
+FROM (SELECT DISTINCT meeting_date FROM stored_docs WHERE meeting_date IS NOT NULL)
+'''
+
+
 def kind_stats(spark: SparkSession, root: str) -> DataFrame:
     """document_kind, n_docs, earliest, latest."""
     return S.kind_stats(_stored(spark, root))
 
 
+KIND_STATS_SQL = r'''
+SELECT document_kind, count(DISTINCT url)::BIGINT AS n_docs,
+       min(meeting_date) AS earliest, max(meeting_date) AS latest
+FROM stored_docs GROUP BY document_kind
+'''
+
+
 def family_kind_stats(spark: SparkSession, root: str) -> DataFrame:
     """family, document_kind, n_docs, earliest, latest."""
     return S.family_kind_stats(_stored(spark, root), _t(spark, root, "kind_family"))
 
 
+FAMILY_KIND_STATS_SQL = r'''
+SELECT family, document_kind, count(DISTINCT url)::BIGINT AS n_docs,
+       min(meeting_date) AS earliest, max(meeting_date) AS latest
+FROM (SELECT s.*, COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = s.document_kind), 'miscellaneous') AS family FROM stored_docs s)
+GROUP BY family, document_kind
+'''
+
+
 def corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     """family, is_total, n_docs, earliest, latest."""
     return S.corpus_overview(_stored(spark, root), _t(spark, root, "kind_family"))
 
 
+CORPUS_OVERVIEW_SQL = r'''
+WITH f AS (SELECT s.document_kind, s.url, s.meeting_date, COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = s.document_kind), 'miscellaneous') AS family FROM stored_docs s)
+SELECT family, false AS is_total, count(DISTINCT (document_kind, url))::BIGINT AS n_docs,
+       min(meeting_date) AS earliest, max(meeting_date) AS latest
+FROM f GROUP BY family
+UNION ALL
+SELECT NULL, true, count(DISTINCT (document_kind, url))::BIGINT, min(meeting_date), max(meeting_date) FROM f
+'''
+
+
 def sort_by_count(spark: SparkSession, root: str) -> DataFrame:
     """document_kind, n_docs, rank."""
     stats = _stored(spark, root).groupBy("document_kind").agg(F.count_distinct("url").alias("n_docs"))
     return S.sort_by_count(stats).select("document_kind", "n_docs", "rank")
 
 
+SORT_BY_COUNT_SQL = r'''
+SELECT document_kind, n_docs, row_number() OVER (ORDER BY n_docs DESC, document_kind)::BIGINT AS rank
+FROM (SELECT document_kind, count(DISTINCT url)::BIGINT AS n_docs FROM stored_docs GROUP BY document_kind)
+'''
+
+
 def corpus_description_report(spark: SparkSession, root: str) -> DataFrame:
     """section, family, document_kind, n_docs, earliest, latest, rank: the
     family overview (ranked by size, total last), kind statistics overall and
@@ -513,6 +701,11 @@ def corpus_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return io.read_corpus_csv(spark, target)
 
 
+CORPUS_CSV_ROUND_TRIP_SQL = r'''
+SELECT document_kind, meeting_date, release_date, text, url FROM stored_docs
+'''
+
+
 def _new_rows_from_items(spark, root) -> DataFrame:
     raw = _raw(spark, root).filter(F.col("url_raw").startswith("/"))
     url = F.concat(F.lit(P.BASE_URL), F.regexp_extract(F.col("url_raw"), r"\A([^?#;]*)", 1))
@@ -542,6 +735,21 @@ def append_corpus(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(*io.CORPUS_COLUMNS)
 
 
+APPEND_CORPUS_SQL = r'''
+WITH n AS (
+  SELECT item_id, kind_raw AS document_kind,
+         'https://www.centralbank.example' || regexp_extract(url_raw, '^([^?#;]*)', 1) AS url,
+         array_to_string(text_parts, ' ') AS text
+  FROM raw_items WHERE starts_with(url_raw, '/') AND len(text_parts) > 0),
+fresh AS (
+  SELECT * FROM n WHERE url NOT IN (SELECT url FROM stored_docs)
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY item_id DESC) = 1)
+SELECT document_kind, meeting_date, release_date, text, url FROM stored_docs
+UNION ALL
+SELECT document_kind, NULL::DATE, NULL::DATE, text, url FROM fresh
+'''
+
+
 def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
     """url, document_kind, meeting_date, release_date, text, pos: the
     deduplicated corpus written as a new version in date order."""
@@ -553,6 +761,16 @@ def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
     return back.select("url", "document_kind", "meeting_date", "release_date", "text", "pos")
 
 
+REWRITE_CORPUS_SQL = r'''
+SELECT url, document_kind, meeting_date, release_date, text, row_number() OVER (ORDER BY meeting_date ASC NULLS FIRST, url)::BIGINT AS pos FROM (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY stored_at DESC, document_kind DESC NULLS LAST,
+      meeting_date DESC NULLS LAST, release_date DESC NULLS LAST, text DESC NULLS LAST) AS rn
+    FROM stored_docs) WHERE rn = 1)
+'''
+
+
 def write_families(spark: SparkSession, root: str) -> DataFrame:
     """family, url, document_kind, meeting_date, release_date, text, pos:
     the deduplicated corpus written as one output per family and read back."""
@@ -567,6 +785,16 @@ def write_families(spark: SparkSession, root: str) -> DataFrame:
     return ordered.select("family", "url", "document_kind", "meeting_date", "release_date", "text", "pos")
 
 
+WRITE_FAMILIES_SQL = r'''
+SELECT family, url, document_kind, meeting_date, release_date, text, row_number() OVER (PARTITION BY family ORDER BY meeting_date ASC NULLS FIRST, url)::BIGINT AS pos FROM (SELECT s.*, COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = s.document_kind), 'miscellaneous') AS family FROM (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY stored_at DESC, document_kind DESC NULLS LAST,
+      meeting_date DESC NULLS LAST, release_date DESC NULLS LAST, text DESC NULLS LAST) AS rn
+    FROM stored_docs) WHERE rn = 1) s)
+'''
+
+
 # -- end-to-end jobs ---------------------------------------------------------------------------
 
 

@@ -50,7 +50,11 @@ CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
+    # An unquoted empty field is null and a quoted one ("") is the empty
+    # string. The reader maps an unquoted empty field to ``nullValue`` and then
+    # turns every value equal to ``nullValue`` into null, so ``nullValue`` must
+    # differ from ``emptyValue``; a control character never appears in a field.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }
