@@ -17,6 +17,11 @@ from corpusforge.profile import BASE_URL
 _SPLIT = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?\z"
 
 
+# An optional "scheme://host" followed by an optional plain path.
+# The path may not start with "//", which would read as a host.
+_SIMPLE_LINK = r"\A(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\x00-\x20]*)?(/(?:[^/?#;\x00-\x20][^?#;\x00-\x20]*)?)?\z"
+
+
 def _let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
@@ -106,6 +111,10 @@ def canonical_url(c: Column, base: str = BASE_URL) -> Column:
     empty path gives the base alone. Applying it to its own output changes
     nothing.
     """
+    # Most links are already a plain path, or a plain path on some host: no
+    # dot segments, query, fragment, params, spaces or control characters.
+    # Those take a single regex; only the rest walk their segments.
+    simple = c.rlike(_SIMPLE_LINK) & ~c.rlike(r"(\A|/)\.\.?(/|\z)")
     root_parts = F.array(F.lit(""))
     on_base = _let(
         url_path(c),
@@ -113,7 +122,11 @@ def canonical_url(c: Column, base: str = BASE_URL) -> Column:
             F.concat(F.lit(base), _merge_path(root_parts, path))
         ),
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(on_base)
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(simple, F.concat(F.lit(base), F.regexp_extract(c, _SIMPLE_LINK, 1)))
+        .otherwise(on_base)
+    )
 
 
 def url_host(c: Column) -> Column:
