@@ -29,6 +29,7 @@ from corpusforge.plans import ingest as I
 from corpusforge.plans import refresh as R
 from corpusforge.sources import corpus as io
 from corpusforge.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table, table_path
+from corpusforge.streaming import refresh_stream as RS
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -862,3 +863,19 @@ def rebuild_corpus_all_sources(spark: SparkSession, root: str) -> DataFrame:
     )
     return C.assign_families(result.new_rows, _t(spark, root, "kind_family"))
 
+
+
+def stream_refresh_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """document_kind, meeting_date, release_date, text, url: the corpus after
+    the raw items were applied as a stream, starting from the stored corpus.
+    The stream is started twice on one checkpoint; the restart finds nothing
+    new and adds no rows."""
+    corpus = fresh_dir(spark, "stream-corpus")
+    checkpoint = fresh_dir(spark, "stream-checkpoint")
+    io.append_corpus(_stored(spark, root).select(*io.CORPUS_COLUMNS), corpus)
+    calendar = _t(spark, root, "meeting_calendar")
+    schema = _raw(spark, root).schema
+    for _ in range(2):
+        items = RS.raw_item_stream(spark, root.rstrip("/"), schema, file_glob="raw_items.parquet")
+        RS.run_refresh_stream(items, corpus, calendar, checkpoint)
+    return spark.read.parquet(corpus).select(*io.CORPUS_COLUMNS)
