@@ -16,9 +16,9 @@ from corpusforge.functions.urls import join_url, url_host, url_path
 
 # A link whose text is only a format marker takes its kind from the context.
 FORMAT_ONLY = r"\A(?:\p{Nd}*\.?\p{Nd}* (?:MB|KB) PDF|PDF|HTML)\z"
-_SIZE = r"(?:\p{Nd}*\.?\p{Nd}* (?:KB|MB))?"
-# "PDF | HTML" or "HTML | PDF" beside each other, PDF optionally with a size.
-TWIN_CONTEXT = rf"{_SIZE} PDF{WS}*\|{WS}*HTML|HTML{WS}*\|{WS}*{_SIZE} PDF"
+# "PDF | HTML" or "HTML | PDF" beside each other (spaces around the bar
+# optional), the PDF optionally preceded by a size such as "283 KB ".
+TWIN_CONTEXT = rf"PDF{WS}*\|{WS}*HTML|HTML{WS}*\|{WS}*(?:\p{{Nd}}*\.?\p{{Nd}}* (?:KB|MB){WS}+)?PDF"
 # A "(Released ...)" note: the shortest text after "(" up to the next ")".
 RELEASED_NOTE = r"(?i)\((released[^\n]*?)\)"
 CALENDAR_RELEASED = r"\(Released ([^\n]*?)\)"
