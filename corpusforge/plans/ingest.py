@@ -23,7 +23,7 @@ from corpusforge.functions.urls import canonical_url, join_url, url_host, url_pa
 from corpusforge.operators import links as L
 from corpusforge.operators import pages as X
 from corpusforge.operators import pdf
-from corpusforge.sources.tables import broadcast_if_small
+from corpusforge.sources.tables import broadcast_if_small, materialize
 
 MAX_SEEDS = 10_000
 
@@ -144,7 +144,7 @@ def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFra
     anchors = minutes.unionByName(statements).unionByName(press)
     anchors = anchors.withColumn("_host", url_host(join_url(F.col("page_url"), F.col("href"))))
     anchors = anchors.filter(L.allowed_host(F.col("_host")))
-    targets = _targets(anchors, "page_url", snapshots)
+    targets = materialize(_targets(anchors, "page_url", snapshots))
 
     # Minutes: article text only.
     m = _with_html_text(targets.filter(F.col("document_kind") == "minutes"), snapshots, allow_fallback=False)
@@ -206,7 +206,7 @@ def ingest_historical_items(snapshots: DataFrame, spans: DataFrame, seeds: DataF
     year_pages = historical_year_pages(snapshots, seeds)
     links = historical_links_of(year_pages).withColumnRenamed("url", "page_url")
     links = L.route_by_format(L.stated_release_dates(L.classify_links(links)))
-    links = links.filter(F.col("fmt").isNotNull())
+    links = materialize(links.filter(F.col("fmt").isNotNull()))
     html = links.filter(F.col("fmt") == "html")
     html = html.filter(L.allowed_host(url_host(join_url(F.col("page_url"), F.col("href")))))
     html = _with_html_text(_targets(html, "page_url", snapshots), snapshots, allow_fallback=True)
@@ -285,7 +285,7 @@ def ingest_release_table_items(
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
-    rows = rows.withColumnRenamed("url", "page_url").withColumn("anchor_no", F.lit(0))
+    rows = materialize(rows.withColumnRenamed("url", "page_url").withColumn("anchor_no", F.lit(0)))
     # The release-table test is a regular expression with an unescaped dot.
     is_pdf = F.col("href").rlike(".pdf")
     is_html = ~is_pdf & F.col("href").rlike(".htm")

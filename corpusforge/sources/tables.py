@@ -50,3 +50,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of the shared scratch folder
+    and read it back.
+
+    Used where one parsed result feeds several branches of a job: the pages
+    are parsed once instead of once per branch, and a lost executor
+    recomputes from the written table rather than from the page parse. (A
+    reliable RDD checkpoint would compute the input twice unless cached.)
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
