@@ -92,9 +92,14 @@ def body_text(pages: DataFrame) -> DataFrame:
     return X.map_pages(pages, X.extract_body, X.BODY_FIELDS, key_cols=("snapshot_id", "url"))
 
 
-def document_pages(spans: DataFrame, base: str = P.BASE_URL) -> DataFrame:
-    """Per canonical PDF URL: its cropped page texts in page order."""
+def document_pages(spans: DataFrame, base: str = P.BASE_URL, only: DataFrame | None = None) -> DataFrame:
+    """Per canonical PDF URL: its cropped page texts in page order. With
+    ``only`` (a one-column ``url`` table), only those documents are built."""
     canon = pdf.kept_spans(spans).withColumn("url", canonical_url(F.col("url"), base))
+    if only is not None:
+        # A semi-join before the page grouping: spans of documents nobody
+        # asked for are dropped before any shuffle of their text.
+        canon = canon.join(only, "url", "left_semi")
     pages = pdf.assemble_pages(canon)
     ranges = pages.groupBy("url", F.floor(F.col("page_no") / pdf.PAGES_PER_RANGE).alias("_r")).agg(
         F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_p")
@@ -116,8 +121,9 @@ def _with_html_text(items: DataFrame, snapshots: DataFrame, allow_fallback: bool
 
 
 def _with_pdf_text(items: DataFrame, spans: DataFrame, url_col: str) -> DataFrame:
-    docs = document_pages(spans)
     keyed = items.withColumn("pdf_url", canonical_url(F.col(url_col)))
+    wanted = keyed.select(F.col("pdf_url").alias("url")).dropna().distinct()
+    docs = document_pages(spans, only=wanted)
     return keyed.join(docs, "pdf_url", "left")
 
 
