@@ -2,8 +2,9 @@
 
 A global ``row_number()`` moves every row into one task. Instead the rows are
 range-partitioned on the sort keys (so even a hot key value is spread out by
-the later keys), materialised with a reliable checkpoint so that partition
-membership cannot change between the two passes, numbered within each
+the later keys), written once to the shared scratch folder with each row's
+partition id so that partition membership cannot change between the two
+passes, numbered within each
 partition, and shifted by the row counts of the earlier partitions. The
 per-partition count table has one row per partition and group.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusforge.sources.tables import ensure_checkpoint_dir
+from corpusforge.sources.tables import materialize
 
 
 def dense_position(
@@ -25,15 +26,11 @@ def dense_position(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order``, restarting within each group."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     group_cols = group_cols or []
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + order
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()), "positions"
     )
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(*keys)
     numbered = ranged.withColumn("_local", F.row_number().over(local_w))

@@ -167,24 +167,39 @@ def extract_landing(doc: H.Element) -> list[dict]:
 # Arrow wrappers
 
 
+# Extracted rows per output Arrow batch. The input side is bounded by the
+# session's ``spark.sql.execution.arrow.maxRecordsPerBatch``; for large pages
+# a few hundred pages per batch keeps a Python worker's memory small.
+OUTPUT_ROWS_PER_BATCH = 4096
+
+
 def _mapper(extract: Callable, key_cols: list[str], out_schema: StructType, with_scope: bool):
     arrow_schema = to_arrow_schema(out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
+            # Pages are converted to Python one at a time, never a whole batch.
+            htmls = batch.column("html")
+            keys = {k: batch.column(k) for k in key_cols}
+            scopes = batch.column("scope") if with_scope else None
             out = []
-            htmls = cols["html"]
-            for i, page in enumerate(htmls):
+            for i in range(batch.num_rows):
+                page = htmls[i].as_py()
                 if page is None:
                     continue
                 doc = H.parse(page)
-                found = extract(doc, cols["scope"][i]) if with_scope else extract(doc)
-                keys = {k: cols[k][i] for k in key_cols}
+                found = extract(doc, scopes[i].as_py()) if with_scope else extract(doc)
+                if not found:
+                    continue
+                key_values = {k: c[i].as_py() for k, c in keys.items()}
                 for row in found:
-                    row.update(keys)
+                    row.update(key_values)
                     out.append(row)
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                if len(out) >= OUTPUT_ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                    out = []
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return run
 
