@@ -28,7 +28,7 @@ from corpusforge.operators.ordering import dense_position
 from corpusforge.plans import ingest as I
 from corpusforge.plans import refresh as R
 from corpusforge.sources import corpus as io
-from corpusforge.sources.tables import ensure_checkpoint_dir, fresh_dir, read_table, table_path
+from corpusforge.sources.tables import ensure_checkpoint_dir, fresh_dir, materialize, read_table, table_path
 from corpusforge.streaming import refresh_stream as RS
 
 
@@ -374,9 +374,13 @@ def normalize_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
-    """item_id, kept, reason."""
+    """item_id, kept, reason: every raw item with its verdict. The rejected
+    items, with their reason and raw fields, are written to a reject table
+    in a new folder of the shared scratch location."""
     items = C.drop_incomplete(_raw(spark, root).withColumn("text", clean_text(F.col("text_parts"))))
-    return items.select("item_id", "kept", "reason")
+    verdicts = materialize(items.select("item_id", "kept", "reason", "run_id", "source", "kind_raw", "url_raw"))
+    verdicts.filter(~F.col("kept")).drop("kept").write.parquet(fresh_dir(spark, "rejects"))
+    return verdicts.select("item_id", "kept", "reason")
 
 
 DROP_INCOMPLETE_SQL = r'''
