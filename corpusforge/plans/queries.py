@@ -319,11 +319,75 @@ def parse_meeting_dates(spark: SparkSession, root: str) -> DataFrame:
     return _parsed(spark, root, "meeting_date_raw", "meeting_date")
 
 
+PARSE_MEETING_DATES_SQL = r'''
+WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked)
+SELECT item_id, d AS meeting_date, d IS NOT NULL AS ok FROM parsed
+'''
+
+
 def parse_release_dates(spark: SparkSession, root: str) -> DataFrame:
     """item_id, release_date, ok."""
     return _parsed(spark, root, "release_date_raw", "release_date")
 
 
+PARSE_RELEASE_DATES_SQL = r'''
+WITH src AS (SELECT item_id, 'release_date' AS field, release_date_raw AS raw FROM raw_items WHERE release_date_raw IS NOT NULL),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked)
+SELECT item_id, d AS release_date, d IS NOT NULL AS ok FROM parsed
+'''
+
+
 def date_rejects(spark: SparkSession, root: str) -> DataFrame:
     """item_id, field, raw: raw date texts that cannot be read."""
     raw = _raw(spark, root)
@@ -339,6 +403,38 @@ def date_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rows.filter(F.col("raw").isNotNull() & parse_free_date(F.col("raw")).isNull())
 
 
+DATE_REJECTS_SQL = r'''
+WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked)
+SELECT item_id, field, raw FROM parsed WHERE d IS NULL
+'''
+
+
 def canonical_urls(spark: SparkSession, root: str) -> DataFrame:
     """item_id, url."""
     return _raw(spark, root).filter(F.col("url_raw").isNotNull()).select(
@@ -346,6 +442,39 @@ def canonical_urls(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+CANONICAL_URLS_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM raw_items WHERE url_raw IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j)
+SELECT item_id, url FROM canon
+'''
+
+
 def clean_text_query(spark: SparkSession, root: str) -> DataFrame:
     """item_id, text."""
     return _raw(spark, root).filter(F.col("text_parts").isNotNull()).select(
@@ -364,6 +493,21 @@ def filter_domains(spark: SparkSession, root: str) -> DataFrame:
     return L.filter_domains(raw, "url_raw")
 
 
+FILTER_DOMAINS_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw,
+         regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '') AS u
+  FROM raw_items WHERE url_raw IS NOT NULL),
+h AS (
+  SELECT item_id, url_raw,
+    CASE WHEN regexp_matches(u, '(?s)^(?i:https?)://') THEN lower(regexp_replace(regexp_replace(
+      regexp_extract(u, '(?s)^(?i:https?)://([^/?#]*)', 1), '^[^@]*@', ''), ':[0-9]*$', '')) END AS host
+  FROM p)
+SELECT item_id, url_raw, host FROM h
+WHERE host IS NULL OR host = 'centralbank.example' OR ends_with(host, '.centralbank.example')
+'''
+
+
 def normalize_items(spark: SparkSession, root: str) -> DataFrame:
     """item_id, source, document_kind, meeting_date, release_date, url, text,
     meeting_ok, release_ok: every raw item as a typed corpus row."""
@@ -401,11 +545,77 @@ def skip_known_urls(spark: SparkSession, root: str) -> DataFrame:
     return C.skip_known_urls(batch, _t(spark, root, "stored_docs")).select("item_id", "url")
 
 
+SKIP_KNOWN_URLS_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM raw_items WHERE url_raw IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j)
+SELECT item_id, url FROM canon WHERE url NOT IN (SELECT url FROM stored_docs)
+'''
+
+
 def dedup_keep_last(spark: SparkSession, root: str) -> DataFrame:
     """url, item_id, n_copies: the last arrival per canonical URL."""
     return C.keep_last_by_url(canonical_urls(spark, root)).select("url", "item_id", "n_copies")
 
 
+DEDUP_KEEP_LAST_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM raw_items WHERE url_raw IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j)
+SELECT url, max(item_id) AS item_id, count(*)::BIGINT AS n_copies FROM canon GROUP BY url
+'''
+
+
 def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """item_id, url, kept_item_id, kind_raw, meeting_date_raw, release_date_raw."""
     raw = _raw(spark, root).filter(F.col("url_raw").isNotNull()).select(
@@ -416,6 +626,42 @@ def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DUPLICATE_AUDIT_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM raw_items WHERE url_raw IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j),
+kept AS (SELECT url, max(item_id) AS kept_item_id FROM canon GROUP BY url)
+SELECT c.item_id, c.url, k.kept_item_id, r.kind_raw, r.meeting_date_raw, r.release_date_raw
+FROM canon c JOIN kept k ON c.url = k.url JOIN raw_items r ON r.item_id = c.item_id
+WHERE c.item_id <> k.kept_item_id
+'''
+
+
 def rank_sources(spark: SparkSession, root: str) -> DataFrame:
     """item_id, source, source_rank."""
     return _raw(spark, root).select("item_id", "source", C.source_rank(F.col("source")).alias("source_rank"))
@@ -441,6 +687,40 @@ def beige_items_meeting_dates(spark: SparkSession, root: str) -> DataFrame:
     return out.select("item_id", "release_date", "meeting_date", reason.alias("reason"))
 
 
+BEIGE_ITEMS_MEETING_DATES_SQL = r'''
+WITH src AS (SELECT item_id, 'release_date' AS field, release_date_raw AS raw FROM raw_items WHERE source = 'beige_book_archive'),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked)
+SELECT item_id, d AS release_date, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > d) AS meeting_date,
+       CASE WHEN raw IS NOT NULL AND d IS NULL THEN 'unparseable release date' END AS reason
+FROM parsed
+'''
+
+
 def items_release_schedule(spark: SparkSession, root: str) -> DataFrame:
     """item_id, source, document_kind, meeting_date, stated, release_date,
     release_inferred, meeting_assigned: normalized items with dates filled."""

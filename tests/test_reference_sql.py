@@ -39,6 +39,15 @@ CASES = {
     "rewrite_corpus": (Q.rewrite_corpus, Q.REWRITE_CORPUS_SQL),
     "write_families": (Q.write_families, Q.WRITE_FAMILIES_SQL),
     "append_corpus": (Q.append_corpus, Q.APPEND_CORPUS_SQL),
+    "parse_meeting_dates": (Q.parse_meeting_dates, Q.PARSE_MEETING_DATES_SQL),
+    "parse_release_dates": (Q.parse_release_dates, Q.PARSE_RELEASE_DATES_SQL),
+    "date_rejects": (Q.date_rejects, Q.DATE_REJECTS_SQL),
+    "beige_items_meeting_dates": (Q.beige_items_meeting_dates, Q.BEIGE_ITEMS_MEETING_DATES_SQL),
+    "filter_domains": (Q.filter_domains, Q.FILTER_DOMAINS_SQL),
+    "canonical_urls": (Q.canonical_urls, Q.CANONICAL_URLS_SQL),
+    "dedup_keep_last": (Q.dedup_keep_last, Q.DEDUP_KEEP_LAST_SQL),
+    "duplicate_audit": (Q.duplicate_audit, Q.DUPLICATE_AUDIT_SQL),
+    "skip_known_urls": (Q.skip_known_urls, Q.SKIP_KNOWN_URLS_SQL),
 }
 
 
