@@ -283,6 +283,54 @@ def pdf_document_text(spark: SparkSession, root: str) -> DataFrame:
     return pdf.document_text(_t(spark, root, "pdf_spans"))
 
 
+PDF_DOCUMENT_TEXT_SQL = r'''
+WITH p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM (SELECT DISTINCT NULL AS item_id, url AS url_raw FROM pdf_spans)),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j),
+k AS (
+  SELECT DISTINCT c.url, s.page_no, s.page_height, s.span_no, s.y_bottom, s.y_top, s.text
+  FROM pdf_spans s JOIN canon c ON s.url = c.url_raw
+  WHERE s.text IS NOT NULL AND s.y_bottom IS NOT NULL AND s.y_top > 65 AND s.y_bottom < s.page_height - 65),
+pg AS (
+  SELECT url, page_no, string_agg(text, chr(10) ORDER BY span_no, y_top DESC, text) AS text
+  FROM k GROUP BY url, page_no),
+d AS (
+  SELECT url, count(*)::BIGINT AS n_pages,
+         COALESCE(string_agg(translate(text, chr(10) || chr(13) || chr(9), '   '), ' ' ORDER BY page_no)
+                  FILTER (WHERE text <> ''), '') AS joined
+  FROM pg GROUP BY url)
+SELECT url, n_pages,
+       replace(regexp_replace(regexp_replace(regexp_replace(joined, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'),
+               ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') AS text
+FROM d
+'''
+
+
 # -- raw item columns ------------------------------------------------------------------------
 
 

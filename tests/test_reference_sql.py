@@ -22,6 +22,7 @@ CASES = {
     "clean_text": (Q.clean_text_query, Q.CLEAN_TEXT_SQL),
     "drop_incomplete": (Q.drop_incomplete, Q.DROP_INCOMPLETE_SQL),
     "crop_page_margins": (Q.crop_page_margins, Q.CROP_PAGE_MARGINS_SQL),
+    "pdf_document_text": (Q.pdf_document_text, Q.PDF_DOCUMENT_TEXT_SQL),
     "dedup_stored_corpus": (Q.dedup_stored_corpus, Q.DEDUP_STORED_CORPUS_SQL),
     "assign_families": (Q.assign_families, Q.ASSIGN_FAMILIES_SQL),
     "unmapped_kinds": (Q.unmapped_kinds, Q.UNMAPPED_KINDS_SQL),
