@@ -189,7 +189,8 @@ def calendar_statement_documents(spark: SparkSession, root: str) -> DataFrame:
     links = L.statement_links(meetings).join(
         entry.select("snapshot_id", F.col("url").alias("page_url")), "snapshot_id"
     )
-    targets = I._targets(links, "page_url", snaps)
+    # Both document kinds read the same parsed links: parse the calendar once.
+    targets = materialize(I._targets(links, "page_url", snaps))
     parts = []
     for kind, extract in (("statement", X.extract_statement), ("implementation_note", X.extract_note)):
         t = targets.filter(F.col("document_kind") == kind)
