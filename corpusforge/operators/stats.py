@@ -54,3 +54,28 @@ def sort_by_count(stats: DataFrame, key: str = "document_kind", group_cols=None)
     return dense_position(
         stats, [F.col("n_docs").desc(), F.col(key).asc()], name="rank", group_cols=group_cols
     )
+
+
+def meeting_coverage(corpus: DataFrame, calendar: DataFrame, kind_family: DataFrame) -> DataFrame:
+    """Per calendar meeting: distinct documents and kinds stored for it, and
+    the sorted families they belong to (zero and empty for a meeting with no
+    stored document).
+
+    The per-meeting family set is bounded by the number of families, and the
+    distinct counts are two-level aggregations, so a meeting with a very
+    large share of the documents does not land in one task.
+    """
+    rows = corpus.select("document_kind", "url", "meeting_date").dropna(subset=["meeting_date"])
+    fam = assign_families(rows, kind_family)
+    per = fam.groupBy("meeting_date").agg(
+        F.count_distinct("url").alias("n_docs"),
+        F.count_distinct("document_kind").alias("n_kinds"),
+        F.array_sort(F.collect_set("family")).alias("families"),
+    )
+    meetings = calendar.select("meeting_date").dropna().distinct()
+    return meetings.join(per, "meeting_date", "left").select(
+        "meeting_date",
+        F.coalesce(F.col("n_docs"), F.lit(0).cast("bigint")).alias("n_docs"),
+        F.coalesce(F.col("n_kinds"), F.lit(0).cast("bigint")).alias("n_kinds"),
+        F.coalesce(F.col("families"), F.array().cast("array<string>")).alias("families"),
+    )

@@ -971,6 +971,28 @@ GROUP BY family, document_kind
 '''
 
 
+def meeting_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """meeting_date, n_docs, n_kinds, families: per calendar meeting, the
+    distinct stored documents and kinds for it and their sorted families."""
+    return S.meeting_coverage(_stored(spark, root), _t(spark, root, "meeting_calendar"), _t(spark, root, "kind_family"))
+
+
+MEETING_COVERAGE_SQL = r'''
+WITH f AS (
+  SELECT DISTINCT s.meeting_date, s.document_kind, s.url,
+         COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = s.document_kind), 'miscellaneous') AS family
+  FROM stored_docs s WHERE s.meeting_date IS NOT NULL),
+per AS (
+  SELECT meeting_date, count(DISTINCT url)::BIGINT AS n_docs, count(DISTINCT document_kind)::BIGINT AS n_kinds,
+         list_sort(list_distinct(list(family))) AS families
+  FROM f GROUP BY meeting_date)
+SELECT c.meeting_date, COALESCE(per.n_docs, 0)::BIGINT AS n_docs, COALESCE(per.n_kinds, 0)::BIGINT AS n_kinds,
+       COALESCE(per.families, []::VARCHAR[]) AS families
+FROM (SELECT DISTINCT meeting_date FROM meeting_calendar WHERE meeting_date IS NOT NULL) c
+LEFT JOIN per ON c.meeting_date = per.meeting_date
+'''
+
+
 def corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     """family, is_total, n_docs, earliest, latest."""
     return S.corpus_overview(_stored(spark, root), _t(spark, root, "kind_family"))
