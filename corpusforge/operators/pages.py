@@ -163,6 +163,25 @@ def extract_landing(doc: H.Element) -> list[dict]:
     return [{"anchors": _anchor_rows(anchors)}] if anchors else []
 
 
+def extract_document(doc: H.Element) -> list[dict]:
+    """Every content layout of a target page from one parse: body text,
+    statement and implementation-note content, and landing-page anchors.
+    A layout the page does not have is null."""
+    body = extract_body(doc)
+    statement = extract_statement(doc)
+    note = extract_note(doc)
+    landing = extract_landing(doc)
+    return [
+        {
+            "body_parts": body[0]["parts"],
+            "body_fallback": body[0]["fallback"],
+            "statement": statement[0] if statement else None,
+            "note": note[0] if note else None,
+            "landing_anchors": landing[0]["anchors"] if landing else None,
+        }
+    ]
+
+
 # ---------------------------------------------------------------------------
 # Arrow wrappers
 
@@ -233,3 +252,7 @@ BODY_FIELDS = "parts array<string>, fallback boolean"
 CONTENT_FIELDS = "release_raw string, parts array<string>"
 LANDING_FIELDS = f"anchors array<{ANCHOR}>"
 INDEX_FIELDS = "anchor_no int, label string, href string"
+DOCUMENT_FIELDS = (
+    "body_parts array<string>, body_fallback boolean, "
+    f"statement struct<{CONTENT_FIELDS}>, note struct<{CONTENT_FIELDS}>, landing_anchors array<{ANCHOR}>"
+)

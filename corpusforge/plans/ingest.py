@@ -26,6 +26,8 @@ from corpusforge.operators import pdf
 from corpusforge.sources.tables import broadcast_if_small, materialize
 
 MAX_SEEDS = 10_000
+# Largest set of target page ids that is broadcast to the page scan.
+MAX_TARGET_PAGES = 2_000_000
 
 ITEM_COLUMNS = [
     "source",
@@ -82,8 +84,14 @@ def _targets(links: DataFrame, page_url_col: str, snapshots: DataFrame) -> DataF
 
 
 def _content(targets: DataFrame, snapshots: DataFrame, extract, fields: str) -> DataFrame:
-    """Run an extractor over the distinct target snapshots of ``targets``."""
+    """Run an extractor over the distinct target snapshots of ``targets``.
+
+    The target ids are broadcast after a size check, so the page bodies are
+    filtered where they are scanned and never shuffled; beyond the bound the
+    planner joins by shuffle instead.
+    """
     ids = targets.select(F.col("target_snapshot_id").alias("snapshot_id")).dropna().distinct()
+    ids = broadcast_if_small(ids, MAX_TARGET_PAGES)
     pages = snapshots.select("snapshot_id", "html").join(ids, "snapshot_id")
     return X.map_pages(pages, extract, fields).withColumnRenamed("snapshot_id", "target_snapshot_id")
 
@@ -151,26 +159,38 @@ def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFra
     anchors = anchors.withColumn("_host", url_host(join_url(F.col("page_url"), F.col("href"))))
     anchors = anchors.filter(L.allowed_host(F.col("_host")))
     targets = materialize(_targets(anchors, "page_url", snapshots))
-
-    # Minutes: article text only.
-    m = _with_html_text(targets.filter(F.col("document_kind") == "minutes"), snapshots, allow_fallback=False)
-    m = m.select("*", F.col("href").alias("url_raw"), F.col("html_parts").alias("text_parts"))
+    # Every target page is parsed once, for all of its possible layouts.
+    docs = materialize(_content(targets, snapshots, X.extract_document, X.DOCUMENT_FIELDS))
+
+    # Minutes: article text only (no paragraph fallback).
+    m = targets.filter(F.col("document_kind") == "minutes").join(
+        docs.select(
+            "target_snapshot_id",
+            F.when(~F.col("body_fallback"), F.col("body_parts")).otherwise(F.array()).alias("text_parts"),
+        ),
+        "target_snapshot_id",
+        "left",
+    ).withColumn("url_raw", F.col("href"))
 
     # Statements and notes: release date and body from their own layouts.
-    def content(kind: str, extract) -> DataFrame:
-        t = targets.filter(F.col("document_kind") == kind)
-        c = _content(t, snapshots, extract, X.CONTENT_FIELDS).select(
-            "target_snapshot_id", F.col("release_raw").alias("_rel"), F.col("parts").alias("text_parts")
+    def content(kind: str, layout: str) -> DataFrame:
+        c = docs.select(
+            "target_snapshot_id",
+            F.col(f"{layout}.release_raw").alias("_rel"),
+            F.col(f"{layout}.parts").alias("text_parts"),
         )
-        j = t.join(c, "target_snapshot_id", "left")
+        j = targets.filter(F.col("document_kind") == kind).join(c, "target_snapshot_id", "left")
         return j.withColumn("release_raw", F.col("_rel")).withColumn("url_raw", F.col("href")).drop("_rel")
 
-    s = content("statement", X.extract_statement)
-    n = content("implementation_note", X.extract_note)
+    s = content("statement", "statement")
+    n = content("implementation_note", "note")
 
     # Press conferences: landing page, first transcript link, PDF text.
     p = targets.filter(F.col("document_kind") == "press_conference")
-    landing = L.first_transcript_link(_content(p, snapshots, X.extract_landing, X.LANDING_FIELDS))
+    landings = docs.filter(F.col("landing_anchors").isNotNull()).select(
+        "target_snapshot_id", F.col("landing_anchors").alias("anchors")
+    )
+    landing = L.first_transcript_link(landings)
     p = p.join(landing.select("target_snapshot_id", F.col("href").alias("url_raw")), "target_snapshot_id", "left")
     p = _with_pdf_text(p, spans, "url_raw").withColumn("text_parts", F.col("pdf_parts"))
 
