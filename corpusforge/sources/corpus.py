@@ -10,6 +10,8 @@ version is never seen.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -115,41 +117,49 @@ def append_corpus(rows: DataFrame, path: str) -> None:
     rows.select(*CORPUS_COLUMNS).write.mode("append").parquet(path)
 
 
+_COMMITS_SCHEMA = StructType([StructField("version", StringType()), StructField("path", StringType())])
+
+
 def _committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet_or_empty(
-        spark, f"{root}/_commits", StructType([StructField("version", StringType())])
-    )
+    return read_parquet_or_empty(spark, f"{root}/_commits", _COMMITS_SCHEMA)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    row = _committed_versions(spark, root).agg(F.max(F.col("version").cast("long")).alias("v")).first()
-    return None if row["v"] is None else int(row["v"])
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The highest committed version under ``root`` and its data folder."""
+    row = (
+        _committed_versions(spark, root)
+        .select(F.max(F.struct(F.col("version").cast("long").alias("v"), F.col("path"))).alias("m"))
+        .first()
+    )
+    return None if row["m"] is None else (int(row["m"]["v"]), row["m"]["path"])
 
 
 def write_version(df: DataFrame, root: str, sort_cols=None, fmt: str = "parquet", options=None) -> str:
     """Write ``df`` as the next version under ``root`` and commit it.
 
-    The data goes to ``root/v=<n>``; only after that write has completed is
-    ``n`` appended to the commit table, which is what readers consult.
+    The data goes to a folder of its own for this attempt; only after that
+    write has completed is the version and its folder appended to the commit
+    table, which is what readers consult. A failed attempt leaves an
+    uncommitted folder that no reader sees and that a retry does not reuse.
     """
     spark = df.sparkSession
     current = latest_version(spark, root)
-    version = 1 if current is None else current + 1
-    target = f"{root}/v={version:08d}"
+    version = 1 if current is None else current[0] + 1
+    target = f"{root}/v={version:08d}-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if options:
         writer = writer.options(**options)
     writer.format(fmt).save(target)
-    spark.createDataFrame([(f"{version}",)], "version string").write.mode("append").parquet(f"{root}/_commits")
+    spark.createDataFrame([(f"{version}", target)], _COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/_commits")
     return target
 
 
 def read_latest_version(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    version = latest_version(spark, root)
-    if version is None:
+    latest = latest_version(spark, root)
+    if latest is None:
         raise FileNotFoundError(f"no committed version under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/v={version:08d}")
+    return reader.parquet(latest[1])
 
 
 # -- family outputs --------------------------------------------------------------------
@@ -186,7 +196,7 @@ def write_calendar(dates: DataFrame, root: str) -> str:
 
 
 def read_calendar_version(spark: SparkSession, root: str) -> DataFrame:
-    version = latest_version(spark, root)
-    if version is None:
+    latest = latest_version(spark, root)
+    if latest is None:
         return spark.createDataFrame([], CALENDAR_SCHEMA)
-    return spark.read.schema(CALENDAR_SCHEMA).options(header="true").csv(f"{root}/v={version:08d}")
+    return spark.read.schema(CALENDAR_SCHEMA).options(header="true").csv(latest[1])

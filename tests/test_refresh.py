@@ -105,3 +105,15 @@ def test_missing_corpus_and_calendar_are_empty(spark, scratch_dir):
 def test_dedup_keeps_one_row_per_url(spark, folder):
     d = C.dedup_stored(read_table(spark, folder, "stored_docs"))
     assert d.count() == d.select("url").distinct().count()
+
+
+def test_versions_switch_only_after_commit(spark):
+    root = fresh_dir(spark, "test-versions")
+    first = io.write_version(spark.range(3).toDF("x"), root)
+    second = io.write_version(spark.range(5).toDF("x"), root)
+    assert io.read_latest_version(spark, root).count() == 5
+    # The previous version stays readable.
+    assert spark.read.parquet(first).count() == 3
+    # A folder written without a commit is never read.
+    spark.range(7).toDF("x").write.parquet(root + "/v=00000003-unfinished")
+    assert io.latest_version(spark, root) == (2, second)
