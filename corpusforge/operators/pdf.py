@@ -61,15 +61,21 @@ def crop_page_margins(spans: DataFrame, margin: float = P.PDF_MARGIN) -> DataFra
     return assemble_pages(kept_spans(spans, margin))
 
 
-def document_text(spans: DataFrame, margin: float = P.PDF_MARGIN, base: str = P.BASE_URL) -> DataFrame:
+def document_text(
+    spans: DataFrame, margin: float = P.PDF_MARGIN, base: str = P.BASE_URL, only: DataFrame | None = None
+) -> DataFrame:
     """One row per canonical document URL: ``n_pages`` and cleaned ``text``.
 
     Root-relative and absolute forms of a document URL merge. Page texts have
     LF, CR and tab turned into spaces, empty pages are skipped, and the
     joined text is stripped, space runs collapse, spaces before a period are
-    removed and U+0002 is deleted.
+    removed and U+0002 is deleted. With ``only`` (a one-column ``url``
+    table of canonical URLs), only those documents are assembled: the other
+    spans are dropped by a semi-join before any shuffle of their text.
     """
     canon = kept_spans(spans, margin).withColumn("url", canonical_url(F.col("url"), base))
+    if only is not None:
+        canon = canon.join(only, "url", "left_semi")
     pages = assemble_pages(canon).withColumn("text", F.translate("text", "\n\r\t", "   "))
     ranges = pages.groupBy("url", F.floor(F.col("page_no") / PAGES_PER_RANGE).alias("_range")).agg(
         F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_p"),

@@ -154,7 +154,8 @@ def press_conference_documents(spark: SparkSession, root: str) -> DataFrame:
     """snapshot_id, url, text, document_kind: landing page, transcript's
     canonical URL and its assembled PDF text."""
     landing = _landing_links(spark, root).select("snapshot_id", canonical_url(F.col("href")).alias("url"))
-    docs = pdf.document_text(_t(spark, root, "pdf_spans")).select("url", "text")
+    wanted = landing.select("url").distinct()
+    docs = pdf.document_text(_t(spark, root, "pdf_spans"), only=wanted).select("url", "text")
     return landing.join(docs, "url", "left").select(
         "snapshot_id", "url", "text", F.lit("press_conference").alias("document_kind")
     )
