@@ -348,7 +348,7 @@ SELECT item_id, CASE WHEN kind_raw IS NOT NULL THEN
       regexp_replace(
         regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
         'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\pN|._,\-/:]', ' ', 'g')),
+      '[\p{Nd}|._,\-/:]', ' ', 'g')),
     '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind
 FROM raw_items
 '''
