@@ -235,7 +235,7 @@ def ingest_historical_items(snapshots: DataFrame, spans: DataFrame, seeds: DataF
     links = materialize(links.filter(F.col("fmt").isNotNull()))
     html = links.filter(F.col("fmt") == "html")
     html = html.filter(L.allowed_host(url_host(join_url(F.col("page_url"), F.col("href")))))
-    html = _with_html_text(_targets(html, "page_url", snapshots), snapshots, allow_fallback=True)
+    html = _with_html_text(materialize(_targets(html, "page_url", snapshots)), snapshots, allow_fallback=True)
     html = html.withColumn("text_parts", F.col("html_parts"))
     pdfs = _with_pdf_text(
         links.filter(F.col("fmt") == "pdf").withColumn("target_snapshot_id", F.lit(-1).cast("bigint")),
@@ -316,7 +316,7 @@ def ingest_release_table_items(
     is_pdf = F.col("href").rlike(".pdf")
     is_html = ~is_pdf & F.col("href").rlike(".htm")
     html = rows.filter(is_html).filter(L.allowed_host(url_host(join_url(F.col("page_url"), F.col("href")))))
-    html = _with_html_text(_targets(html, "page_url", snapshots), snapshots, allow_fallback=True)
+    html = _with_html_text(materialize(_targets(html, "page_url", snapshots)), snapshots, allow_fallback=True)
     html = html.withColumn("text_parts", F.col("html_parts"))
     pdfs = _with_pdf_text(rows.filter(is_pdf).withColumn("target_snapshot_id", F.lit(-1).cast("bigint")), spans, "href")
     pdfs = pdfs.withColumn("text_parts", F.col("pdf_parts"))
