@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
 
 
+# The same characters listed out (29 of them), for trimming: a character
+# trim is a single scan from each end, where a regular expression anchored
+# at the end would be tried at every position of a long text.
+WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
 def strip_ws(c: Column) -> Column:
     """Strip Unicode whitespace (including newlines and U+00A0) at both ends."""
-    return F.regexp_replace(c, rf"\A{WS}+|{WS}+\z", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:
     """True when the string is empty or only Unicode whitespace."""
-    return c.rlike(rf"\A{WS}*\z")
+    return strip_ws(c) == ""
 
 
 def clean_text(parts: Column) -> Column:
