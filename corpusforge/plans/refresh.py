@@ -81,7 +81,12 @@ def refresh(
         .withColumn("stored", F.col("kept") & ~F.col("known") & (F.col("_order") == F.col("_best")))
         .drop("_order", "_best")
     )
-    new_rows = flagged.filter(F.col("stored")).select(*CORPUS_COLUMNS)
+    # The stored rows come straight from one grouped maximum over the
+    # candidates (partially aggregated before the shuffle, so a URL with very
+    # many copies is reduced map-side), without joining the winners back.
+    payload = [c for c in CORPUS_COLUMNS if c != "url"]
+    winners = candidates.groupBy("url").agg(F.max(F.struct("_order", *payload)).alias("_w"))
+    new_rows = winners.select(*[F.col("_w." + c).alias(c) if c != "url" else F.col("url") for c in CORPUS_COLUMNS])
     rejects = flagged.filter(~F.col("kept")).select(*order_cols, "url", "reason")
     return RefreshResult(new_rows, rejects, flagged)
 
