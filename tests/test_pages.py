@@ -112,6 +112,17 @@ def site(spark, tmp_path_factory):
         spans,
         "url string, page_no int, page_height double, span_no int, y_bottom double, y_top double, text string",
     ).write.parquet(os.path.join(root, "pdf_spans.parquet"))
+    stored = [(SITE + "/a.pdf", "agenda", dt.date(2017, 2, 1), None, "Agenda text", T0)]
+    spark.createDataFrame(
+        stored,
+        "url string, document_kind string, meeting_date date, release_date date, text string, stored_at timestamp_ntz",
+    ).write.parquet(os.path.join(root, "stored_docs.parquet"))
+    meetings = [(dt.date(2004, 12, 14),), (dt.date(2017, 2, 1),), (dt.date(2023, 2, 1),), (dt.date(2023, 3, 22),)]
+    spark.createDataFrame(meetings, "meeting_date date").write.parquet(os.path.join(root, "meeting_calendar.parquet"))
+    spark.createDataFrame(
+        [("minutes", "meeting_minutes"), ("beige_book", "redbooks"), ("statement", "policy_statements")],
+        "document_kind string, family string",
+    ).write.parquet(os.path.join(root, "kind_family.parquet"))
     return root
 
 
@@ -202,3 +213,25 @@ def test_ingest_release_table_items(spark, site):
         (r["release_date_raw"], r["url_raw"], r["reason"]) for r in Q.ingest_release_table_items(spark, site).collect()
     )
     assert items == [("December 1 2004", "/b.pdf", None), ("October 20 2004", None, "no document link")]
+
+
+def test_rebuild_from_all_sources(spark, site):
+    rows = {r["url"]: r for r in Q.rebuild_corpus_all_sources(spark, site).collect()}
+    # The agenda is stored already, so a rebuild does not add it again.
+    assert SITE + "/a.pdf" not in rows
+    assert len(rows) == len(set(rows))
+    minutes = rows[SITE + "/m.htm"]
+    assert (minutes["document_kind"], minutes["meeting_date"], minutes["family"]) == (
+        "minutes", dt.date(2023, 2, 1), "meeting_minutes"
+    )
+    assert minutes["release_date"] == dt.date(2023, 2, 22)
+    assert minutes["text"] == "One two."
+    beige = rows[SITE + "/b.pdf"]
+    # Released 1 December 2004, so it belongs to the next meeting, 14 December.
+    assert (beige["release_date"], beige["meeting_date"], beige["family"]) == (
+        dt.date(2004, 12, 1), dt.date(2004, 12, 14), "redbooks"
+    )
+    historical = rows[SITE + "/m.pdf"]
+    assert historical["meeting_date"] == dt.date(2017, 2, 1)
+    assert historical["release_date"] == dt.date(2017, 2, 22)
+    assert rows[SITE + "/t.pdf"]["document_kind"] == "press_conference"
