@@ -153,7 +153,10 @@ def first_transcript_link(spark: SparkSession, root: str) -> DataFrame:
 def press_conference_documents(spark: SparkSession, root: str) -> DataFrame:
     """snapshot_id, url, text, document_kind: landing page, transcript's
     canonical URL and its assembled PDF text."""
-    landing = _landing_links(spark, root).select("snapshot_id", canonical_url(F.col("href")).alias("url"))
+    # Landing pages are parsed once; their links both pick and receive the texts.
+    landing = materialize(
+        _landing_links(spark, root).select("snapshot_id", canonical_url(F.col("href")).alias("url"))
+    )
     wanted = landing.select("url").distinct()
     docs = pdf.document_text(_t(spark, root, "pdf_spans"), only=wanted).select("url", "text")
     return landing.join(docs, "url", "left").select(
