@@ -112,3 +112,12 @@ def source_rank(source: Column) -> Column:
     for name, rank in P.SOURCE_RANK.items():
         expr = F.when(source == name, F.lit(rank)) if expr is None else expr.when(source == name, F.lit(rank))
     return expr.cast("int")
+
+
+def union_sources(*items: DataFrame) -> DataFrame:
+    """Raw items of several sources as one table (fields a source lacks are
+    null), each tagged with its source's ``source_rank``."""
+    out = items[0]
+    for more in items[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out.withColumn("source_rank", source_rank(F.col("source")))

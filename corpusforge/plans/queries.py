@@ -28,7 +28,7 @@ from corpusforge.operators.ordering import dense_position
 from corpusforge.plans import ingest as I
 from corpusforge.plans import refresh as R
 from corpusforge.sources import corpus as io
-from corpusforge.sources.tables import ensure_checkpoint_dir, fresh_dir, materialize, read_table, table_path
+from corpusforge.sources.tables import fresh_dir, materialize, read_table, table_path
 from corpusforge.streaming import refresh_stream as RS
 
 
@@ -1202,18 +1202,14 @@ def rebuild_corpus_all_sources(spark: SparkSession, root: str) -> DataFrame:
     corpus rebuilt from all four sources in one run; duplicates resolve by
     source run order, then latest arrival."""
     snaps, spans, seeds = _snap_inputs(spark, root)
-    # Each source's items are materialized in the shared checkpoint folder:
+    # Each source's items are written once to the shared scratch folder:
     # this cuts their long lineage (a lost executor recomputes from the
-    # checkpoint, not from page parsing) and keeps the refresh plan small.
-    ensure_checkpoint_dir(spark)
-    items = (
-        I.ingest_release_table_items(snaps, spans, seeds).checkpoint()
-        .unionByName(I.ingest_calendar_items(snaps, spans, seeds).checkpoint())
-        .unionByName(I.ingest_historical_items(snaps, spans, seeds).checkpoint())
-    )
-    items = items.withColumn("source_rank", C.source_rank(F.col("source"))).withColumn(
-        "_neg_rank", -F.col("source_rank")
-    )
+    # written table, not from page parsing) and keeps the refresh plan small.
+    items = C.union_sources(
+        materialize(I.ingest_release_table_items(snaps, spans, seeds), "items"),
+        materialize(I.ingest_calendar_items(snaps, spans, seeds), "items"),
+        materialize(I.ingest_historical_items(snaps, spans, seeds), "items"),
+    ).withColumn("_neg_rank", -F.col("source_rank"))
     result = R.refresh(
         items.filter(F.col("reason").isNull()),
         _stored(spark, root),
