@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.operators.curate import assign_families
+from corpusforge.operators.curate import assign_families, dedup_stored
 from corpusforge.operators.ordering import dense_position
 
 
@@ -79,3 +79,20 @@ def meeting_coverage(corpus: DataFrame, calendar: DataFrame, kind_family: DataFr
         F.coalesce(F.col("n_kinds"), F.lit(0).cast("bigint")).alias("n_kinds"),
         F.coalesce(F.col("families"), F.array().cast("array<string>")).alias("families"),
     )
+
+
+def release_lag_stats(corpus: DataFrame) -> DataFrame:
+    """Per kind, over distinct stored documents with both dates: how many
+    there are and the fewest, average and most days from meeting to release.
+
+    Each URL counts once (its latest stored row), so repeated rows do not
+    weight the average; the aggregates combine map-side.
+    """
+    rows = dedup_stored(corpus).filter(F.col("meeting_date").isNotNull() & F.col("release_date").isNotNull())
+    lag = F.datediff("release_date", "meeting_date")
+    return rows.groupBy("document_kind").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.min(lag).alias("min_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )

@@ -997,6 +997,28 @@ LEFT JOIN per ON c.meeting_date = per.meeting_date
 '''
 
 
+def release_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """document_kind, n_docs, min_lag_days, avg_lag_days, max_lag_days: per
+    kind, the days from meeting to release over distinct stored documents."""
+    return S.release_lag_stats(_stored(spark, root))
+
+
+RELEASE_LAG_STATS_SQL = r'''
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY stored_at DESC, document_kind DESC NULLS LAST,
+      meeting_date DESC NULLS LAST, release_date DESC NULLS LAST, text DESC NULLS LAST) AS rn
+    FROM stored_docs) WHERE rn = 1)
+SELECT document_kind, count(*)::BIGINT AS n_docs,
+       min(release_date - meeting_date)::INTEGER AS min_lag_days,
+       avg(release_date - meeting_date)::DOUBLE AS avg_lag_days,
+       max(release_date - meeting_date)::INTEGER AS max_lag_days
+FROM latest WHERE meeting_date IS NOT NULL AND release_date IS NOT NULL
+GROUP BY document_kind
+'''
+
+
 def corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     """family, is_total, n_docs, earliest, latest."""
     return S.corpus_overview(_stored(spark, root), _t(spark, root, "kind_family"))

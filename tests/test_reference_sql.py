@@ -36,6 +36,7 @@ CASES = {
     "family_kind_stats": (Q.family_kind_stats, Q.FAMILY_KIND_STATS_SQL),
     "corpus_overview": (Q.corpus_overview, Q.CORPUS_OVERVIEW_SQL),
     "meeting_coverage": (Q.meeting_coverage, Q.MEETING_COVERAGE_SQL),
+    "release_lag_stats": (Q.release_lag_stats, Q.RELEASE_LAG_STATS_SQL),
     "sort_by_count": (Q.sort_by_count, Q.SORT_BY_COUNT_SQL),
     "corpus_csv_round_trip": (Q.corpus_csv_round_trip, Q.CORPUS_CSV_ROUND_TRIP_SQL),
     "rewrite_corpus": (Q.rewrite_corpus, Q.REWRITE_CORPUS_SQL),
