@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusforge.plans import refresh as R
 from corpusforge.sources import corpus as io
-from corpusforge.sources.tables import ensure_checkpoint_dir
+from corpusforge.sources.tables import materialize
 
 
 def raw_item_stream(
@@ -34,11 +34,11 @@ def raw_item_stream(
 def refresh_batch(batch: DataFrame, corpus_path: str, calendar: DataFrame) -> None:
     """Refresh the corpus at ``corpus_path`` with one batch of raw items."""
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
     stored = io.read_parquet_or_empty(spark, corpus_path, io.CORPUS_SCHEMA)
-    # The new rows are materialized before the append, so the plan that
-    # reads the corpus never runs while files are being added to it.
-    new_rows = R.refresh(batch, stored, calendar).new_rows.checkpoint()
+    # The new rows are written to the shared scratch folder before the
+    # append, so the plan that reads the corpus never runs while files are
+    # being added to it.
+    new_rows = materialize(R.refresh(batch, stored, calendar).new_rows, "stream-batch")
     io.append_corpus(new_rows, corpus_path)
 
 
