@@ -1,7 +1,8 @@
 """Reading the input tables and choosing scratch locations.
 
-Scratch data (checkpoints, rewritten versions written by the named queries)
-goes under the shared folder the cluster names in ``spark.checkpoint.dir``.
+Scratch data (intermediate tables written to cut lineage, versions written
+by the named queries) goes under the shared folder the cluster names in
+``spark.checkpoint.dir``.
 When a session does not set it, the session's warehouse directory is used,
 which is shared storage on a cluster as well.
 """
@@ -32,12 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the context a checkpoint folder when none is configured."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared scratch folder."""
     return f"{shared_dir(spark)}/corpusforge/{purpose}-{uuid.uuid4().hex}"
