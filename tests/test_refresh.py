@@ -117,3 +117,26 @@ def test_versions_switch_only_after_commit(spark):
     # A folder written without a commit is never read.
     spark.range(7).toDF("x").write.parquet(root + "/v=00000003-unfinished")
     assert io.latest_version(spark, root) == (2, second)
+
+
+def test_family_outputs_hold_their_rows_in_order(spark, folder):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    best = C.dedup_stored(read_table(spark, folder, "stored_docs")).drop("stored_at")
+    fam = C.assign_families(best, read_table(spark, folder, "kind_family"))
+    target = fresh_dir(spark, "test-families")
+    io.write_families(fam, target)
+    present = {r["family"] for r in fam.select("family").distinct().collect()}
+    folders = {os.path.basename(p).split("=", 1)[1] for p in glob.glob(os.path.join(target, "family=*"))}
+    assert folders == present
+    for family in present:
+        parts = sorted(glob.glob(os.path.join(target, f"family={family}", "*.parquet")))
+        rows = []
+        for part in parts:
+            t = pq.read_table(part, columns=["meeting_date", "url"])
+            rows.extend(zip(t.column("meeting_date").to_pylist(), t.column("url").to_pylist()))
+        keys = [(d is not None, d, u) for d, u in rows]
+        assert keys == sorted(keys)
+        assert len(rows) == fam.filter(F.col("family") == family).count()
