@@ -59,3 +59,25 @@ def test_month_day_year_dates(spark, parts):
     for (d, m, y), g in zip(parts, got):
         valid = d <= calendar.monthrange(y, m)[1]
         assert g == (dt.date(y, m, d) if valid else None)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 5)), st.text("xy", max_size=2)),
+             min_size=1, max_size=80),
+    st.integers(1, 9),
+)
+def test_positions_follow_the_order_without_gaps(spark, rows, parts):
+    from corpusforge.operators.ordering import dense_position
+
+    df = spark.createDataFrame(rows, "g string, k int, t string").repartition(parts)
+    order = [F.col("k").asc_nulls_first(), F.col("t").asc()]
+    got = dense_position(df, order, group_cols=["g"], num_partitions=parts).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append(((r["k"] is not None, r["k"] or 0, r["t"]), r["pos"]))
+    for items in by_group.values():
+        items.sort(key=lambda x: x[1])
+        assert [p for _, p in items] == list(range(1, len(items) + 1))
+        keys = [k for k, _ in items]
+        assert keys == sorted(keys)
