@@ -195,12 +195,12 @@ def calendar_statement_documents(spark: SparkSession, root: str) -> DataFrame:
     )
     # Both document kinds read the same parsed links: parse the calendar once.
     targets = materialize(I._targets(links, "page_url", snaps))
-    parts = []
-    for kind, extract in (("statement", X.extract_statement), ("implementation_note", X.extract_note)):
-        t = targets.filter(F.col("document_kind") == kind)
-        c = I._content(t, snaps, extract, X.CONTENT_FIELDS)
-        parts.append(t.join(c, "target_snapshot_id", "left"))
-    both = parts[0].unionByName(parts[1])
+    # Each target page is parsed once, for both layouts; the link's kind
+    # picks which layout's release date and body it takes.
+    docs = I._content(targets, snaps, X.extract_document, X.DOCUMENT_FIELDS)
+    layout = F.when(F.col("document_kind") == "statement", F.col("statement")).otherwise(F.col("note"))
+    both = targets.join(docs.select("target_snapshot_id", "statement", "note"), "target_snapshot_id", "left")
+    both = both.withColumn("release_raw", layout["release_raw"]).withColumn("parts", layout["parts"])
     return both.select(
         "snapshot_id", "group_no", "anchor_no", "document_kind", "meeting_date",
         canonical_url(F.col("href")).alias("url"), "target_snapshot_id",
