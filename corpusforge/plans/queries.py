@@ -17,7 +17,7 @@ from corpusforge import profile as P
 from corpusforge.functions.dates import parse_free_date
 from corpusforge.functions.kinds import normalize_kind
 from corpusforge.functions.text import clean_text
-from corpusforge.functions.urls import canonical_url
+from corpusforge.functions.urls import canonical_url, url_path
 from corpusforge.operators import calendar as CAL
 from corpusforge.operators import curate as C
 from corpusforge.operators import links as L
@@ -214,8 +214,6 @@ def calendar_statement_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def _historical(spark, root):
     ok = X.successful(_t(spark, root, "snapshots"))
-    from corpusforge.functions.urls import url_path
-
     pages = ok.filter(url_path(F.col("url")).rlike(P.HISTORICAL_YEAR_PATH))
     return I.historical_links_of(pages)
 
