@@ -140,3 +140,18 @@ def test_family_outputs_hold_their_rows_in_order(spark, folder):
         keys = [(d is not None, d, u) for d, u in rows]
         assert keys == sorted(keys)
         assert len(rows) == fam.filter(F.col("family") == family).count()
+
+
+def test_description_report_agrees_with_its_parts(spark, folder):
+    report = Q.corpus_description_report(spark, folder)
+    kinds = {(r["document_kind"], r["n_docs"], r["rank"]) for r in report.filter("section = 'kinds'").collect()}
+    ranked = {(r["document_kind"], r["n_docs"], r["rank"]) for r in Q.sort_by_count(spark, folder).collect()}
+    assert kinds == ranked
+    overview = report.filter("section = 'overview'")
+    total = overview.filter("family = 'total'").first()
+    families = overview.filter("family <> 'total'").collect()
+    assert sum(r["n_docs"] for r in families) == total["n_docs"]
+    assert sorted(r["rank"] for r in families) == list(range(1, len(families) + 1))
+    per_family = report.filter("section = 'family_kinds'").groupBy("family").agg(F.sum("n_docs").alias("n"))
+    by_family = {r["family"]: r["n"] for r in per_family.collect()}
+    assert by_family == {r["family"]: r["n_docs"] for r in families}
