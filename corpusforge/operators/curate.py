@@ -121,3 +121,23 @@ def union_sources(*items: DataFrame) -> DataFrame:
     for more in items[1:]:
         out = out.unionByName(more, allowMissingColumns=True)
     return out.withColumn("source_rank", source_rank(F.col("source")))
+
+
+def stored_duplicate_audit(corpus: DataFrame) -> DataFrame:
+    """Stored rows that :func:`dedup_stored` removes, one row per distinct
+    stored row with ``n_removed`` copies (an exact repeat of the kept row
+    counts every copy but one).
+
+    Both steps are grouped aggregations that combine map-side, so a URL
+    stored very many times is reduced before its shuffle.
+    """
+    cols = ["url", *STORED_TIEBREAK]
+    counted = corpus.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
+    best = corpus.groupBy("url").agg(F.max(F.struct(*STORED_TIEBREAK)).alias("_b"))
+    kept = F.struct(*STORED_TIEBREAK).eqNullSafe(F.col("_b"))
+    audited = counted.join(best, "url").withColumn(
+        "n_removed", F.col("n_rows") - F.when(kept, F.lit(1)).otherwise(F.lit(0))
+    )
+    return audited.filter(F.col("n_removed") > 0).select(
+        "url", "document_kind", "meeting_date", "release_date", "stored_at", F.col("n_removed").cast("bigint")
+    )

@@ -809,6 +809,34 @@ SELECT url, document_kind, meeting_date, release_date, text, stored_at FROM (
 '''
 
 
+def stored_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """url, document_kind, meeting_date, release_date, stored_at, n_removed:
+    the stored rows that reducing the corpus to one row per URL removes."""
+    return C.stored_duplicate_audit(_stored(spark, root))
+
+
+STORED_DUPLICATE_AUDIT_SQL = r'''
+WITH c AS (
+  SELECT url, document_kind, meeting_date, release_date, text, stored_at, count(*) AS n
+  FROM stored_docs GROUP BY url, document_kind, meeting_date, release_date, text, stored_at),
+k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY url ORDER BY stored_at DESC, document_kind DESC NULLS LAST,
+      meeting_date DESC NULLS LAST, release_date DESC NULLS LAST, text DESC NULLS LAST) AS rn
+    FROM stored_docs) WHERE rn = 1),
+a AS (
+  SELECT c.*, c.n - CASE WHEN k.url IS NOT NULL THEN 1 ELSE 0 END AS n_removed
+  FROM c LEFT JOIN k ON c.url = k.url AND c.stored_at = k.stored_at
+    AND c.document_kind IS NOT DISTINCT FROM k.document_kind
+    AND c.meeting_date IS NOT DISTINCT FROM k.meeting_date
+    AND c.release_date IS NOT DISTINCT FROM k.release_date
+    AND c.text IS NOT DISTINCT FROM k.text)
+SELECT url, document_kind, meeting_date, release_date, stored_at, n_removed::BIGINT AS n_removed
+FROM a WHERE n_removed > 0
+'''
+
+
 def assign_families(spark: SparkSession, root: str) -> DataFrame:
     """url, document_kind, meeting_date, family for every stored row."""
     rows = _stored(spark, root).select("url", "document_kind", "meeting_date")

@@ -24,6 +24,7 @@ CASES = {
     "crop_page_margins": (Q.crop_page_margins, Q.CROP_PAGE_MARGINS_SQL),
     "pdf_document_text": (Q.pdf_document_text, Q.PDF_DOCUMENT_TEXT_SQL),
     "dedup_stored_corpus": (Q.dedup_stored_corpus, Q.DEDUP_STORED_CORPUS_SQL),
+    "stored_duplicate_audit": (Q.stored_duplicate_audit, Q.STORED_DUPLICATE_AUDIT_SQL),
     "assign_families": (Q.assign_families, Q.ASSIGN_FAMILIES_SQL),
     "unmapped_kinds": (Q.unmapped_kinds, Q.UNMAPPED_KINDS_SQL),
     "sort_by_meeting_date": (Q.sort_by_meeting_date, Q.SORT_BY_MEETING_DATE_SQL),

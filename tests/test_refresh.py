@@ -155,3 +155,9 @@ def test_description_report_agrees_with_its_parts(spark, folder):
     per_family = report.filter("section = 'family_kinds'").groupBy("family").agg(F.sum("n_docs").alias("n"))
     by_family = {r["family"]: r["n"] for r in per_family.collect()}
     assert by_family == {r["family"]: r["n_docs"] for r in families}
+
+
+def test_stored_audit_and_dedup_add_up(spark, folder):
+    stored = read_table(spark, folder, "stored_docs")
+    removed = Q.stored_duplicate_audit(spark, folder).agg(F.sum("n_removed")).first()[0] or 0
+    assert removed + Q.dedup_stored_corpus(spark, folder).count() == stored.count()
