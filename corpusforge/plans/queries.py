@@ -569,13 +569,13 @@ def normalize_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
-    """item_id, kept, reason: every raw item with its verdict. The rejected
+    """item_id, kept, reason: every raw item with its outcome. The rejected
     items, with their reason and raw fields, are written to a reject table
     in a new folder of the shared scratch location."""
     items = C.drop_incomplete(_raw(spark, root).withColumn("text", clean_text(F.col("text_parts"))))
-    verdicts = materialize(items.select("item_id", "kept", "reason", "run_id", "source", "kind_raw", "url_raw"))
-    verdicts.filter(~F.col("kept")).drop("kept").write.parquet(fresh_dir(spark, "rejects"))
-    return verdicts.select("item_id", "kept", "reason")
+    outcomes = materialize(items.select("item_id", "kept", "reason", "run_id", "source", "kind_raw", "url_raw"))
+    outcomes.filter(~F.col("kept")).drop("kept").write.parquet(fresh_dir(spark, "rejects"))
+    return outcomes.select("item_id", "kept", "reason")
 
 
 DROP_INCOMPLETE_SQL = r'''
