@@ -785,6 +785,83 @@ def items_release_schedule(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ITEMS_RELEASE_SCHEDULE_SQL = r'''
+WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked),
+piv AS (
+  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
+  FROM parsed GROUP BY item_id),
+items AS (
+  SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
+  regexp_replace(regexp_replace(lower(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
+        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
+      '[\p{Nd}|._,\-/:]', ' ', 'g')),
+    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS stated,
+         r.source IN ('beige_book_archive', 'beige_book_current') AS is_table
+  FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id),
+n AS (
+  SELECT *, CASE WHEN is_table THEN (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > items.stated) END AS nxt FROM items),
+m AS (
+  SELECT item_id, source, document_kind, stated,
+         CASE WHEN is_table THEN COALESCE(nxt, meeting_date) ELSE meeting_date END AS meeting_date,
+         is_table AND nxt IS NOT NULL AS meeting_assigned,
+         CASE WHEN is_table THEN NULL ELSE document_kind END AS k
+  FROM n),
+m2 AS (SELECT m.*, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > m.meeting_date) AS nxt2 FROM m),
+f AS (
+  SELECT *, CASE
+    WHEN stated IS NOT NULL THEN stated
+    WHEN meeting_date IS NULL OR k IS NULL THEN NULL
+    WHEN k = 'minutes' THEN CASE
+      WHEN meeting_date >= DATE '2004-12-01' THEN meeting_date + 21
+      WHEN meeting_date >= DATE '1993-02-01' THEN COALESCE(nxt2, meeting_date + 42) + 3 END
+    WHEN k IN ('record_of_policy_actions', 'minutes_of_actions') THEN CASE
+      WHEN year(meeting_date) >= 1976 THEN meeting_date + 30
+      WHEN year(meeting_date) = 1975 THEN meeting_date + 45
+      WHEN year(meeting_date) >= 1967 THEN meeting_date + 90
+      ELSE make_date(year(meeting_date), 4, 1) END
+    WHEN k IN ('historical_minutes', 'intermeeting_executive_committee_minutes')
+      THEN greatest(DATE '1964-01-01', meeting_date + 1826)
+    WHEN k = 'transcript' THEN greatest(DATE '1993-11-01', meeting_date + 1826)
+    WHEN k IN ('press_conference', 'statement', 'implementation_note') THEN meeting_date
+    WHEN k IN ('memoranda_of_discussion', 'agenda', 'greenbook', 'greenbook_part_one',
+               'greenbook_part_two', 'greenbook_supplement', 'tealbook_a', 'tealbook_b')
+      THEN meeting_date + 1826
+  END AS release_date FROM m2)
+SELECT item_id, source, document_kind, meeting_date, stated, release_date,
+       (stated IS NULL AND release_date IS NOT NULL) AS release_inferred, meeting_assigned
+FROM f
+'''
+
+
 # -- stored corpus ----------------------------------------------------------------------------
 
 
