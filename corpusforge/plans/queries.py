@@ -568,6 +568,80 @@ def normalize_items(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+NORMALIZE_ITEMS_SQL = r'''
+WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
+whole AS (
+  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
+         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
+         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
+         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
+           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
+  FROM src),
+parts AS (
+  SELECT *,
+    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
+    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
+  FROM whole),
+picked AS (
+  SELECT item_id, field, raw,
+    CASE WHEN w_ok THEN w_year::INTEGER
+         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
+              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
+    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
+    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
+  FROM parts),
+parsed AS (
+  SELECT item_id, field, raw,
+    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
+  FROM picked),
+p AS (
+  SELECT item_id, url_raw, regexp_replace(regexp_extract(
+           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
+  FROM raw_items WHERE url_raw IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
+                 ELSE [''] || string_split(path, '/') END AS rel
+  FROM p),
+g AS (
+  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
+                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
+  FROM s),
+r AS (
+  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
+                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
+  FROM g),
+j AS (
+  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
+  FROM r),
+canon AS (
+  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
+    WHEN path = '' THEN ''
+    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
+    WHEN joined = '' THEN '/'
+    WHEN NOT starts_with(joined, '/') THEN '/' || joined
+    ELSE joined END AS url
+  FROM j),
+piv AS (
+  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
+  FROM parsed GROUP BY item_id)
+SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
+  regexp_replace(regexp_replace(lower(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
+        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
+      '[\p{Nd}|._,\-/:]', ' ', 'g')),
+    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS release_date, c.url,
+       CASE WHEN r.text_parts IS NOT NULL THEN replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(r.text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') END AS text,
+       CASE WHEN r.meeting_date_raw IS NOT NULL THEN p.md IS NOT NULL END AS meeting_ok,
+       CASE WHEN r.release_date_raw IS NOT NULL THEN p.rd IS NOT NULL END AS release_ok
+FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id LEFT JOIN canon c ON r.item_id = c.item_id
+'''
+
+
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """item_id, kept, reason: every raw item with its outcome. The rejected
     items, with their reason and raw fields, are written to a reject table

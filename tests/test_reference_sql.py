@@ -48,6 +48,7 @@ CASES = {
     "date_rejects": (Q.date_rejects, Q.DATE_REJECTS_SQL),
     "beige_items_meeting_dates": (Q.beige_items_meeting_dates, Q.BEIGE_ITEMS_MEETING_DATES_SQL),
     "items_release_schedule": (Q.items_release_schedule, Q.ITEMS_RELEASE_SCHEDULE_SQL),
+    "normalize_items": (Q.normalize_items, Q.NORMALIZE_ITEMS_SQL),
     "filter_domains": (Q.filter_domains, Q.FILTER_DOMAINS_SQL),
     "canonical_urls": (Q.canonical_urls, Q.CANONICAL_URLS_SQL),
     "dedup_keep_last": (Q.dedup_keep_last, Q.DEDUP_KEEP_LAST_SQL),
