@@ -110,7 +110,7 @@ def _texts(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = materialize(first.join(wanted, "key", "left_semi").select("key", "doc_id"), "wanted-texts")
     ids = bloom.build(wanted.select(F.col("doc_id").alias("h")), wanted.count())
     some = docs.select(F.col("doc_id").cast("bigint"), "text").filter(bloom.may_contain(docs, ids, F.col("doc_id").cast("bigint")))
-    return materialize(some.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", "text"), "texts")
+    return materialize(some.join(wanted, "doc_id").select("key", "text"), "texts")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -124,45 +124,49 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     qualifying link between different texts is lost:
 
     1. Each text is indexed under its rarest n-grams only, as many as its size
-       demands. Equal texts have one key and count once.
-    2. In each n-gram's list every text is compared with one hub, the smallest
-       key, which costs a list of m texts m comparisons and links most copies.
+       demands. Equal texts have one key and count once. The rank of the first
+       n-gram that two texts share bounds their overlap and so the size that a
+       partner can have; entries without a partner of such a size are dropped.
+    2. The text with the fewest n-grams of its own before a shared one is the
+       hub of that n-gram's list. Each text is compared with the hub that it
+       shares most lists with, which links most copies at linear cost.
     3. Only texts that still lie in different groups but share a list are then
-       compared with each other. Pairs of too different sizes are left out.
+       compared with each other, if their accumulated overlap allows it.
     """
     entries = materialize(_entries(docs.select("doc_id", "text"), n, percent), "rare-ngrams")
     first = materialize(
         entries.filter("size > 0").groupBy("key")
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size")),
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")),
         "distinct-texts",
     )
-    postings = entries.filter("size > 0").select("key", "size", F.explode("grams").alias("gram"))
-    lists = materialize(
-        postings.groupBy("gram").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").select("gram", "hub"),
-        "shared-ngrams",
-    )
+    # Sets of sizes x and y need an overlap of percent / (100 + percent) * (x + y).
+    reach = F.floor((100 + percent) * (F.col("size") - F.col("rank")) / percent - F.col("size") + 1e-6)
+    postings = entries.filter("size > 0").select("key", "size", F.posexplode("grams").alias("rank", "gram")).withColumn("reach", reach)
+    lists = postings.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.min("size").alias("least"))
+    lists = materialize(lists.filter("low < high").select("gram", "least"), "shared-ngrams")
     shared = bloom.build(lists.select(F.col("gram").alias("h")), lists.count())
-    member = materialize(
-        postings.filter(bloom.may_contain(docs, shared, F.col("gram"))).join(lists, "gram").select("gram", "hub", "key", "size"),
-        "ngram-lists",
-    )
-    sizes = first.select(F.col("key").alias("hub"), F.col("size").alias("hub_size"))
-    fits = f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)"
-    stars = member.filter("key <> hub").groupBy("hub", "key").agg(F.min("size").alias("size"), F.count(F.lit(1)).alias("overlap"))
-    stars = materialize(stars.join(sizes, "hub").filter(fits).select(F.col("hub").alias("a"), F.col("key").alias("b")), "hub-pairs")
+    member = postings.filter(bloom.may_contain(docs, shared, F.col("gram"))).join(lists, "gram").filter("reach >= least")
+    member = member.groupBy("gram", "key").agg(*(F.min(c).alias(c) for c in ("size", "rank", "reach")))
+    member = materialize(member, "ngram-lists")
+
+    hubs = materialize(member.groupBy("gram").agg(F.min_by("key", "rank").alias("hub")), "hubs")
+    stars = member.select("gram", "key").join(hubs, "gram").filter("key <> hub").groupBy("key", "hub").agg(F.count(F.lit(1)).alias("overlap"))
+    stars = stars.groupBy("key").agg(F.max_by("hub", "overlap").alias("hub"))
+    stars = materialize(stars.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "hub-pairs")
     links = materialize(_similar(stars, _texts(docs, first, stars), n, percent), "hub-links")
     group = materialize(components(links), "hub-groups")
 
-    grouped = member.select("gram", "key", "size").distinct().join(group.withColumnRenamed("node", "key"), "key", "left")
+    grouped = member.join(group.withColumnRenamed("node", "key"), "key", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "key")), "grouped-lists")
     split = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("gram")
     open_lists = materialize(grouped.join(split, "gram", "left_semi"), "open-lists")
-    other = open_lists.select("gram", F.col("key").alias("b"), F.col("size").alias("hub_size"), F.col("component").alias("other"))
-    rest = (
-        open_lists.withColumnRenamed("key", "a").join(other, "gram")
-        .filter(F.col("a") < F.col("b")).filter("component <> other").filter(fits)
-        .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    x, y = open_lists.alias("x"), open_lists.alias("y")
+    meet = F.expr("x.gram = y.gram and x.key < y.key and x.component <> y.component and x.size <= y.reach and y.size <= x.reach")
+    most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
+    rest = x.join(y, meet).groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(
+        most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes")
     )
+    rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("a", "b").join(stars, ["a", "b"], "left_anti")
     rest = materialize(rest, "open-pairs")
     more = materialize(_similar(rest, _texts(docs, first, rest), n, percent), "open-links")
     if not more.isEmpty():
