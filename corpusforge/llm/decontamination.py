@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 WORD = re.compile(r"\w+")
 #: Items that one index holds. More items are searched for in blocks of this
@@ -152,10 +153,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
     repeated items are found each; documents that are null or empty hold
     nothing. No items, or no documents, give no rows.
     """
-    item_type = items.schema["item_id"].dataType.simpleString()
+    item_type = "bigint" if isinstance(items.schema["item_id"].dataType, IntegralType) else "string"
     schema = f"doc_id bigint, item_id {item_type}, score double, question_overlap double, answer_overlap double"
     blocks = max(1, -(-items.count() // ITEMS_PER_INDEX))
-    numbered = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
+    numbered = items.select(F.col("item_id").cast(item_type), "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     result = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):

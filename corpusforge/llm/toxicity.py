@@ -25,7 +25,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine t
                           "tus vosotros".split())
 #: Digits and signs that stand for letters in disguised words.
 DISGUISE = str.maketrans("01345@$!7", "oieasasit")
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+")
+DISGUISED = re.compile(r"(?<![\w@$!*])[0-9@$!*]*[^\W\d_]+[0-9@$!*]+[^\W\d_][\w@$!*]*")
 WORD = re.compile(r"[^\W\d_]+")
 #: An insult counts as addressed when the reader is named this near.
 NEAR_WORDS = 5
@@ -78,7 +78,7 @@ def text_features(text: str, lexicon: dict[str, float]) -> tuple[float, ...]:
     n, rate = len(words), 100.0 / len(words)
     strong = sum(s >= 0.9 for _, s in hits) + len(masked)
     capitals = sum(map(str.isupper, text))
-    return (strong * rate, (len(hits) - strong) * rate, float(min(20, strong)), addressed * rate, capitals / len(text),
+    return (strong * rate, sum(s < 0.9 for _, s in hits) * rate, float(min(20, strong)), addressed * rate, capitals / len(text),
             sum(len(w) > 2 and w.isupper() for w in words) * rate, (text.count("!") + text.count("?")) * rate,
             len(masked) * rate, math.log1p(n))
 
