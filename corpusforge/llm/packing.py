@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ SEQUENCES_PER_TASK = 16_384
 #: that closes early stays partly empty.
 OPEN_BINS = 2 * SEQUENCES_PER_TASK
 #: Words whose ids a worker keeps; the longest word that it keeps.
-WORDS_KEPT, WORD_CHARS = 400_000, 40
+WORDS_KEPT, WORD_CHARS = 1_200_000, 40
 
 
 @lru_cache(maxsize=2)
@@ -48,7 +48,7 @@ def encode_words(definition: str, texts: Iterable[str]) -> Iterator[bytes]:
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+                known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         yield b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > WORD_CHARS:
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
-    end = np.array([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
