@@ -57,6 +57,21 @@ def _word_hashes(line: Column) -> Column:
     return F.transform(F.split(line, r"[\x20\t-\r]+"), lambda w: F.xxhash64(w))
 
 
+def _meetings(lines: DataFrame, others: DataFrame, percent: int, all_lists: bool) -> DataFrame:
+    """Pairs of a line and an earlier one that share a list, if their sizes
+    and ranks in it allow them to be similar enough: content, earlier and
+    earlier_place. With ``all_lists``, all lists of both are there, so that
+    their accumulated overlap counts too."""
+    x, y = lines.alias("x"), others.alias("y")
+    meet = F.expr("x.gram = y.gram and y.place < x.place and x.size <= y.reach and y.size <= x.reach")
+    pairs = x.join(y, meet).groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("earlier"))
+    most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
+    pairs = pairs.agg(F.min("y.place").alias("earlier_place"), most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes"))
+    if all_lists:
+        pairs = pairs.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent)
+    return pairs.select("content", "earlier", "earlier_place")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Rows of ``pairs`` (content, earlier) whose lines are similar enough."""
     wanted = pairs.select("content").union(pairs.select(F.col("earlier").alias("content"))).distinct()
@@ -94,23 +109,23 @@ def repeated_lines(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     kept = (size - F.ceil(size * percent / 100) + 1).cast("int")
     lines = materialize(lines.select("place", "content", size.alias("size"), F.slice("grams", F.lit(1), kept).alias("grams")), "line-ngrams")
 
-    posting = lines.select("content", "place", "size", F.explode("grams").alias("gram"))
-    shared = posting.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a < b").select("gram")
-    shared = broadcast_if_small(materialize(shared, "shared-ngrams"), BROADCAST_ROWS)
-    member = posting.join(shared, "gram", "left_semi").groupBy("gram", "content").agg(F.min("place").alias("place"), F.min("size").alias("size"))
-    member = materialize(member, "line-lists")
-
-    first = member.groupBy("gram").agg(F.min("place").alias("place"))
-    first = materialize(first.join(member, ["gram", "place"]).select("gram", F.col("content").alias("earlier"), F.col("place").alias("earlier_place"), F.col("size").alias("other")), "first-lines")
-    fits = f"earlier_place < place and 100 * least(size, other) >= {percent} * greatest(size, other)"
-    columns = ["content", "earlier", "earlier_place"]
-    stars = materialize(member.join(first, "gram").filter(fits).select(*columns).distinct(), "first-pairs")
+    # Sets of sizes x and y need an overlap of percent / (100 + percent) * (x + y), so the
+    # rank of the first n-gram that two lines share bounds the size of the other.
+    reach = F.floor((100 + percent) * (F.col("size") - F.col("rank")) / percent - F.col("size") + 1e-6).cast("int")
+    posting = lines.select("content", "place", "size", F.posexplode("grams").alias("rank", "gram")).withColumn("reach", reach)
+    shared = posting.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("size").alias("least"))
+    shared = broadcast_if_small(materialize(shared.filter("a < b").select("gram", "least"), "shared-ngrams"), BROADCAST_ROWS)
+    member = posting.join(shared, "gram").filter("reach >= least").groupBy("gram", "content")
+    member = materialize(member.agg(*(F.min(c).alias(c) for c in ("place", "size", "rank", "reach"))), "line-lists")
+
+    first = materialize(member.groupBy("gram").agg(F.min("place").alias("place")), "first-places")
+    first = materialize(first.join(member, ["gram", "place"]), "first-lines")
+    stars = materialize(_meetings(member, first, percent, False), "first-pairs")
     found = materialize(_similar(stars, docs, n, percent), "first-matches")
 
-    left = member.join(found.select("content").distinct(), "content", "left_anti")
-    others = member.select("gram", F.col("content").alias("earlier"), F.col("place").alias("earlier_place"), F.col("size").alias("other"))
-    rest = left.join(others, "gram").filter(fits).select(*columns).distinct().join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
-    found = found.union(_similar(materialize(rest, "other-pairs"), docs, n, percent).select(*columns))
+    left = materialize(member.join(found.select("content").distinct(), "content", "left_anti"), "open-lines")
+    rest = _meetings(left, member, percent, True).join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
+    found = found.union(_similar(materialize(rest, "other-pairs"), docs, n, percent).select(*found.columns))
 
     matched = found.groupBy("content").agg(F.min("earlier_place").alias("match"))
     places = lines.select("place", "content")
