@@ -31,6 +31,8 @@ CLOSES_P = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SCOPE_BOUNDARY = frozenset("html table td th caption marquee object applet template button".split())
+#: Elements whose end tags may close an open table cell.
+TABLE_TAGS = frozenset(("table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"))
 TABLE_SECTIONS = frozenset(("tbody", "thead", "tfoot"))
 
 
@@ -102,6 +104,7 @@ class _Builder(HTMLParser):
         self.root = Element("#document", {}, None, 0)
         self.stack = [self.root]
         self.count = 1
+        self.apart = False
 
     # -- helpers -------------------------------------------------------
     def _open(self, tag: str, boundary=SCOPE_BOUNDARY, stop=frozenset()) -> int:
@@ -190,12 +193,18 @@ class _Builder(HTMLParser):
             if self.stack[i].tag == tag:
                 self._pop_to(i)
                 return
+            if self.stack[i].tag in SCOPE_BOUNDARY and tag not in TABLE_TAGS:
+                return  # a stray end tag closes nothing outside its table cell
+
+    def handle_comment(self, data):
+        self.apart = True  # the text after a comment is a node of its own
 
     def handle_data(self, data):
         if not data:
             return
         parent = self.stack[-1]
-        if parent.children and isinstance(parent.children[-1], Text):
+        joined, self.apart = not self.apart, False
+        if joined and parent.children and isinstance(parent.children[-1], Text):
             parent.children[-1].data += data
             return
         parent.children.append(Text(data, self.count, parent))

@@ -130,13 +130,13 @@ def canonical_url(c: Column, base: str = BASE_URL) -> Column:
 
 
 def url_host(c: Column) -> Column:
-    """Lowercased host of an absolute http(s) URL without user or port, or
+    """Lowercased host of an http(s) or ``//host`` URL without user or port, or
     null for any other link."""
 
     def host_of(u):
-        netloc = F.regexp_extract(u, r"(?s)\A(?i:https?)://([^/?#]*)", 1)
+        netloc = F.regexp_extract(u, r"(?s)\A(?:(?i:https?):)?//([^/?#]*)", 1)
         host = F.regexp_replace(F.regexp_replace(netloc, r"\A[^@]*@", ""), r":[0-9]*\z", "")
-        return F.when(u.rlike(r"(?s)\A(?i:https?)://"), F.lower(host))
+        return F.when(u.rlike(r"(?s)\A(?:(?i:https?):)?//"), F.lower(host))
 
     return F.when(c.isNotNull(), _let(_prepare(c), host_of))
 
@@ -179,11 +179,13 @@ def join_url(page_url: Column, href: Column) -> Column:
         h_has_netloc = F.regexp_replace(h, r"\A[A-Za-z][A-Za-z0-9+.\-]*:", "").startswith("//")
         h_netloc, h_path, h_query = hp[1], hp[2], hp[3]
         origin = F.concat(h_scheme, F.lit("://"), b_netloc)
+        # A browser resolves dot segments and lowers the host of absolute links too.
+        absolute = F.when(h_path == "", h_path).otherwise(_merge_path(F.array(F.lit("")), h_path))
         merged = _let(h_path, lambda p: _merge_path(_base_dir(b_path), p))
         return (
             F.when(h == "", _no_fragment(b))
+            .when(h_has_netloc & h_scheme.isin("http", "https"), _with_query(F.concat(h_scheme, F.lit("://"), F.lower(h_netloc), absolute), h_query))
             .when(h_scheme != b_scheme, _no_fragment(h))
-            .when(h_has_netloc, _with_query(F.concat(h_scheme, F.lit("://"), h_netloc, h_path), h_query))
             .when(
                 h_path == "",
                 _with_query(F.concat(origin, b_path), F.when(h_query != "", h_query).otherwise(b_query)),
@@ -192,7 +194,7 @@ def join_url(page_url: Column, href: Column) -> Column:
         )
 
     resolved = _let(
-        _prepare(href),
+        F.regexp_replace(_prepare(href), r"[\x00-\x20]+\z", ""),
         lambda h: _let(
             _prepare(page_url),
             lambda b: _let(_parts(h), lambda hp: _let(_parts(b), lambda bp: resolve(h, b, hp, bp))),

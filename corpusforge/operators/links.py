@@ -14,14 +14,16 @@ from corpusforge.functions.dates import parse_free_date
 from corpusforge.functions.text import WS
 from corpusforge.functions.urls import join_url, url_host, url_path
 
+# A size as the site prints it, such as "283 KB"; digits may be missing.
+SIZE = r"[\p{Nd}]*\.?[\p{Nd}]* [KM]B"
 # A link whose text is only a format marker takes its kind from the context.
-FORMAT_ONLY = r"\A(?:\p{Nd}*\.?\p{Nd}* (?:MB|KB) PDF|PDF|HTML)\z"
-# "PDF | HTML" or "HTML | PDF" beside each other (spaces around the bar
-# optional), the PDF optionally preceded by a size such as "283 KB ".
-TWIN_CONTEXT = rf"PDF{WS}*\|{WS}*HTML|HTML{WS}*\|{WS}*(?:\p{{Nd}}*\.?\p{{Nd}}* (?:KB|MB){WS}+)?PDF"
-# A "(Released ...)" note: the shortest text after "(" up to the next ")".
-RELEASED_NOTE = r"(?i)\((released[^\n]*?)\)"
-CALENDAR_RELEASED = r"\(Released ([^\n]*?)\)"
+FORMAT_ONLY = rf"\A(?:HTML|(?:{SIZE} )?PDF)\z"
+# "PDF | HTML" or "HTML | PDF" beside each other, the PDF after a space.
+TWIN_CONTEXT = rf" PDF{WS}*\|{WS}*HTML|HTML{WS}*\|{WS}*(?:{SIZE})? PDF"
+# A "(Released ...)" note on one line, up to the next ")".
+RELEASED_NOTE = r"(?i)\((released[^)\n]*)\)"
+# The release date beside a calendar link, up to the next ")".
+CALENDAR_RELEASED = r"\(Released ([^)]*)\)"
 
 
 def _contains_upper(c: Column, word: str) -> Column:

@@ -293,7 +293,7 @@ def ingest_release_table_items(
             idx = index_links(snapshots, seeds, ["beige_book_archive"]).withColumnRenamed("url", "page_url")
             t = _targets(idx, "page_url", snapshots).select(
                 "target_snapshot_id", F.col("label").alias("year")
-            ).dropna(subset=["target_snapshot_id"])
+            ).dropna(subset=["target_snapshot_id"]).distinct()
             pages = snapshots.select("snapshot_id", "url", "html").join(
                 t.withColumnRenamed("target_snapshot_id", "snapshot_id"), "snapshot_id"
             )

@@ -46,9 +46,7 @@ def _raw(spark, root):
 def read_known_urls(spark: SparkSession, root: str) -> DataFrame:
     """url, n_rows: stored URLs with their stored row counts (a missing corpus
     gives an empty set)."""
-    corpus = io.read_parquet_or_empty(
-        spark, table_path(root, "stored_docs"), _t(spark, root, "stored_docs").schema
-    )
+    corpus = io.read_parquet_or_empty(spark, table_path(root, "stored_docs"), io.CORPUS_SCHEMA)
     return io.known_urls(corpus)
 
 
@@ -1362,171 +1360,23 @@ def _refresh(spark, root) -> R.RefreshResult:
 
 
 def refresh_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """document_kind, meeting_date, release_date, text, url: the rows one
-    refresh run of the raw items adds to the stored corpus."""
-    return _refresh(spark, root).new_rows
+    """document_kind, meeting_date, release_date, text, url: the rows that one
+    refresh run of the raw items appends to a copy of the stored corpus.
+    Rejected items go to a table beside it, with their reason."""
+    result, target = _refresh(spark, root), fresh_dir(spark, "refreshed-corpus")
+    io.append_corpus(_stored(spark, root).select(*io.CORPUS_COLUMNS), f"{target}/corpus")
+    new_rows = materialize(result.new_rows, "new-rows")
+    io.append_corpus(new_rows, f"{target}/corpus")
+    result.rejects.write.parquet(f"{target}/rejects")
+    return new_rows
 
 
-REFRESH_CORPUS_SQL = r'''
-WITH norm AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-p AS (
-  SELECT item_id, url_raw, regexp_replace(regexp_extract(
-           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
-  FROM raw_items WHERE url_raw IS NOT NULL),
-s AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
-                 ELSE [''] || string_split(path, '/') END AS rel
-  FROM p),
-g AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
-                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
-  FROM s),
-r AS (
-  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
-                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
-  FROM g),
-j AS (
-  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
-  FROM r),
-canon AS (
-  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
-    WHEN path = '' THEN ''
-    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
-    WHEN joined = '' THEN '/'
-    WHEN NOT starts_with(joined, '/') THEN '/' || joined
-    ELSE joined END AS url
-  FROM j),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id)
-SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS release_date, c.url,
-       CASE WHEN r.text_parts IS NOT NULL THEN replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(r.text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') END AS text,
-       CASE WHEN r.meeting_date_raw IS NOT NULL THEN p.md IS NOT NULL END AS meeting_ok,
-       CASE WHEN r.release_date_raw IS NOT NULL THEN p.rd IS NOT NULL END AS release_ok
-FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id LEFT JOIN canon c ON r.item_id = c.item_id
-),
-sched AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id),
-items AS (
-  SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS stated,
-         r.source IN ('beige_book_archive', 'beige_book_current') AS is_table
-  FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id),
-n AS (
-  SELECT *, CASE WHEN is_table THEN (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > items.stated) END AS nxt FROM items),
-m AS (
-  SELECT item_id, source, document_kind, stated,
-         CASE WHEN is_table THEN COALESCE(nxt, meeting_date) ELSE meeting_date END AS meeting_date,
-         is_table AND nxt IS NOT NULL AS meeting_assigned,
-         CASE WHEN is_table THEN NULL ELSE document_kind END AS k
-  FROM n),
-m2 AS (SELECT m.*, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > m.meeting_date) AS nxt2 FROM m),
-f AS (
-  SELECT *, CASE
-    WHEN stated IS NOT NULL THEN stated
-    WHEN meeting_date IS NULL OR k IS NULL THEN NULL
-    WHEN k = 'minutes' THEN CASE
-      WHEN meeting_date >= DATE '2004-12-01' THEN meeting_date + 21
-      WHEN meeting_date >= DATE '1993-02-01' THEN COALESCE(nxt2, meeting_date + 42) + 3 END
-    WHEN k IN ('record_of_policy_actions', 'minutes_of_actions') THEN CASE
-      WHEN year(meeting_date) >= 1976 THEN meeting_date + 30
-      WHEN year(meeting_date) = 1975 THEN meeting_date + 45
-      WHEN year(meeting_date) >= 1967 THEN meeting_date + 90
-      ELSE make_date(year(meeting_date), 4, 1) END
-    WHEN k IN ('historical_minutes', 'intermeeting_executive_committee_minutes')
-      THEN greatest(DATE '1964-01-01', meeting_date + 1826)
-    WHEN k = 'transcript' THEN greatest(DATE '1993-11-01', meeting_date + 1826)
-    WHEN k IN ('press_conference', 'statement', 'implementation_note') THEN meeting_date
-    WHEN k IN ('memoranda_of_discussion', 'agenda', 'greenbook', 'greenbook_part_one',
-               'greenbook_part_two', 'greenbook_supplement', 'tealbook_a', 'tealbook_b')
-      THEN meeting_date + 1826
-  END AS release_date FROM m2)
-SELECT item_id, source, document_kind, meeting_date, stated, release_date,
-       (stated IS NULL AND release_date IS NOT NULL) AS release_inferred, meeting_assigned
-FROM f
-),
-j AS (
-  SELECT n.item_id, n.document_kind, s.meeting_date, s.release_date, n.text, n.url,
-         r.kind_raw, r.text_parts, r.url_raw
-  FROM norm n JOIN sched s ON n.item_id = s.item_id JOIN raw_items r ON r.item_id = n.item_id),
-k AS (
-  SELECT * FROM j
-  WHERE kind_raw IS NOT NULL AND text_parts IS NOT NULL AND url_raw IS NOT NULL
-    AND NOT regexp_matches(text, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*$')
-    AND url NOT IN (SELECT url FROM stored_docs))
-SELECT document_kind, meeting_date, release_date, text, url FROM k
-QUALIFY row_number() OVER (PARTITION BY url ORDER BY item_id DESC) = 1
-'''
+def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """item_id, outcome, reason: what a refresh run does with every raw item.
+    Rejected items are also written to a reject table."""
+    ledger = materialize(_refresh(spark, root).flagged.select("item_id", "outcome", "reason"), "ledger")
+    ledger.filter("outcome = 'rejected'").write.parquet(fresh_dir(spark, "rejects"))
+    return ledger
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -1534,353 +1384,11 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     return R.run_metrics(_refresh(spark, root).flagged)
 
 
-RUN_METRICS_SQL = r'''
-WITH norm AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-p AS (
-  SELECT item_id, url_raw, regexp_replace(regexp_extract(
-           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
-  FROM raw_items WHERE url_raw IS NOT NULL),
-s AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
-                 ELSE [''] || string_split(path, '/') END AS rel
-  FROM p),
-g AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
-                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
-  FROM s),
-r AS (
-  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
-                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
-  FROM g),
-j AS (
-  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
-  FROM r),
-canon AS (
-  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
-    WHEN path = '' THEN ''
-    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
-    WHEN joined = '' THEN '/'
-    WHEN NOT starts_with(joined, '/') THEN '/' || joined
-    ELSE joined END AS url
-  FROM j),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id)
-SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS release_date, c.url,
-       CASE WHEN r.text_parts IS NOT NULL THEN replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(r.text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') END AS text,
-       CASE WHEN r.meeting_date_raw IS NOT NULL THEN p.md IS NOT NULL END AS meeting_ok,
-       CASE WHEN r.release_date_raw IS NOT NULL THEN p.rd IS NOT NULL END AS release_ok
-FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id LEFT JOIN canon c ON r.item_id = c.item_id
-),
-sched AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id),
-items AS (
-  SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS stated,
-         r.source IN ('beige_book_archive', 'beige_book_current') AS is_table
-  FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id),
-n AS (
-  SELECT *, CASE WHEN is_table THEN (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > items.stated) END AS nxt FROM items),
-m AS (
-  SELECT item_id, source, document_kind, stated,
-         CASE WHEN is_table THEN COALESCE(nxt, meeting_date) ELSE meeting_date END AS meeting_date,
-         is_table AND nxt IS NOT NULL AS meeting_assigned,
-         CASE WHEN is_table THEN NULL ELSE document_kind END AS k
-  FROM n),
-m2 AS (SELECT m.*, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > m.meeting_date) AS nxt2 FROM m),
-f AS (
-  SELECT *, CASE
-    WHEN stated IS NOT NULL THEN stated
-    WHEN meeting_date IS NULL OR k IS NULL THEN NULL
-    WHEN k = 'minutes' THEN CASE
-      WHEN meeting_date >= DATE '2004-12-01' THEN meeting_date + 21
-      WHEN meeting_date >= DATE '1993-02-01' THEN COALESCE(nxt2, meeting_date + 42) + 3 END
-    WHEN k IN ('record_of_policy_actions', 'minutes_of_actions') THEN CASE
-      WHEN year(meeting_date) >= 1976 THEN meeting_date + 30
-      WHEN year(meeting_date) = 1975 THEN meeting_date + 45
-      WHEN year(meeting_date) >= 1967 THEN meeting_date + 90
-      ELSE make_date(year(meeting_date), 4, 1) END
-    WHEN k IN ('historical_minutes', 'intermeeting_executive_committee_minutes')
-      THEN greatest(DATE '1964-01-01', meeting_date + 1826)
-    WHEN k = 'transcript' THEN greatest(DATE '1993-11-01', meeting_date + 1826)
-    WHEN k IN ('press_conference', 'statement', 'implementation_note') THEN meeting_date
-    WHEN k IN ('memoranda_of_discussion', 'agenda', 'greenbook', 'greenbook_part_one',
-               'greenbook_part_two', 'greenbook_supplement', 'tealbook_a', 'tealbook_b')
-      THEN meeting_date + 1826
-  END AS release_date FROM m2)
-SELECT item_id, source, document_kind, meeting_date, stated, release_date,
-       (stated IS NULL AND release_date IS NOT NULL) AS release_inferred, meeting_assigned
-FROM f
-),
-j AS (
-  SELECT n.item_id, n.url, n.text, n.meeting_ok, n.release_ok, s.release_inferred, s.meeting_assigned,
-         r.kind_raw, r.text_parts, r.url_raw,
-         COALESCE(n.url IN (SELECT url FROM stored_docs), false) AS known
-  FROM norm n JOIN sched s ON n.item_id = s.item_id JOIN raw_items r ON r.item_id = n.item_id),
-f AS (
-  SELECT *, COALESCE(kind_raw IS NOT NULL AND text_parts IS NOT NULL AND url_raw IS NOT NULL
-                     AND NOT regexp_matches(text, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*$'), false) AS kept
-  FROM j),
-b AS (SELECT url, max(item_id) AS best FROM f WHERE kept AND NOT known GROUP BY url),
-g AS (
-  SELECT f.*, kept AND NOT known AND f.item_id = b.best AS stored,
-         kept AND NOT known AND f.item_id <> b.best AS duplicate
-  FROM f LEFT JOIN b ON f.url = b.url)
-SELECT count(*)::BIGINT AS n_items,
-       count(*) FILTER (WHERE known)::BIGINT AS n_known_skipped,
-       count(*) FILTER (WHERE NOT kept)::BIGINT AS n_rejected,
-       count(*) FILTER (WHERE duplicate)::BIGINT AS n_duplicates_removed,
-       count(*) FILTER (WHERE stored AND release_inferred)::BIGINT AS n_release_inferred,
-       count(*) FILTER (WHERE stored AND meeting_assigned)::BIGINT AS n_meeting_assigned,
-       count(*) FILTER (WHERE stored)::BIGINT AS n_stored,
-       count(*) FILTER (WHERE meeting_ok = false)::BIGINT AS n_bad_meeting_dates,
-       count(*) FILTER (WHERE release_ok = false)::BIGINT AS n_bad_release_dates
-FROM g
-'''
-
-
 def family_release_summary(spark: SparkSession, root: str) -> DataFrame:
     """family, n_docs, n_meetings, first_meeting, last_meeting, n_release_inferred."""
     return R.family_release_summary(_refresh(spark, root), _t(spark, root, "kind_family"))
 
 
-FAMILY_RELEASE_SUMMARY_SQL = r'''
-WITH norm AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-p AS (
-  SELECT item_id, url_raw, regexp_replace(regexp_extract(
-           regexp_replace(regexp_replace(url_raw, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-           '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS path
-  FROM raw_items WHERE url_raw IS NOT NULL),
-s AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN string_split(path, '/')
-                 ELSE [''] || string_split(path, '/') END AS rel
-  FROM p),
-g AS (
-  SELECT *, CASE WHEN starts_with(path, '/') THEN rel
-                 ELSE [rel[1]] || list_filter(rel[2:len(rel) - 1], lambda x: x <> '') || [rel[len(rel)]] END AS segs
-  FROM s),
-r AS (
-  SELECT *, list_reduce(segs, lambda acc, x: CASE WHEN x = '..' THEN regexp_replace(acc, '\x01[^\x01]*$', '')
-                                                  WHEN x = '.' THEN acc ELSE acc || chr(1) || x END, '') AS acc
-  FROM g),
-j AS (
-  SELECT *, replace(CASE WHEN segs[-1] IN ('.', '..') THEN acc || chr(1) ELSE acc END, chr(1), '/')[2:] AS joined
-  FROM r),
-canon AS (
-  SELECT item_id, url_raw, 'https://www.centralbank.example' || CASE
-    WHEN path = '' THEN ''
-    WHEN starts_with(path, '/') AND NOT regexp_matches(path, '(^|/)\.\.?(/|$)') THEN path
-    WHEN joined = '' THEN '/'
-    WHEN NOT starts_with(joined, '/') THEN '/' || joined
-    ELSE joined END AS url
-  FROM j),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id)
-SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS release_date, c.url,
-       CASE WHEN r.text_parts IS NOT NULL THEN replace(regexp_replace(regexp_replace(regexp_replace(array_to_string(list_transform(list_filter(r.text_parts, lambda x: x IS NOT NULL AND x <> ''), lambda x: translate(x, chr(10) || chr(13) || chr(9), '   ')), ' '), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), ' +', ' ', 'g'), ' \.', '.', 'g'), chr(2), '') END AS text,
-       CASE WHEN r.meeting_date_raw IS NOT NULL THEN p.md IS NOT NULL END AS meeting_ok,
-       CASE WHEN r.release_date_raw IS NOT NULL THEN p.rd IS NOT NULL END AS release_ok
-FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id LEFT JOIN canon c ON r.item_id = c.item_id
-),
-sched AS (
-WITH src AS (SELECT item_id, 'meeting_date' AS field, meeting_date_raw AS raw FROM raw_items WHERE meeting_date_raw IS NOT NULL UNION ALL SELECT item_id, 'release_date', release_date_raw FROM raw_items WHERE release_date_raw IS NOT NULL),
-whole AS (
-  SELECT *, regexp_full_match(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$') AS w_ok,
-         trim(regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 1)) AS w_day,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 2) AS w_month,
-         regexp_extract(raw, '^(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+((?i:January|February|March|April|May|June|July|August|September|October|November|December|Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec))[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+([0-9]{4})$', 3) AS w_year,
-         string_split_regex(regexp_replace(regexp_replace(regexp_replace(raw,
-           '\([^\n]*\)', '', 'g'), '\p{Nd}\p{Nd}?:\p{Nd}\p{Nd}', '', 'g'), '[^\pL\pN_]', ' ', 'g'), ' +') AS toks
-  FROM src),
-parts AS (
-  SELECT *,
-    list_filter(toks, lambda x: x IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December', 'Jan', 'Feb', 'Mar', 'Apr', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'))[-1] AS f_month,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{1,2}'))[-1] AS f_day,
-    list_filter(toks, lambda x: regexp_full_match(x, '\p{Nd}{4}'))[-1] AS f_year
-  FROM whole),
-picked AS (
-  SELECT item_id, field, raw,
-    CASE WHEN w_ok THEN w_year::INTEGER
-         WHEN f_month IS NOT NULL AND regexp_full_match(f_day, '3[01]|[12][0-9]|0[1-9]|[1-9]')
-              AND f_year IS NOT NULL THEN f_year::INTEGER END AS y,
-    (instr('janfebmaraprmayjunjulaugsepoctnovdec', left(lower(CASE WHEN w_ok THEN w_month ELSE f_month END), 3)) + 2) // 3 AS m,
-    CASE WHEN w_ok THEN w_day ELSE f_day END::INTEGER AS dd
-  FROM parts),
-parsed AS (
-  SELECT item_id, field, raw,
-    CASE WHEN y >= 1 THEN try_strptime(printf('%04d-%02d-%02d', y, m, dd), '%Y-%m-%d')::DATE END AS d
-  FROM picked),
-piv AS (
-  SELECT item_id, max(d) FILTER (WHERE field = 'meeting_date') AS md, max(d) FILTER (WHERE field = 'release_date') AS rd
-  FROM parsed GROUP BY item_id),
-items AS (
-  SELECT r.item_id, r.source, CASE WHEN kind_raw IS NOT NULL THEN
-  regexp_replace(regexp_replace(lower(
-    regexp_replace(
-      regexp_replace(
-        regexp_replace(kind_raw, '\([^\n]*\)', '', 'g'),
-        'a\.m|p\.m|PDF|HTML|MB|KB', ' ', 'g'),
-      '[\p{Nd}|._,\-/:]', ' ', 'g')),
-    '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+$', '', 'g'), '[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+', '_', 'g') END AS document_kind, p.md AS meeting_date, p.rd AS stated,
-         r.source IN ('beige_book_archive', 'beige_book_current') AS is_table
-  FROM raw_items r LEFT JOIN piv p ON r.item_id = p.item_id),
-n AS (
-  SELECT *, CASE WHEN is_table THEN (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > items.stated) END AS nxt FROM items),
-m AS (
-  SELECT item_id, source, document_kind, stated,
-         CASE WHEN is_table THEN COALESCE(nxt, meeting_date) ELSE meeting_date END AS meeting_date,
-         is_table AND nxt IS NOT NULL AS meeting_assigned,
-         CASE WHEN is_table THEN NULL ELSE document_kind END AS k
-  FROM n),
-m2 AS (SELECT m.*, (SELECT min(c.meeting_date) FROM meeting_calendar c WHERE c.meeting_date > m.meeting_date) AS nxt2 FROM m),
-f AS (
-  SELECT *, CASE
-    WHEN stated IS NOT NULL THEN stated
-    WHEN meeting_date IS NULL OR k IS NULL THEN NULL
-    WHEN k = 'minutes' THEN CASE
-      WHEN meeting_date >= DATE '2004-12-01' THEN meeting_date + 21
-      WHEN meeting_date >= DATE '1993-02-01' THEN COALESCE(nxt2, meeting_date + 42) + 3 END
-    WHEN k IN ('record_of_policy_actions', 'minutes_of_actions') THEN CASE
-      WHEN year(meeting_date) >= 1976 THEN meeting_date + 30
-      WHEN year(meeting_date) = 1975 THEN meeting_date + 45
-      WHEN year(meeting_date) >= 1967 THEN meeting_date + 90
-      ELSE make_date(year(meeting_date), 4, 1) END
-    WHEN k IN ('historical_minutes', 'intermeeting_executive_committee_minutes')
-      THEN greatest(DATE '1964-01-01', meeting_date + 1826)
-    WHEN k = 'transcript' THEN greatest(DATE '1993-11-01', meeting_date + 1826)
-    WHEN k IN ('press_conference', 'statement', 'implementation_note') THEN meeting_date
-    WHEN k IN ('memoranda_of_discussion', 'agenda', 'greenbook', 'greenbook_part_one',
-               'greenbook_part_two', 'greenbook_supplement', 'tealbook_a', 'tealbook_b')
-      THEN meeting_date + 1826
-  END AS release_date FROM m2)
-SELECT item_id, source, document_kind, meeting_date, stated, release_date,
-       (stated IS NULL AND release_date IS NOT NULL) AS release_inferred, meeting_assigned
-FROM f
-),
-j AS (
-  SELECT n.item_id, n.document_kind, s.meeting_date, s.release_inferred, n.text, n.url,
-         r.kind_raw, r.text_parts, r.url_raw
-  FROM norm n JOIN sched s ON n.item_id = s.item_id JOIN raw_items r ON r.item_id = n.item_id),
-kept AS (
-  SELECT * FROM j
-  WHERE kind_raw IS NOT NULL AND text_parts IS NOT NULL AND url_raw IS NOT NULL
-    AND NOT regexp_matches(text, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*$')
-    AND url NOT IN (SELECT url FROM stored_docs)
-  QUALIFY row_number() OVER (PARTITION BY url ORDER BY item_id DESC) = 1),
-f AS (
-  SELECT kept.*, COALESCE((SELECT k.family FROM kind_family k WHERE k.document_kind = kept.document_kind), 'miscellaneous') AS family FROM kept)
-SELECT family, count(*)::BIGINT AS n_docs, count(DISTINCT meeting_date)::BIGINT AS n_meetings,
-       min(meeting_date) AS first_meeting, max(meeting_date) AS last_meeting,
-       count(*) FILTER (WHERE release_inferred)::BIGINT AS n_release_inferred
-FROM f GROUP BY family
-'''
-
-
 def _snap_inputs(spark, root):
     return _t(spark, root, "snapshots"), _t(spark, root, "pdf_spans"), _t(spark, root, "crawl_seeds")
 
@@ -1934,6 +1442,6 @@ def stream_refresh_corpus(spark: SparkSession, root: str) -> DataFrame:
     calendar = _t(spark, root, "meeting_calendar")
     schema = _raw(spark, root).schema
     for _ in range(2):
-        items = RS.raw_item_stream(spark, root.rstrip("/"), schema, file_glob="raw_items.parquet")
+        items = RS.raw_item_stream(spark, table_path(root, "raw_items"), schema)
         RS.run_refresh_stream(items, corpus, calendar, checkpoint)
     return spark.read.parquet(corpus).select(*io.CORPUS_COLUMNS)

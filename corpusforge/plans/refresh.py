@@ -1,10 +1,10 @@
 """Corpus refresh: merge a batch of raw items into the stored corpus.
 
 Steps, as one lazy plan: normalise (kind, dates, canonical URL, text); skip
-URLs stored before the run; fill in dates (the next meeting after the
-release for release-table items, the release schedule for all others);
-reject incomplete rows with a reason; keep the last arrival per URL; and
-append the survivors. A rerun of the same batch adds nothing, because every
+URLs stored before the run; reject rows that are incomplete or state a date
+that cannot be read, with a reason; keep the last faultless arrival per URL;
+fill in dates (the next meeting after the release for release-table items, the
+release schedule for all others); and append the survivors. A rerun of the same batch adds nothing, because every
 URL it would add is then already stored.
 """
 
@@ -26,7 +26,7 @@ RELEASE_TABLE_SOURCES = ("beige_book_archive", "beige_book_current")
 @dataclass
 class RefreshResult:
     """The rows a refresh run stores, the rows it rejects, and every item
-    with the flags that the run metrics count."""
+    with its outcome: known, rejected, stored or superseded."""
 
     new_rows: DataFrame
     rejects: DataFrame
@@ -63,44 +63,39 @@ def refresh(
     ``order_cols`` give the arrival order; the last arrival of a URL wins.
     """
     lookup = MeetingLookup(calendar)
-    items = C.normalize_items(raw_items, base)
-    known = stored.select("url").distinct().withColumn("_known", F.lit(True))
-    items = items.join(known, "url", "left").withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
-    items = C.drop_incomplete(items)
-    items = fill_dates(items, lookup)
-    order = F.struct(*order_cols)
-    candidates = items.filter(F.col("kept") & ~F.col("known")).withColumn("_order", order)
-    best = candidates.groupBy("url").agg(F.max("_order").alias("_best"))
-    flagged = (
-        items.withColumn("_order", order)
-        .join(best, "url", "left")
-        .withColumn(
-            "duplicate",
-            F.col("kept") & ~F.col("known") & (F.col("_order") != F.col("_best")),
-        )
-        .withColumn("stored", F.col("kept") & ~F.col("known") & (F.col("_order") == F.col("_best")))
-        .drop("_order", "_best")
+    items = C.drop_incomplete(C.normalize_items(raw_items, base)).drop("text_parts")
+    unreadable = F.when(~F.col("meeting_ok"), "unreadable meeting_date").when(~F.col("release_ok"), "unreadable release_date")
+    items = items.withColumn("reason", F.coalesce("reason", unreadable)).withColumn("_order", F.struct(*order_cols))
+    faultless = items.filter("reason is null")
+    known = stored.select("url").distinct().withColumn("known", F.lit(True))
+
+    # One row per URL, reduced before the shuffle and before it meets the
+    # stored URLs, so a URL with very many copies never gathers in one task.
+    payload = ["source", *(c for c in CORPUS_COLUMNS if c != "url")]
+    winners = faultless.groupBy("url").agg(F.max(F.struct("_order", *payload)).alias("_w")).join(known, "url", "left_anti")
+    new_rows = fill_dates(winners.select("url", *(F.col(f"_w.{c}").alias(c) for c in payload)), lookup)
+
+    best = faultless.groupBy("url").agg(F.max("_order").alias("_best")).join(known, "url", "full")
+    outcome = (
+        F.when(F.col("known"), "known").when(F.col("reason").isNotNull(), "rejected")
+        .when(F.col("_order") == F.col("_best"), "stored").otherwise("superseded")
     )
-    # The stored rows come straight from one grouped maximum over the
-    # candidates (partially aggregated before the shuffle, so a URL with very
-    # many copies is reduced map-side), without joining the winners back.
-    payload = [c for c in CORPUS_COLUMNS if c != "url"]
-    winners = candidates.groupBy("url").agg(F.max(F.struct("_order", *payload)).alias("_w"))
-    new_rows = winners.select(*[F.col("_w." + c).alias(c) if c != "url" else F.col("url") for c in CORPUS_COLUMNS])
-    rejects = flagged.filter(~F.col("kept")).select(*order_cols, "url", "reason")
-    return RefreshResult(new_rows, rejects, flagged)
+    flagged = fill_dates(items.drop("text"), lookup).join(best, "url", "left").withColumn("outcome", outcome)
+    flagged = flagged.withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("reason"))).drop("_order", "_best", "known", "kept")
+    rejects = flagged.filter("outcome = 'rejected'").select(*order_cols, "url", "reason")
+    return RefreshResult(new_rows.select(*CORPUS_COLUMNS), rejects, flagged)
 
 
 def run_metrics(flagged: DataFrame) -> DataFrame:
     """One row of counters for a refresh run."""
     return flagged.agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.count_if(F.col("known")).alias("n_known_skipped"),
-        F.count_if(~F.col("kept")).alias("n_rejected"),
-        F.count_if(F.col("duplicate")).alias("n_duplicates_removed"),
-        F.count_if(F.col("stored") & F.col("release_inferred")).alias("n_release_inferred"),
-        F.count_if(F.col("stored") & F.col("meeting_assigned")).alias("n_meeting_assigned"),
-        F.count_if(F.col("stored")).alias("n_stored"),
+        F.count_if(F.col("outcome") == "known").alias("n_known_skipped"),
+        F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
+        F.count_if(F.col("outcome") == "superseded").alias("n_duplicates_removed"),
+        F.count_if((F.col("outcome") == "stored") & F.col("release_inferred")).alias("n_release_inferred"),
+        F.count_if((F.col("outcome") == "stored") & F.col("meeting_assigned")).alias("n_meeting_assigned"),
+        F.count_if(F.col("outcome") == "stored").alias("n_stored"),
         F.count_if(F.col("meeting_ok") == F.lit(False)).alias("n_bad_meeting_dates"),
         F.count_if(F.col("release_ok") == F.lit(False)).alias("n_bad_release_dates"),
     )
@@ -109,7 +104,7 @@ def run_metrics(flagged: DataFrame) -> DataFrame:
 def family_release_summary(result: RefreshResult, kind_family: DataFrame) -> DataFrame:
     """Per family of the stored rows: documents, covered meetings (distinct
     dates, first and last) and release dates that had to be inferred."""
-    rows = result.flagged.filter(F.col("stored"))
+    rows = result.flagged.filter("outcome = 'stored'")
     fam = C.assign_families(rows, kind_family)
     return fam.groupBy("family").agg(
         F.count(F.lit(1)).alias("n_docs"),

@@ -32,7 +32,7 @@ CALENDAR_SCHEMA = StructType([StructField("meeting_date", DateType())])
 # CSV options under which quotes, commas, backslashes, newlines and edge
 # spaces survive a write and read-back.
 CSV_WRITE = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
@@ -45,7 +45,7 @@ CSV_WRITE = {
     "lineSep": "\n",
 }
 CSV_READ = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -99,13 +99,18 @@ def read_optional_calendar(spark: SparkSession, path: str, fmt: str = "parquet")
 
 
 def write_corpus_csv(corpus: DataFrame, path: str) -> None:
-    """Export the corpus as headed CSV in column order kind, dates, text, url."""
-    corpus.select(*CORPUS_COLUMNS).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
+    """Export the corpus as CSV in column order kind, dates, text, url: the
+    rows under ``path``/rows and the one header line under ``path``/header, so
+    that joining the header and all row files gives one headed file."""
+    rows = corpus.select(*CORPUS_COLUMNS)
+    rows.write.mode("errorifexists").options(**CSV_WRITE).csv(f"{path}/rows")
+    header = corpus.sparkSession.createDataFrame([(",".join(CORPUS_COLUMNS),)], "line string")
+    header.coalesce(1).write.text(f"{path}/header")
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported corpus back with its five typed columns."""
-    return spark.read.schema(CORPUS_SCHEMA).options(**CSV_READ).csv(path)
+    return spark.read.schema(CORPUS_SCHEMA).options(**CSV_READ).csv(f"{path}/rows")
 
 
 # -- appends and versioned rewrites ----------------------------------------------------

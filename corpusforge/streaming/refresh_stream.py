@@ -20,15 +20,12 @@ from corpusforge.sources import corpus as io
 from corpusforge.sources.tables import materialize
 
 
-def raw_item_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 16
-) -> DataFrame:
-    """A file stream of raw-item Parquet files in ``folder``; ``file_glob``
-    selects which file names belong to the stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def raw_item_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream of the raw items at ``path``, one Parquet file or a folder of
+    part files. All files that have arrived form one batch, so their number
+    does not decide which copy of a document is stored."""
+    # As a pattern, a path may name a single file as well as a folder.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def refresh_batch(batch: DataFrame, corpus_path: str, calendar: DataFrame) -> None:

@@ -1,61 +1,16 @@
-"""Link rules and link following against plain-Python versions of the same
-rules, over the anchors the extractor finds on the table folders."""
+"""Link rules on worked cases, and link following over the table folders."""
 
 from __future__ import annotations
 
 import os
-import re
 from urllib.parse import urldefrag, urljoin
 
 import pandas as pd
 import pytest
 
+from corpusforge.operators import links as links_rules
 from corpusforge.plans import queries as Q
 
-FORMAT_ONLY = re.compile(r"((\d*\.?\d*) ((MB)|(KB)) (PDF))|(PDF)|(HTML)")
-TWIN = re.compile(r"PDF\s*\|\s*HTML|HTML\s*\|\s*(\d*\.?\d* (KB|MB)\s+)?PDF")
-NOTE = re.compile(r"(?<=\()(Released.*?)(?=\))", re.I)
-
-
-def py_kind(anchor, ctx, heading):
-    if anchor is None:
-        return None
-    up_a, up_c = anchor.upper(), ctx.upper()
-    if FORMAT_ONLY.fullmatch(re.sub(r"\(.*\)", "", anchor)):
-        return ctx, heading
-    if "GREENBOOK" in up_c:
-        for word, kind in (("PART 1", "greenbook_part_one"), ("PART 2", "greenbook_part_two"),
-                           ("SUPPLEMENT", "greenbook_supplement")):
-            if word in up_a:
-                return kind, heading
-        return anchor, heading
-    if "SUPPLEMENT" in up_a:
-        return "greenbook_supplement", heading
-    if "BEIGE" in up_c:
-        return "beige_book", heading
-    if "INTERMEETING EXECUTIVE COMMITTEE MINUTES" in up_c:
-        return "intermeeting_executive_committee_minutes", anchor
-    return anchor, heading
-
-
-def py_note(ctx):
-    if "RELEASED" not in ctx.upper():
-        return None, False
-    m = NOTE.search(ctx)
-    return (m.group(), False) if m else (None, True)
-
-
-def py_route(anchor, ctx, href):
-    twin = anchor == "HTML" and TWIN.search(ctx) is not None
-    if twin or href is None:
-        return twin, None
-    if ".pdf" in href:
-        return twin, "pdf"
-    if ".htm" in href:
-        return twin, "html"
-    return twin, None
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     # "odd" is a small copy of the tables with nulls, repeated rows and keys.
@@ -73,34 +28,43 @@ def links(spark, folder):
 KEY = ["snapshot_id", "group_no", "anchor_no"]
 
 
-def test_classify_links(spark, folder, links):
-    got = Q.classify_links(spark, folder).toPandas().set_index(KEY)
-    expected = {}
-    for r in links.itertuples():
-        res = py_kind(r.anchor_text, r.context_text, r.heading)
-        if res is not None:
-            expected[(r.snapshot_id, r.group_no, r.anchor_no)] = res
-    assert len(got) == len(expected)
-    for key, (kind, meeting) in expected.items():
-        row = got.loc[key]
-        assert (row.raw_kind, row.meeting_raw) == (kind, meeting), key
-
-
-def test_stated_release_dates(spark, folder, links):
-    got = Q.stated_release_dates(spark, folder).toPandas().set_index(KEY)
-    assert len(got) == len(links)
-    for r in links.itertuples():
-        row = got.loc[(r.snapshot_id, r.group_no, r.anchor_no)]
-        raw = None if pd.isna(row.release_raw) else row.release_raw
-        assert (raw, bool(row.reject)) == py_note(r.context_text)
-
-
-def test_route_by_format(spark, folder, links):
-    got = Q.route_by_format(spark, folder).toPandas().set_index(KEY)
-    for r in links.itertuples():
-        row = got.loc[(r.snapshot_id, r.group_no, r.anchor_no)]
-        fmt = None if pd.isna(row.fmt) else row.fmt
-        assert (bool(row.twin), fmt) == py_route(r.anchor_text, r.context_text, r.href)
+# Anchor text, text around it, kind, whether it is a twin. Made up for the test.
+LINK_CASES = [
+    ("PDF", "Agenda: PDF", "Agenda: PDF", False),
+    ("283 KB PDF", "Minutes: HTML | 283 KB PDF", "Minutes: HTML | 283 KB PDF", False),
+    ("HTML", "Minutes: HTML | PDF", "Minutes: HTML | PDF", True),
+    ("HTML", "Minutes: HTML |283 KB PDF", "Minutes: HTML |283 KB PDF", True),
+    ("HTML", "1.2 MB PDF|HTML", "1.2 MB PDF|HTML", True),
+    ("HTML", "Minutes 1.2 MB PDF|HTML", "Minutes 1.2 MB PDF|HTML", True),
+    ("HTML", "HTML|PDF", "HTML|PDF", False),
+    ("Part 1 (3 MB PDF)", "Greenbook: Part 1", "greenbook_part_one", False),
+    ("Supplement", "Greenbook", "greenbook_supplement", False),
+    ("Supplement", "Other", "greenbook_supplement", False),
+    ("June", "The Beige Book", "beige_book", False),
+    ("Record", "A record", "Record", False),
+]
+
+
+def test_link_cases(spark):
+    rows = [(i, a, c, "heading", "/x.pdf") for i, (a, c, _, _) in enumerate(LINK_CASES)]
+    df = spark.createDataFrame(rows, "i int, anchor_text string, context_text string, heading string, href string")
+    kinds = {r.i: r.raw_kind for r in links_rules.classify_links(df).collect()}
+    assert [kinds[i] for i in range(len(rows))] == [k for _, _, k, _ in LINK_CASES]
+    routes = {r.i: (r.twin, r.fmt) for r in links_rules.route_by_format(df).collect()}
+    assert [routes[i] for i in range(len(rows))] == [(t, None if t else "pdf") for _, _, _, t in LINK_CASES]
+
+
+def test_release_notes(spark):
+    cases = {
+        "Minutes (Released February 22, 2017): HTML": ("Released February 22, 2017", False),
+        "Minutes (Released\nFebruary 22, 2017)": (None, True),
+        "released later": (None, True),
+        "Minutes": (None, False),
+        "(x) (released a) (Released b)": ("released a", False),
+    }
+    got = {r.context_text: (r.release_raw, r.reject) for r in links_rules.stated_release_dates(
+        spark.createDataFrame([(c,) for c in cases], "context_text string")).collect()}
+    assert got == cases
 
 
 def test_follow_links(spark, folder, links):

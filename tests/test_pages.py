@@ -235,3 +235,11 @@ def test_rebuild_from_all_sources(spark, site):
     assert historical["meeting_date"] == dt.date(2017, 2, 1)
     assert historical["release_date"] == dt.date(2017, 2, 22)
     assert rows[SITE + "/t.pdf"]["document_kind"] == "press_conference"
+
+
+def test_text_nodes_as_in_a_browser():
+    from corpusforge.functions import html
+
+    page = '<div id="article"><table><tr><td>in</div>side</td></tr></table>after</div>out'
+    assert html.texts_under(html.select(html.parse(page), "#article")) == ["inside", "after"]
+    assert html.texts_under(html.select(html.parse("<p>a<!-- c -->b</p>"), "p")) == ["a", "b"]

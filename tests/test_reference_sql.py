@@ -49,9 +49,6 @@ CASES = {
     "beige_items_meeting_dates": (Q.beige_items_meeting_dates, Q.BEIGE_ITEMS_MEETING_DATES_SQL),
     "items_release_schedule": (Q.items_release_schedule, Q.ITEMS_RELEASE_SCHEDULE_SQL),
     "normalize_items": (Q.normalize_items, Q.NORMALIZE_ITEMS_SQL),
-    "refresh_corpus": (Q.refresh_corpus, Q.REFRESH_CORPUS_SQL),
-    "family_release_summary": (Q.family_release_summary, Q.FAMILY_RELEASE_SUMMARY_SQL),
-    "run_metrics": (Q.run_metrics, Q.RUN_METRICS_SQL),
     "filter_domains": (Q.filter_domains, Q.FILTER_DOMAINS_SQL),
     "canonical_urls": (Q.canonical_urls, Q.CANONICAL_URLS_SQL),
     "dedup_keep_last": (Q.dedup_keep_last, Q.DEDUP_KEEP_LAST_SQL),

@@ -43,22 +43,31 @@ def test_rerun_adds_nothing(spark, folder):
     assert _refresh(spark, folder, corpus).new_rows.count() == 0
 
 
-def test_kept_and_rejected_add_up(spark, folder):
-    flagged = _refresh(spark, folder).flagged
-    raw = read_table(spark, folder, "raw_items")
-    assert flagged.count() == raw.count()
-    kept = flagged.filter("kept").count()
-    rejected = flagged.filter(~F.col("kept")).count()
-    assert kept + rejected == raw.count()
-    assert flagged.filter(~F.col("kept") & F.col("reason").isNull()).count() == 0
-
-
-def test_metrics_match_flags(spark, folder):
-    m = R.run_metrics(_refresh(spark, folder).flagged).first()
-    assert m["n_stored"] == _refresh(spark, folder).new_rows.count()
-    assert m["n_items"] == m["n_known_skipped"] + m["n_rejected"] + m["n_duplicates_removed"] + m["n_stored"] - (
-        _refresh(spark, folder).flagged.filter(F.col("known") & ~F.col("kept")).count()
-    )
+def test_every_item_counts_once(spark, folder):
+    result = _refresh(spark, folder)
+    m = R.run_metrics(result.flagged).first()
+    assert m["n_items"] == read_table(spark, folder, "raw_items").count()
+    assert m["n_items"] == m["n_known_skipped"] + m["n_rejected"] + m["n_duplicates_removed"] + m["n_stored"]
+    assert m["n_stored"] == result.new_rows.count() > 0
+    assert result.flagged.filter("(outcome = 'rejected') <> (reason is not null)").count() == 0
+
+
+def test_outcomes(spark):
+    # Items made up for the test.
+    def item(i, url, meeting="March 21 2023", release=None, text="words"):
+        return (i, "historical_materials", "Statement", meeting, release, url, None if text is None else [text])
+
+    raw = [item(1, "/a"), item(2, "/b"), item(3, "/b"), item(4, "/b", text=None), item(5, "/c", "Sept. 5, 2001"),
+           item(6, "/d", release="released spring 2023"), item(7, "/a", text=None), item(8, None)]
+    raw = spark.createDataFrame(raw, "item_id long, source string, kind_raw string, meeting_date_raw string, release_date_raw string, url_raw string, text_parts array<string>")
+    stored = spark.createDataFrame([("https://www.centralbank.example/a",)], "url string")
+    calendar = spark.createDataFrame([], "meeting_date date")
+    result = R.refresh(raw, stored, calendar)
+    assert {r.item_id: (r.outcome, r.reason) for r in result.flagged.collect()} == {
+        1: ("known", None), 2: ("superseded", None), 3: ("stored", None), 4: ("rejected", "missing text"),
+        5: ("rejected", "unreadable meeting_date"), 6: ("rejected", "unreadable release_date"), 7: ("known", None), 8: ("rejected", "missing url"),
+    }
+    assert [r.url for r in result.new_rows.collect()] == ["https://www.centralbank.example/b"]
 
 
 def test_families_partition_the_corpus(spark, folder):
@@ -83,20 +92,28 @@ def test_stream_matches_batch_and_restart_adds_nothing(spark, folder):
     io.append_corpus(stored, corpus)
     cal = read_table(spark, folder, "meeting_calendar")
     schema = read_table(spark, folder, "raw_items").schema
-    items = RS.raw_item_stream(spark, folder, schema, file_glob="raw_items.parquet")
-    assert RS.run_refresh_stream(items, corpus, cal, checkpoint) >= 1
-    after_first = spark.read.parquet(corpus).count()
-    expected = stored.count() + _refresh(spark, folder).new_rows.count()
-    assert after_first == expected
-    items = RS.raw_item_stream(spark, folder, schema, file_glob="raw_items.parquet")
-    assert RS.run_refresh_stream(items, corpus, cal, checkpoint) == 0
+    # A table of many part files gives the same rows as one file.
+    many = fresh_dir(spark, "test-stream-items")
+    read_table(spark, folder, "raw_items").repartition(40).write.parquet(many)
+    items = RS.raw_item_stream(spark, many, schema)
+    assert RS.run_refresh_stream(items, corpus, cal, checkpoint) == 1
+    after = spark.read.parquet(corpus).select(*io.CORPUS_COLUMNS)
+    after_first = after.count()
+    assert sorted(map(str, after.collect())) == sorted(map(str, stored.unionAll(_refresh(spark, folder).new_rows).collect()))
+    assert RS.run_refresh_stream(RS.raw_item_stream(spark, many, schema), corpus, cal, checkpoint) == 0
     # A batch re-run after its rows were appended (a failure before the
     # stream committed it) finds every URL stored and adds nothing.
     RS.refresh_batch(read_table(spark, folder, "raw_items"), corpus, cal)
     assert spark.read.parquet(corpus).count() == after_first
 
 
+def test_one_file_streams_like_a_folder(spark, folder):
+    after = Q.stream_refresh_corpus(spark, folder).count()
+    assert after == read_table(spark, folder, "stored_docs").count() + _refresh(spark, folder).new_rows.count()
+
+
 def test_missing_corpus_and_calendar_are_empty(spark, scratch_dir):
+    assert Q.read_known_urls(spark, scratch_dir).count() == 0
     missing = os.path.join(scratch_dir, "nothing-here")
     assert io.read_parquet_or_empty(spark, missing, io.CORPUS_SCHEMA).count() == 0
     assert io.read_optional_calendar(spark, missing).count() == 0
