@@ -31,6 +31,8 @@ WORD = re.compile(r"[^\W\d_]+")
 NEAR_WORDS = 5
 #: Length of the word beginnings that the lexicon may hold beside whole words.
 STEMS = (4, 5)
+#: Terms that a task counts before it passes its counts on.
+TERMS_HELD = 200_000
 FEATURES = ("strong", "mild", "hits", "addressed", "capitals", "shouting", "marks", "disguised", "length")
 
 
@@ -44,16 +46,23 @@ def learn_lexicon(sample: DataFrame, most_terms: int = 5_000) -> dict[str, float
     that hold them; from columns text and toxic. The ``most_terms`` with the
     widest use are kept."""
 
+    def rows(found: dict[int, Counter]) -> pa.RecordBatch:
+        at = list(found[0].keys() | found[1].keys())
+        return pa.RecordBatch.from_pydict({
+            "term": pa.array(at, pa.string()), "bad": pa.array([found[1][t] for t in at], pa.int64()),
+            "good": pa.array([found[0][t] for t in at], pa.int64()),
+        })
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(WORD.findall((text or "").lower()))
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = set(WORD.findall((text.as_py() or "").lower()))
                 found[toxic].update({t for w in words for t in terms(w)})
-        at = list(found[1])  # a term in no toxic text of this task still counts where another task has one
-        at += [t for t, n in found[0].items() if t not in found[1]]
-        yield pa.RecordBatch.from_pydict({"term": pa.array(at, pa.string()), "bad": pa.array([found[1][t] for t in at], pa.int64()),
-                                          "good": pa.array([found[0][t] for t in at], pa.int64())})
+                if len(found[0]) + len(found[1]) > TERMS_HELD:
+                    yield rows(found)
+                    found = {0: Counter(), 1: Counter()}
+        yield rows(found)
 
     counted = (
         sample.select("text", "toxic").mapInArrow(count, "term string, bad bigint, good bigint")
