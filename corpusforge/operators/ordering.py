@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusforge.sources.tables import materialize
+from corpusforge.sources.tables import broadcast_if_small, materialize
+
+# Most partition offsets that are broadcast.
+MAX_OFFSETS = 1_000_000
 
 
 def dense_position(
@@ -40,7 +43,7 @@ def dense_position(
         "_offset",
         F.coalesce(F.sum("_n").over(offset_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
-    joined = numbered.join(F.broadcast(offsets), ["_pid", *group_cols], "left")
+    joined = numbered.join(broadcast_if_small(offsets, MAX_OFFSETS), ["_pid", *group_cols], "left")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_pid", "_local", "_offset"
     )

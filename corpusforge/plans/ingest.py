@@ -29,17 +29,6 @@ MAX_SEEDS = 10_000
 # Largest set of target page ids that is broadcast to the page scan.
 MAX_TARGET_PAGES = 2_000_000
 
-ITEM_COLUMNS = [
-    "source",
-    "seq",
-    "kind_raw",
-    "meeting_date_raw",
-    "release_date_raw",
-    "url_raw",
-    "text_parts",
-    "reason",
-]
-
 
 def seed_pages(snapshots: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every successful snapshot of each source's entry page."""
@@ -59,12 +48,6 @@ def latest_page_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_pages(snapshots: DataFrame) -> DataFrame:
-    """Body of the latest successful fetch of every URL."""
-    latest = latest_page_versions(snapshots).select("snapshot_id")
-    return snapshots.select("snapshot_id", "url", "fetched_at", "html").join(latest, "snapshot_id")
-
-
 def index_links(snapshots: DataFrame, seeds: DataFrame, sources: list[str]) -> DataFrame:
     """Anchors inside each seed's scope on its entry pages."""
     entry = seed_pages(snapshots, seeds.filter(F.col("source").isin(*sources)))
@@ -342,19 +325,7 @@ def ingest_release_table_items(
     )
 
 
-def number_items(items: DataFrame) -> DataFrame:
-    """Give ingested items a dense arrival id in (source rank, seq) order,
-    matching the ``item_id`` of the raw item table."""
-    from corpusforge.operators.curate import source_rank
-    from corpusforge.operators.ordering import dense_position
-
-    ranked = items.withColumn("source_rank", source_rank(F.col("source")))
-    out = dense_position(ranked, [F.col("source_rank").asc(), F.col("seq").asc()], name="item_id")
-    return out
-
-
 __all__ = [
-    "ITEM_COLUMNS",
     "body_text",
     "document_pages",
     "historical_links_of",
@@ -364,8 +335,6 @@ __all__ = [
     "ingest_historical_items",
     "ingest_release_table_items",
     "latest_page_versions",
-    "latest_pages",
-    "number_items",
     "release_rows_of",
     "release_table_pages",
     "seed_pages",

@@ -25,29 +25,7 @@ SOURCE_RANK = {
     "historical_materials": 4,
 }
 
-# Family of every mapped document kind; any other kind is "miscellaneous".
-FAMILY_OF_KIND = {
-    "transcript": "meeting_transcripts",
-    "minutes": "meeting_minutes",
-    "minutes_of_actions": "meeting_minutes",
-    "record_of_policy_actions": "meeting_minutes",
-    "memoranda_of_discussion": "meeting_minutes",
-    "historical_minutes": "meeting_minutes",
-    "intermeeting_executive_committee_minutes": "meeting_minutes",
-    "press_conference": "press_conference_transcript",
-    "statement": "policy_statements",
-    "implementation_note": "policy_statements",
-    "agenda": "agendas",
-    "greenbook": "greenbooks",
-    "greenbook_part_one": "greenbooks",
-    "greenbook_part_two": "greenbooks",
-    "greenbook_supplement": "greenbooks",
-    "tealbook_a": "greenbooks",
-    "bluebook": "bluebooks",
-    "tealbook_b": "bluebooks",
-    "redbook": "redbooks",
-    "beige_book": "redbooks",
-}
+# Family of the document kinds that the family table does not list.
 MISC_FAMILY = "miscellaneous"
 
 # Release schedule used when a document states no release date.

@@ -139,7 +139,7 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None if row["m"] is None else (int(row["m"]["v"]), row["m"]["path"])
 
 
-def write_version(df: DataFrame, root: str, sort_cols=None, fmt: str = "parquet", options=None) -> str:
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", options=None) -> str:
     """Write ``df`` as the next version under ``root`` and commit it.
 
     The data goes to a folder of its own for this attempt; only after that

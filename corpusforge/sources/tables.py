@@ -4,7 +4,7 @@ Scratch data (intermediate tables written to cut lineage, versions written
 by the named queries) goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``.
 When a session does not set it, the session's warehouse directory is used,
-which is shared storage on a cluster as well.
+unless that is a local path on a cluster, which is an error.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir") + "/_corpusforge_scratch"
+        local_path = base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local")
+        if local_path:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return base.rstrip("/")
 
 
