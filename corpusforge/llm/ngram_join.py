@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from corpusforge.llm import bloom
 from corpusforge.llm.groups import attach_group, components
 from corpusforge.llm.shingles import Words, shingle_sets, slices
-from corpusforge.sources.tables import materialize
+from corpusforge.sources.tables import broadcast_if_small, materialize
 
 #: N-grams are counted in this many cells (4 MB) to tell common ones from rare.
 CELLS = 1 << 20
 CELLS_PER_SEGMENT = 1 << 16
+#: Most pairs of text keys that are broadcast; above, the join is shuffled.
+BROADCAST_PAIRS = 1_000_000
 
 
 def _rarity(docs: DataFrame, n: int) -> np.ndarray:
@@ -84,8 +86,21 @@ def _entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of text keys whose n-gram sets are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of text keys whose n-gram sets are similar enough.
+
+    The text of a is found where it is scanned and sent to that of b, so it
+    moves once. A Bloom filter keeps texts that no pair needs from moving.
+    """
+    ids = first.select("key", "doc_id")
+    pairs = pairs.join(ids.toDF("a", "left_id"), "a").join(ids.toDF("b", "right_id"), "b")
+    pairs = materialize(pairs, "pairs-to-compare")
+    total = pairs.count()
+
+    def texts(side: str) -> DataFrame:
+        wanted = bloom.build(pairs.select(F.col(f"{side}_id").alias("h")), total)
+        doc_id = F.col("doc_id").cast("bigint")
+        return docs.filter(bloom.may_contain(docs, wanted, doc_id)).select(doc_id.alias(f"{side}_id"), F.col("text").alias(side))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,19 +113,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
                 part = batch.slice(at, len(left)).select([0, 1])
                 yield part.filter(pa.array(good, pa.bool_()))
 
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint")
-
-
-def _texts(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """key and text of every text that occurs in ``pairs``. A Bloom filter of
-    the wanted ids keeps most other texts out of the shuffle."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = materialize(first.join(wanted, "key", "left_semi").select("key", "doc_id"), "wanted-texts")
-    ids = bloom.build(wanted.select(F.col("doc_id").alias("h")), wanted.count())
-    some = docs.select(F.col("doc_id").cast("bigint"), "text").filter(bloom.may_contain(docs, ids, F.col("doc_id").cast("bigint")))
-    return materialize(some.join(wanted, "doc_id").select("key", "text"), "texts")
+    both = texts("left").join(broadcast_if_small(pairs, BROADCAST_PAIRS), "left_id").join(texts("right"), "right_id")
+    return both.select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -152,8 +156,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     hubs = materialize(member.groupBy("gram").agg(F.min_by("key", "rank").alias("hub")), "hubs")
     stars = member.select("gram", "key").join(hubs, "gram").filter("key <> hub").groupBy("key", "hub").agg(F.count(F.lit(1)).alias("overlap"))
     stars = stars.groupBy("key").agg(F.max_by("hub", "overlap").alias("hub"))
-    stars = materialize(stars.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "hub-pairs")
-    links = materialize(_similar(stars, _texts(docs, first, stars), n, percent), "hub-links")
+    stars = stars.groupBy(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).agg(F.max("hub").alias("hub"))
+    stars = materialize(stars, "hub-pairs")
+    to_hub = stars.select(F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("hub").alias("b"))
+    links = materialize(_similar(to_hub, docs, first, n, percent), "hub-links")
     group = materialize(components(links), "hub-groups")
 
     grouped = member.join(group.withColumnRenamed("node", "key"), "key", "left")
@@ -168,7 +174,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     )
     rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("a", "b").join(stars, ["a", "b"], "left_anti")
     rest = materialize(rest, "open-pairs")
-    more = materialize(_similar(rest, _texts(docs, first, rest), n, percent), "open-links")
+    more = materialize(_similar(rest, docs, first, n, percent), "open-links")
     if not more.isEmpty():
         group = materialize(components(links.union(more)), "groups")
 
