@@ -85,9 +85,11 @@ STORED_TIEBREAK = ["stored_at", "document_kind", "meeting_date", "release_date",
 
 def dedup_stored(corpus: DataFrame) -> DataFrame:
     """One row per URL: the latest stored, ties by the greatest
-    (kind, meeting date, release date, text) with nulls lowest."""
-    best = corpus.groupBy("url").agg(F.max(F.struct(*STORED_TIEBREAK)).alias("_b"))
-    return best.select("url", *[F.col("_b." + c).alias(c) for c in STORED_TIEBREAK])
+    (kind, meeting date, release date, text) with nulls lowest. ``text`` may
+    be left out by callers that do not need it."""
+    cols = [c for c in STORED_TIEBREAK if c in corpus.columns]
+    best = corpus.groupBy("url").agg(F.max(F.struct(*cols)).alias("_b"))
+    return best.select("url", *[F.col("_b." + c).alias(c) for c in cols])
 
 
 def family_map(kind_family: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from corpusforge import profile as P
 from corpusforge.functions.text import clean_joined_text
 from corpusforge.functions.urls import canonical_url
+from corpusforge.sources.tables import is_small
 
 PAGES_PER_RANGE = 256
+# Most wanted document URLs that are broadcast to the span scan.
+MAX_WANTED = 1_000_000
 
 
 def kept_spans(spans: DataFrame, margin: float = P.PDF_MARGIN) -> DataFrame:
@@ -56,6 +59,24 @@ def assemble_pages(spans: DataFrame, url_col: str = "url") -> DataFrame:
     )
 
 
+def canonical_pages(
+    spans: DataFrame, margin: float = P.PDF_MARGIN, base: str = P.BASE_URL, only: DataFrame | None = None
+) -> DataFrame:
+    """Cropped page texts keyed by canonical document URL, of all documents or
+    of those in ``only`` (a one-column ``url`` table).
+
+    A short list of wanted documents is broadcast and drops other spans where
+    they are scanned. A long one meets the assembled pages instead, so the
+    spans of one very large document are never shuffled on its URL alone.
+    """
+    canon = kept_spans(spans, margin).withColumn("url", canonical_url(F.col("url"), base))
+    if only is None:
+        return assemble_pages(canon)
+    if is_small(only, MAX_WANTED):
+        return assemble_pages(canon.join(F.broadcast(only), "url", "left_semi"))
+    return assemble_pages(canon).join(only, "url", "left_semi")
+
+
 def crop_page_margins(spans: DataFrame, margin: float = P.PDF_MARGIN) -> DataFrame:
     """Cropped page texts keyed by the spans' own URL."""
     return assemble_pages(kept_spans(spans, margin))
@@ -70,13 +91,9 @@ def document_text(
     LF, CR and tab turned into spaces, empty pages are skipped, and the
     joined text is stripped, space runs collapse, spaces before a period are
     removed and U+0002 is deleted. With ``only`` (a one-column ``url``
-    table of canonical URLs), only those documents are assembled: the other
-    spans are dropped by a semi-join before any shuffle of their text.
+    table of canonical URLs), only those documents are assembled.
     """
-    canon = kept_spans(spans, margin).withColumn("url", canonical_url(F.col("url"), base))
-    if only is not None:
-        canon = canon.join(only, "url", "left_semi")
-    pages = assemble_pages(canon).withColumn("text", F.translate("text", "\n\r\t", "   "))
+    pages = canonical_pages(spans, margin, base, only).withColumn("text", F.translate("text", "\n\r\t", "   "))
     ranges = pages.groupBy("url", F.floor(F.col("page_no") / PAGES_PER_RANGE).alias("_range")).agg(
         F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_p"),
         F.count(F.lit(1)).alias("_n"),

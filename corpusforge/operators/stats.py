@@ -14,38 +14,29 @@ from corpusforge.operators.curate import assign_families, dedup_stored
 from corpusforge.operators.ordering import dense_position
 
 
-def _measures(urls: list[str]):
-    return [
-        F.count_distinct(*urls).alias("n_docs"),
-        F.min("meeting_date").alias("earliest"),
-        F.max("meeting_date").alias("latest"),
-    ]
-
-
 def kind_stats(corpus: DataFrame) -> DataFrame:
     """Per kind: distinct URLs and the earliest and latest meeting date."""
-    return corpus.groupBy("document_kind").agg(*_measures(["url"]))
+    return corpus.groupBy("document_kind").agg(
+        F.count_distinct("url").alias("n_docs"),
+        F.min("meeting_date").alias("earliest"),
+        F.max("meeting_date").alias("latest"),
+    )
 
 
-def family_kind_stats(corpus: DataFrame, kind_family: DataFrame) -> DataFrame:
-    """Per family and kind: distinct URLs and the meeting-date range."""
-    fam = assign_families(corpus.select("document_kind", "url", "meeting_date"), kind_family)
-    return fam.groupBy("family", "document_kind").agg(*_measures(["url"]))
+def family_kind_stats(kinds: DataFrame, kind_family: DataFrame) -> DataFrame:
+    """:func:`kind_stats` with each kind's family."""
+    fam = assign_families(kinds, kind_family)
+    return fam.select("family", "document_kind", "n_docs", "earliest", "latest").distinct()
 
 
-def corpus_overview(corpus: DataFrame, kind_family: DataFrame) -> DataFrame:
-    """Per family, plus one total row (family null, ``is_total`` true):
-    distinct (kind, url) pairs and the meeting-date range."""
-    fam = assign_families(corpus.select("document_kind", "url", "meeting_date"), kind_family)
-    rolled = fam.rollup("family").agg(
-        *_measures(["document_kind", "url"]), F.grouping("family").alias("_g")
-    )
-    return rolled.select(
-        F.when(F.col("_g") == 0, F.col("family")).alias("family"),
-        (F.col("_g") == 1).alias("is_total"),
-        "n_docs",
-        "earliest",
-        "latest",
+def corpus_overview(kinds: DataFrame, kind_family: DataFrame) -> DataFrame:
+    """From :func:`kind_stats`, per family, plus one total row (family null,
+    ``is_total`` true): distinct (kind, url) pairs and the meeting-date range."""
+    families = family_kind_stats(kinds, kind_family).withColumn("is_total", F.lit(False))
+    total = kinds.withColumn("family", F.lit(None).cast("string")).withColumn("is_total", F.lit(True))
+    n_docs = F.sum(F.when(F.col("document_kind").isNotNull(), F.col("n_docs")).otherwise(0))
+    return families.unionByName(total).groupBy("family", "is_total").agg(
+        n_docs.alias("n_docs"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
     )
 
 
@@ -88,7 +79,7 @@ def release_lag_stats(corpus: DataFrame) -> DataFrame:
     Each URL counts once (its latest stored row), so repeated rows do not
     weight the average; the aggregates combine map-side.
     """
-    rows = dedup_stored(corpus).filter(F.col("meeting_date").isNotNull() & F.col("release_date").isNotNull())
+    rows = dedup_stored(corpus.drop("text")).filter(F.col("meeting_date").isNotNull() & F.col("release_date").isNotNull())
     lag = F.datediff("release_date", "meeting_date")
     return rows.groupBy("document_kind").agg(
         F.count(F.lit(1)).alias("n_docs"),

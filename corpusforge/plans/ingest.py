@@ -8,9 +8,10 @@ the shape of the raw item table (``kind_raw``, ``meeting_date_raw``,
 arrival key ``seq`` (page snapshot, group, anchor) and ``reason`` for items
 that cannot be completed (no target page, no link, no PDF text).
 
-Target pages are read from the latest successful fetch of their URL. Only
-narrow columns (URL, snapshot id) take part in link joins; page bodies join
-once, right before extraction.
+Target pages are read from the latest successful fetch of their URL. Links
+are looked up in a narrow index of all fetches; page bodies are read only for
+extraction. Each job can share the index with others (``index``) and leave out
+documents whose URL is already stored (``stored``) before it reads them.
 """
 
 from __future__ import annotations
@@ -36,13 +37,22 @@ def seed_pages(snapshots: DataFrame, seeds: DataFrame) -> DataFrame:
     return X.successful(snapshots).join(s, "url")
 
 
-def latest_page_versions(snapshots: DataFrame) -> DataFrame:
+def fetches(snapshots: DataFrame) -> DataFrame:
+    """url, snapshot_id, fetched_at and ok (the fetch succeeded) of every fetch."""
+    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    return snapshots.select("url", "snapshot_id", "fetched_at", ok.alias("ok"))
+
+
+def page_index(snapshots: DataFrame) -> DataFrame:
+    """The fetches, written once so that later lookups read no page bodies."""
+    return materialize(fetches(snapshots), "page-index")
+
+
+def latest_page_versions(index: DataFrame) -> DataFrame:
     """Per URL with a successful fetch: the latest successful snapshot (ties
     to the greatest id) and the number of fetches, failed ones included."""
-    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    narrow = snapshots.select("url", "snapshot_id", "fetched_at", ok.alias("_ok"))
-    best = F.max(F.when(F.col("_ok"), F.struct("fetched_at", "snapshot_id")))
-    agg = narrow.groupBy("url").agg(best.alias("_b"), F.count(F.lit(1)).alias("n_fetches"))
+    best = F.max(F.when(F.col("ok"), F.struct("fetched_at", "snapshot_id")))
+    agg = index.groupBy("url").agg(best.alias("_b"), F.count(F.lit(1)).alias("n_fetches"))
     return agg.filter(F.col("_b").isNotNull()).select(
         "url", F.col("_b.snapshot_id").alias("snapshot_id"), F.col("_b.fetched_at").alias("fetched_at"), "n_fetches"
     )
@@ -57,26 +67,38 @@ def index_links(snapshots: DataFrame, seeds: DataFrame, sources: list[str]) -> D
     return found
 
 
-def _targets(links: DataFrame, page_url_col: str, snapshots: DataFrame) -> DataFrame:
+def link_targets(links: DataFrame, page_url_col: str, index: DataFrame) -> DataFrame:
     """Attach the latest successful snapshot id of each link's target URL."""
-    latest = latest_page_versions(snapshots).select(
+    latest = latest_page_versions(index).select(
         F.col("url").alias("target_url"), F.col("snapshot_id").alias("target_snapshot_id")
     )
     keyed = links.withColumn("target_url", join_url(F.col(page_url_col), F.col("href")))
     return keyed.join(latest, "target_url", "left")
 
 
-def _content(targets: DataFrame, snapshots: DataFrame, extract, fields: str) -> DataFrame:
-    """Run an extractor over the distinct target snapshots of ``targets``.
+def _not_stored(links: DataFrame, url_col: str, stored: DataFrame | None) -> DataFrame:
+    """The links to documents whose URL is not stored yet."""
+    if stored is None:
+        return links
+    known = stored.select(F.col("url").alias("_url")).distinct()
+    return links.withColumn("_url", canonical_url(F.col(url_col))).join(known, "_url", "left_anti").drop("_url")
+
+
+def _bodies(targets: DataFrame, snapshots: DataFrame, *cols: str) -> DataFrame:
+    """snapshot_id, url and html of the distinct target snapshots of
+    ``targets``, with its columns ``cols``.
 
     The target ids are broadcast after a size check, so the page bodies are
     filtered where they are scanned and never shuffled; beyond the bound the
     planner joins by shuffle instead.
     """
-    ids = targets.select(F.col("target_snapshot_id").alias("snapshot_id")).dropna().distinct()
-    ids = broadcast_if_small(ids, MAX_TARGET_PAGES)
-    pages = snapshots.select("snapshot_id", "html").join(ids, "snapshot_id")
-    return X.map_pages(pages, extract, fields).withColumnRenamed("snapshot_id", "target_snapshot_id")
+    ids = targets.select(F.col("target_snapshot_id").alias("snapshot_id"), *cols).dropna(subset=["snapshot_id"]).distinct()
+    return snapshots.select("snapshot_id", "url", "html").join(broadcast_if_small(ids, MAX_TARGET_PAGES), "snapshot_id")
+
+
+def target_content(targets: DataFrame, snapshots: DataFrame, extract, fields: str) -> DataFrame:
+    """Run an extractor over the distinct target snapshots of ``targets``."""
+    return X.map_pages(_bodies(targets, snapshots), extract, fields).withColumnRenamed("snapshot_id", "target_snapshot_id")
 
 
 def body_text(pages: DataFrame) -> DataFrame:
@@ -86,12 +108,7 @@ def body_text(pages: DataFrame) -> DataFrame:
 def document_pages(spans: DataFrame, base: str = P.BASE_URL, only: DataFrame | None = None) -> DataFrame:
     """Per canonical PDF URL: its cropped page texts in page order. With
     ``only`` (a one-column ``url`` table), only those documents are built."""
-    canon = pdf.kept_spans(spans).withColumn("url", canonical_url(F.col("url"), base))
-    if only is not None:
-        # A semi-join before the page grouping: spans of documents nobody
-        # asked for are dropped before any shuffle of their text.
-        canon = canon.join(only, "url", "left_semi")
-    pages = pdf.assemble_pages(canon)
+    pages = pdf.canonical_pages(spans, base=base, only=only)
     ranges = pages.groupBy("url", F.floor(F.col("page_no") / pdf.PAGES_PER_RANGE).alias("_r")).agg(
         F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_p")
     )
@@ -105,7 +122,7 @@ def _seq(*cols) -> F.Column:
 
 
 def _with_html_text(items: DataFrame, snapshots: DataFrame, allow_fallback: bool) -> DataFrame:
-    body = _content(items, snapshots, X.extract_body, X.BODY_FIELDS)
+    body = target_content(items, snapshots, X.extract_body, X.BODY_FIELDS)
     if not allow_fallback:
         body = body.withColumn("parts", F.when(~F.col("fallback"), F.col("parts")).otherwise(F.array()))
     return items.join(body.select("target_snapshot_id", F.col("parts").alias("html_parts")), "target_snapshot_id", "left")
@@ -118,9 +135,12 @@ def _with_pdf_text(items: DataFrame, spans: DataFrame, url_col: str) -> DataFram
     return keyed.join(docs, "pdf_url", "left")
 
 
-def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFrame) -> DataFrame:
+def ingest_calendar_items(
+    snapshots: DataFrame, spans: DataFrame, seeds: DataFrame, index: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """Raw items for recent minutes, statements, implementation notes and
     press conferences listed on the meeting calendar page."""
+    index = fetches(snapshots) if index is None else index  # one lookup needs no written index
     entry = seed_pages(snapshots, seeds.filter(F.col("source") == "fomc_calendar"))
     meetings = L.calendar_meetings(
         X.map_pages(entry, X.extract_calendar, X.CALENDAR_FIELDS, key_cols=("snapshot_id", "url"))
@@ -138,12 +158,13 @@ def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFra
         "snapshot_id", "group_no", "anchor_no", "page_url", "raw", "href",
         F.lit(None).cast("string").alias("release_raw"), "document_kind",
     )
-    anchors = minutes.unionByName(statements).unionByName(press)
+    # The document URL of a press conference is known only from its landing page.
+    anchors = _not_stored(minutes.unionByName(statements), "href", stored).unionByName(press)
     anchors = anchors.withColumn("_host", url_host(join_url(F.col("page_url"), F.col("href"))))
     anchors = anchors.filter(L.allowed_host(F.col("_host")))
-    targets = materialize(_targets(anchors, "page_url", snapshots))
+    targets = materialize(link_targets(anchors, "page_url", index))
     # Every target page is parsed once, for all of its possible layouts.
-    docs = materialize(_content(targets, snapshots, X.extract_document, X.DOCUMENT_FIELDS))
+    docs = materialize(target_content(targets, snapshots, X.extract_document, X.DOCUMENT_FIELDS))
 
     # Minutes: article text only (no paragraph fallback).
     m = targets.filter(F.col("document_kind") == "minutes").join(
@@ -175,7 +196,7 @@ def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFra
     )
     landing = L.first_transcript_link(landings)
     p = p.join(landing.select("target_snapshot_id", F.col("href").alias("url_raw")), "target_snapshot_id", "left")
-    p = _with_pdf_text(p, spans, "url_raw").withColumn("text_parts", F.col("pdf_parts"))
+    p = _with_pdf_text(_not_stored(p, "url_raw", stored), spans, "url_raw").withColumn("text_parts", F.col("pdf_parts"))
 
     cols = ["snapshot_id", "group_no", "anchor_no", "raw", "release_raw", "document_kind",
             "url_raw", "text_parts", "target_snapshot_id"]
@@ -197,28 +218,28 @@ def ingest_calendar_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFra
     )
 
 
-def historical_year_pages(snapshots: DataFrame, seeds: DataFrame) -> DataFrame:
+def historical_year_pages(snapshots: DataFrame, seeds: DataFrame, index: DataFrame) -> DataFrame:
     """Year pages reached from the historical index (latest fetch of each)."""
     idx = index_links(snapshots, seeds, ["historical_materials"]).withColumnRenamed("url", "page_url")
-    t = _targets(idx, "page_url", snapshots).select("target_snapshot_id").dropna().distinct()
-    return snapshots.select("snapshot_id", "url", "html").join(
-        t.withColumnRenamed("target_snapshot_id", "snapshot_id"), "snapshot_id"
-    )
+    return _bodies(materialize(link_targets(idx, "page_url", index), "year-pages"), snapshots)
 
 
 def historical_links_of(pages: DataFrame) -> DataFrame:
     return X.map_pages(pages, X.extract_historical, X.HISTORICAL_FIELDS, key_cols=("snapshot_id", "url"))
 
 
-def ingest_historical_items(snapshots: DataFrame, spans: DataFrame, seeds: DataFrame) -> DataFrame:
+def ingest_historical_items(
+    snapshots: DataFrame, spans: DataFrame, seeds: DataFrame, index: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """Raw items for every archived meeting document on the historical pages."""
-    year_pages = historical_year_pages(snapshots, seeds)
+    index = page_index(snapshots) if index is None else index
+    year_pages = historical_year_pages(snapshots, seeds, index)
     links = historical_links_of(year_pages).withColumnRenamed("url", "page_url")
     links = L.route_by_format(L.stated_release_dates(L.classify_links(links)))
-    links = materialize(links.filter(F.col("fmt").isNotNull()))
+    links = materialize(_not_stored(links.filter(F.col("fmt").isNotNull()), "href", stored))
     html = links.filter(F.col("fmt") == "html")
     html = html.filter(L.allowed_host(url_host(join_url(F.col("page_url"), F.col("href")))))
-    html = _with_html_text(materialize(_targets(html, "page_url", snapshots)), snapshots, allow_fallback=True)
+    html = _with_html_text(materialize(link_targets(html, "page_url", index)), snapshots, allow_fallback=True)
     html = html.withColumn("text_parts", F.col("html_parts"))
     pdfs = _with_pdf_text(
         links.filter(F.col("fmt") == "pdf").withColumn("target_snapshot_id", F.lit(-1).cast("bigint")),
@@ -266,20 +287,19 @@ def ingest_release_table_items(
     year: int | None = None,
     current_year: int | None = None,
     sources: tuple = ("beige_book_archive", "beige_book_current"),
+    index: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Raw release-table items: from the archive index's year pages (year =
     index label), or directly from one year page when ``year`` is given
     (skipping the index hop), and from the current-year page."""
+    index = page_index(snapshots) if index is None else index
     parts = []
     if "beige_book_archive" in sources:
         if year is None:
             idx = index_links(snapshots, seeds, ["beige_book_archive"]).withColumnRenamed("url", "page_url")
-            t = _targets(idx, "page_url", snapshots).select(
-                "target_snapshot_id", F.col("label").alias("year")
-            ).dropna(subset=["target_snapshot_id"]).distinct()
-            pages = snapshots.select("snapshot_id", "url", "html").join(
-                t.withColumnRenamed("target_snapshot_id", "snapshot_id"), "snapshot_id"
-            )
+            years = materialize(link_targets(idx, "page_url", index).withColumnRenamed("label", "year"), "year-pages")
+            pages = _bodies(years, snapshots, "year")
         else:
             pages = release_table_pages(snapshots).filter(
                 url_path(F.col("url")) == f"/monetarypolicy/beigebook{year}.htm"
@@ -294,12 +314,13 @@ def ingest_release_table_items(
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
-    rows = materialize(rows.withColumnRenamed("url", "page_url").withColumn("anchor_no", F.lit(0)))
+    rows = _not_stored(rows.withColumnRenamed("url", "page_url"), "href", stored)
+    rows = materialize(rows.withColumn("anchor_no", F.lit(0)))
     # The release-table test is a regular expression with an unescaped dot.
     is_pdf = F.col("href").rlike(".pdf")
     is_html = ~is_pdf & F.col("href").rlike(".htm")
     html = rows.filter(is_html).filter(L.allowed_host(url_host(join_url(F.col("page_url"), F.col("href")))))
-    html = _with_html_text(materialize(_targets(html, "page_url", snapshots)), snapshots, allow_fallback=True)
+    html = _with_html_text(materialize(link_targets(html, "page_url", index)), snapshots, allow_fallback=True)
     html = html.withColumn("text_parts", F.col("html_parts"))
     pdfs = _with_pdf_text(rows.filter(is_pdf).withColumn("target_snapshot_id", F.lit(-1).cast("bigint")), spans, "href")
     pdfs = pdfs.withColumn("text_parts", F.col("pdf_parts"))
@@ -328,6 +349,7 @@ def ingest_release_table_items(
 __all__ = [
     "body_text",
     "document_pages",
+    "fetches",
     "historical_links_of",
     "historical_year_pages",
     "index_links",
@@ -335,7 +357,10 @@ __all__ = [
     "ingest_historical_items",
     "ingest_release_table_items",
     "latest_page_versions",
+    "link_targets",
+    "page_index",
     "release_rows_of",
     "release_table_pages",
     "seed_pages",
+    "target_content",
 ]

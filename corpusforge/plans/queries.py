@@ -81,7 +81,7 @@ WHERE s.http_status = 200 AND s.html IS NOT NULL
 
 def latest_page_versions(spark: SparkSession, root: str) -> DataFrame:
     """url, snapshot_id, fetched_at, n_fetches: latest successful fetch per URL."""
-    return I.latest_page_versions(_t(spark, root, "snapshots"))
+    return I.latest_page_versions(I.fetches(_t(spark, root, "snapshots")))
 
 
 LATEST_PAGE_VERSIONS_SQL = r'''
@@ -192,10 +192,10 @@ def calendar_statement_documents(spark: SparkSession, root: str) -> DataFrame:
         entry.select("snapshot_id", F.col("url").alias("page_url")), "snapshot_id"
     )
     # Both document kinds read the same parsed links: parse the calendar once.
-    targets = materialize(I._targets(links, "page_url", snaps))
+    targets = materialize(I.link_targets(links, "page_url", I.fetches(snaps)))
     # Each target page is parsed once, for both layouts; the link's kind
     # picks which layout's release date and body it takes.
-    docs = I._content(targets, snaps, X.extract_document, X.DOCUMENT_FIELDS)
+    docs = I.target_content(targets, snaps, X.extract_document, X.DOCUMENT_FIELDS)
     layout = F.when(F.col("document_kind") == "statement", F.col("statement")).otherwise(F.col("note"))
     both = targets.join(docs.select("target_snapshot_id", "statement", "note"), "target_snapshot_id", "left")
     both = both.withColumn("release_raw", layout["release_raw"]).withColumn("parts", layout["parts"])
@@ -848,10 +848,7 @@ def items_release_schedule(spark: SparkSession, root: str) -> DataFrame:
     """item_id, source, document_kind, meeting_date, stated, release_date,
     release_inferred, meeting_assigned: normalized items with dates filled."""
     lookup = CAL.MeetingLookup(_t(spark, root, "meeting_calendar"))
-    items = C.normalize_items(_raw(spark, root))
-    stated = items.select("item_id", F.col("release_date").alias("stated"))
-    filled = R.fill_dates(items, lookup)
-    return filled.join(stated, "item_id").select(
+    return R.fill_dates(C.normalize_items(_raw(spark, root)), lookup).select(
         "item_id", "source", "document_kind", "meeting_date", "stated", "release_date",
         "release_inferred", "meeting_assigned",
     )
@@ -1139,7 +1136,7 @@ FROM stored_docs GROUP BY document_kind
 
 def family_kind_stats(spark: SparkSession, root: str) -> DataFrame:
     """family, document_kind, n_docs, earliest, latest."""
-    return S.family_kind_stats(_stored(spark, root), _t(spark, root, "kind_family"))
+    return S.family_kind_stats(S.kind_stats(_stored(spark, root)), _t(spark, root, "kind_family"))
 
 
 FAMILY_KIND_STATS_SQL = r'''
@@ -1196,7 +1193,7 @@ GROUP BY document_kind
 
 def corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     """family, is_total, n_docs, earliest, latest."""
-    return S.corpus_overview(_stored(spark, root), _t(spark, root, "kind_family"))
+    return S.corpus_overview(S.kind_stats(_stored(spark, root)), _t(spark, root, "kind_family"))
 
 
 CORPUS_OVERVIEW_SQL = r'''
@@ -1225,9 +1222,10 @@ def corpus_description_report(spark: SparkSession, root: str) -> DataFrame:
     """section, family, document_kind, n_docs, earliest, latest, rank: the
     family overview (ranked by size, total last), kind statistics overall and
     kind statistics within each family, each ranked by count."""
-    stored = _stored(spark, root)
+    # One row per kind, from which all sections follow.
+    stats = materialize(S.kind_stats(_stored(spark, root)), "kind-stats")
     kf = _t(spark, root, "kind_family")
-    overview = S.corpus_overview(stored, kf)
+    overview = S.corpus_overview(stats, kf)
     fam = S.sort_by_count(overview.filter(~F.col("is_total")), key="family").select(
         F.lit("overview").alias("section"), "family", F.lit(None).cast("string").alias("document_kind"),
         "n_docs", "earliest", "latest", "rank",
@@ -1237,11 +1235,11 @@ def corpus_description_report(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("string").alias("document_kind"), "n_docs", "earliest", "latest",
         F.lit(None).cast("bigint").alias("rank"),
     )
-    kinds = S.sort_by_count(S.kind_stats(stored)).select(
+    kinds = S.sort_by_count(stats).select(
         F.lit("kinds").alias("section"), F.lit(None).cast("string").alias("family"),
         "document_kind", "n_docs", "earliest", "latest", "rank",
     )
-    per_family = S.sort_by_count(S.family_kind_stats(stored, kf), group_cols=["family"]).select(
+    per_family = S.sort_by_count(S.family_kind_stats(stats, kf), group_cols=["family"]).select(
         F.lit("family_kinds").alias("section"), "family", "document_kind", "n_docs", "earliest", "latest", "rank",
     )
     return fam.unionByName(total).unionByName(kinds).unionByName(per_family)
@@ -1413,13 +1411,14 @@ def rebuild_corpus_all_sources(spark: SparkSession, root: str) -> DataFrame:
     corpus rebuilt from all four sources in one run; duplicates resolve by
     source run order, then latest arrival."""
     snaps, spans, seeds = _snap_inputs(spark, root)
+    shared = {"index": I.page_index(snaps), "stored": _stored(spark, root).select("url")}
     # Each source's items are written once to the shared scratch folder:
     # this cuts their long lineage (a lost executor recomputes from the
     # written table, not from page parsing) and keeps the refresh plan small.
     items = C.union_sources(
-        materialize(I.ingest_release_table_items(snaps, spans, seeds), "items"),
-        materialize(I.ingest_calendar_items(snaps, spans, seeds), "items"),
-        materialize(I.ingest_historical_items(snaps, spans, seeds), "items"),
+        materialize(I.ingest_release_table_items(snaps, spans, seeds, **shared), "items"),
+        materialize(I.ingest_calendar_items(snaps, spans, seeds, **shared), "items"),
+        materialize(I.ingest_historical_items(snaps, spans, seeds, **shared), "items"),
     ).withColumn("_neg_rank", -F.col("source_rank"))
     result = R.refresh(
         items.filter(F.col("reason").isNull()),

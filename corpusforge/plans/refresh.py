@@ -37,7 +37,7 @@ def fill_dates(items: DataFrame, lookup: MeetingLookup) -> DataFrame:
     """Meeting dates for release-table items (first meeting strictly after
     the release; unchanged with an empty calendar) and scheduled release
     dates for all other items. Adds ``release_inferred`` and
-    ``meeting_assigned`` flags."""
+    ``meeting_assigned`` flags, and ``stated``, the release date as it was."""
     is_table = F.col("source").isin(*RELEASE_TABLE_SOURCES)
     t = lookup.attach(items.withColumn("_rd", F.when(is_table, F.col("release_date"))), "_rd", "_next")
     t = t.withColumn("meeting_assigned", is_table & F.col("_next").isNotNull())
@@ -48,7 +48,7 @@ def fill_dates(items: DataFrame, lookup: MeetingLookup) -> DataFrame:
         lookup,
         kind_col="_kind",
     )
-    return inferred.withColumnRenamed("inferred", "release_inferred").drop("_kind", "stated")
+    return inferred.withColumnRenamed("inferred", "release_inferred").drop("_kind")
 
 
 def refresh(

@@ -7,8 +7,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpusforge.functions.urls import canonical_url
+from corpusforge.operators import pdf
+from corpusforge.plans import ingest as I
 from corpusforge.plans import queries as Q
+from corpusforge.sources.tables import materialize, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -60,6 +65,41 @@ def test_statistics_do_not_read_text(spark, folder):
         assert schemas and all("text:" not in s for s in schemas), schemas
 
 
+def test_release_lags_do_not_read_text(spark, folder):
+    schemas = _read_schemas(_plan(Q.release_lag_stats(spark, folder)))
+    assert schemas and all("text:" not in s for s in schemas), schemas
+
+
+def test_release_schedule_reads_the_items_once(spark, folder):
+    schemas = _read_schemas(_plan(Q.items_release_schedule(spark, folder)))
+    assert sum("kind_raw:" in s for s in schemas) == 1, schemas
+
+
+def test_lookups_in_the_page_index_read_no_bodies(spark, folder):
+    index = I.page_index(read_table(spark, folder, "snapshots"))
+    schemas = _read_schemas(_plan(I.latest_page_versions(index)))
+    assert schemas and all("html" not in s for s in schemas), schemas
+
+
+def test_a_long_list_of_documents_meets_assembled_pages(spark, folder, monkeypatch):
+    spans = read_table(spark, folder, "pdf_spans")
+    wanted = pdf.document_text(spans).select("url").filter("url is not null").orderBy("url").limit(5)
+    few = {tuple(r) for r in pdf.document_text(spans, only=wanted).collect()}
+    monkeypatch.setattr(pdf, "MAX_WANTED", 0)
+    assert few == {tuple(r) for r in pdf.document_text(spans, only=wanted).collect()} and len(few) == 5
+
+
+def test_ingest_leaves_out_stored_documents(spark, folder):
+    inputs = [read_table(spark, folder, name) for name in ("snapshots", "pdf_spans", "crawl_seeds")]
+    url = canonical_url(F.col("url_raw")).alias("url")
+    for job in (I.ingest_calendar_items, I.ingest_historical_items, I.ingest_release_table_items):
+        found = materialize(job(*inputs).select("seq", url), "items")
+        stored = materialize(found.select("url").dropna().distinct().orderBy("url").limit(7), "stored")
+        known = {r.url for r in stored.collect()}
+        left = {(r.seq, r.url) for r in job(*inputs, stored=stored).select("seq", url).collect()}
+        assert known and left == {(r.seq, r.url) for r in found.collect() if r.url not in known}
+
+
 def test_seed_pages_prune_unused_columns(spark, folder):
     schemas = _read_schemas(_plan(Q.seed_pages(spark, folder)))
     assert all("content_type" not in s for s in schemas)
