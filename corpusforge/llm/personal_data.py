@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,21 @@ FORMATS = {
 }
 #: What a text must hold before a format is looked for.
 HINTS = {"email": "@", "phone": "+"}
-#: Tokens that may be an identifier: any with a digit.
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: How "@" and "." are written in disguised addresses, with or without brackets.
+_OPEN, _CLOSE = r"\x20?[(\[{<*_-]++\x20?", r"\x20?[)\]}>*_-]++\x20?"
+_AT_WORD = "(?:at|ät|arroba|arobase)"
+_AT = _AT_WORD + r"(?![\p{L}\p{N}])"
+_DOT = r"(?:dot|punkt|punto|point)(?![\p{L}\p{N}])"
+_NAME = r"[\p{L}\p{N}-]++"
+_DOTS = rf"(?:\.|{_OPEN}(?:{_DOT}|\.){_CLOSE}|\x20{_DOT}\x20){_NAME}"
+#: What may be an identifier in an unknown format: a token with a digit, a row
+#: of such tokens without letters, or a disguised address.
+CANDIDATES = {
+    "token": r"(?<!\S)[^\s0-9]*+[0-9]\S*+",
+    "row": r"(?<!\S)[^\s\p{L}0-9]*+[0-9](?:[^\s\p{L}]|(?<![,;:.!?])\x20(?=(?:[^\s\p{L}0-9]\x20)?[^\s\p{L}0-9]*+[0-9][^\s\p{L}]*+(?!\S)))*+(?!\S)",
+    "address": rf"(?i)(?<![\p{{L}}\p{{N}}._%+-])(?:(?![_-]{_AT_WORD}[_-])[\p{{L}}\p{{N}}._%+-])++"
+               rf"(?:(?:\x20?@\x20?|{_OPEN}(?:{_AT}|@){_CLOSE}){_NAME}(?:{_DOTS})*+|\x20{_AT}\x20{_NAME}(?:{_DOTS})++)",
+}
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
@@ -78,7 +89,32 @@ def _spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(order), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 10, least_share: float = 0.9) -> DataFrame:
+def _digits(value: Column) -> Column:
+    return F.length(F.regexp_replace(value, "[^0-9]", ""))
+
+
+def _learn(instances: DataFrame, least_seeds: int, least_share: float) -> DataFrame | None:
+    """value and kind of the candidates that their contexts make known."""
+    seeds = instances.filter("kind <> 'candidate'")
+    open_ones = instances.filter("kind = 'candidate'").select("before", "value")
+    known, learned = seeds, None
+    while True:
+        per_kind = known.groupBy("before", "kind").agg(F.count(F.lit(1)).alias("n"))
+        patterns = per_kind.groupBy("before").agg(F.max_by("kind", F.struct("n", "kind")).alias("kind"), F.max("n").alias("n"), F.sum("n").alias("all"))
+        patterns = patterns.filter((F.col("n") >= least_seeds) & (F.col("n") >= least_share * F.col("all"))).select("before", "kind")
+        new = open_ones.join(patterns, "before").filter((F.col("kind") == "email") | (_digits(F.col("value")) >= 4))
+        new = new.groupBy("value").agg(F.min("kind").alias("kind"))
+        if learned is not None:
+            new = new.join(learned, "value", "left_anti")
+        new = materialize(new, "learned")
+        if new.isEmpty():
+            return learned
+        learned = new if learned is None else materialize(learned.unionByName(new), "all-learned")
+        # An identifier that one pattern makes known is a seed for all its other contexts.
+        known = seeds.unionByName(open_ones.join(learned, "value").select(*seeds.columns))
+
+
+def personal_data(docs: DataFrame, least_seeds: int = 10, least_share: float = 0.9) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in every text.
 
     One row per document: doc_id, spans (kind, start, end, value, before; by
@@ -88,10 +124,10 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 10, least
 
     Identifiers in unknown formats are learned from context. The seeds are the
     spans that the formats give. The word before a seed is a pattern. In each
-    round a pattern is scored by the share of its distinct instances, seeds
-    and other tokens with a digit alike, that are known to be of one kind;
-    those with at least ``least_seeds`` known instances and ``least_share``
-    make their other instances known for the next round.
+    round a pattern is scored by its distinct instances of known kind: it
+    stands for a kind that has at least ``least_seeds`` of them and the share
+    ``least_share``. Instances of unknown kind do not count against it; they
+    become known for the next round. Rounds end when one learns nothing new.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), text.rlike("[0-9]").alias("digits"))
@@ -100,29 +136,22 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 10, least
         hint = F.col("text").contains(HINTS[kind]) if kind in HINTS else F.col("digits")
         read = read.withColumn(kind, F.when(hint, find_spans(F.col("text"), kind, FORMATS[kind])).otherwise(none))
     valid = [_of_kind(F.col(k), k) for k in KINDS]
-    tokens = F.when(F.col("digits"), find_spans(F.col("text"), "token", TOKEN)).otherwise(none)
-    tokens = F.filter(tokens, lambda t: F.length(F.regexp_replace(t["value"], "[^0-9]", "")) >= 4)
-    base = materialize(read.select("doc_id", F.concat(*valid).alias("spans"), tokens.alias("tokens")), "personal-data")
+    numbers = [F.when(F.col("digits"), find_spans(F.col("text"), "candidate", CANDIDATES[c])).otherwise(none) for c in ("token", "row")]
+    numbers = [F.filter(c, lambda t: _digits(t["value"]) >= 4) for c in numbers]
+    candidates = F.array_distinct(F.concat(*numbers, find_spans(F.col("text"), "candidate", CANDIDATES["address"])))
+    base = materialize(read.select("doc_id", F.concat(*valid).alias("spans"), candidates.alias("candidates")), "personal-data")
 
-    apart = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    apart = F.filter("candidates", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     mentions = base.select("doc_id", F.inline(F.concat("spans", apart))).filter("before <> ''")
-    instances = materialize(mentions.groupBy("before", "value").agg(F.min("kind").alias("kind")), "instances")
-    known = instances.filter("kind <> 'token'")
-    learned: list[DataFrame] = []
-    for _ in range(rounds):
-        per_kind = known.groupBy("before", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-        totals = instances.groupBy("before").agg(F.count(F.lit(1)).alias("all"))
-        patterns = per_kind.filter(F.col("seeds") >= least_seeds).join(totals, "before").filter(F.col("seeds") >= least_share * F.col("all"))
-        new = instances.filter("kind = 'token'").select("before", "value").join(patterns.select("before", "kind"), "before")
-        values = materialize(new.groupBy("value").agg(F.min("kind").alias("kind")), "learned")
-        if learned and values.count() == learned[-1].count():
-            break
-        learned.append(values)
-        # An identifier that one pattern makes known is a seed for all its other contexts.
-        seen = instances.filter("kind = 'token'").select("before", "value").join(values, "value").select("before", "value", "kind")
-        known = instances.filter("kind <> 'token'").unionByName(seen)
-    more = mentions.filter("kind = 'token'").drop("kind").join(reduce(DataFrame.union, learned[-1:]), "value")
+    instances = materialize(mentions.groupBy("before", "value").agg(F.min_by("kind", F.col("kind") == "candidate").alias("kind")), "instances")
+    learned = _learn(instances, least_seeds, least_share)
+    if learned is None:
+        return base.select("doc_id", "spans", none.alias("found"))
+    more = mentions.filter("kind = 'candidate'").drop("kind").join(learned, "value")
     more = more.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end", "value", "before")).alias("found"))
+    # Of candidates that lie in one another, the longest is the identifier.
+    inside = F.filter("found", lambda s: ~F.exists("found", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])))
+    more = more.withColumn("found", inside)
     return base.select("doc_id", "spans").join(more, "doc_id", "left").withColumn("found", F.coalesce("found", none))
 
 

@@ -133,3 +133,20 @@ def test_context_finds_unknown_formats(spark):
     table += [(50, "please call 555-01234 now"), (51, "room 555-01234 is free"), (52, "order 1234567 came")]
     found = personal_data.personal_data(spark.createDataFrame(table, "doc_id bigint, text string"))
     assert {(r.doc_id, s.kind, s.value) for r in found.collect() for s in r.found} == {(50, "phone", "555-01234"), (51, "phone", "555-01234")}
+
+
+def test_context_learns_all_it_can(spark):
+    table = [(i, f"please call +1 200 555 {1000 + i} now or mail jo{i}@example.org today") for i in range(30)]
+    table += [(100 + i, f"call 555-0{1000 + i} or ring 555-0{1000 + i} soon") for i in range(12)]  # a tenth of the pattern's instances and more
+    for step, (word, after) in enumerate([("ring", "dial"), ("dial", "phone"), ("phone", "reach"), ("reach", "try")]):
+        table += [(200 + 20 * step + i, f"{word} 77{step}-{1000 + i} or {after} 77{step}-{1000 + i} soon") for i in range(12)]
+    table += [(300, "mail anna (at) example (dot) com today"), (301, "mail ben at example dot org today"), (302, "mail carl[at]example.net, please"),
+              (303, "call 555 01 234 now"), (304, "mail me at home. Thanks"), (305, "call me 2 times"), (306, "order 1234567 came")]
+    found = {}
+    for r in personal_data.personal_data(spark.createDataFrame(table, "doc_id bigint, text string")).collect():
+        found[r.doc_id] = {(s.kind, s.value) for s in r.found}
+    assert all(found[100 + i] == {("phone", f"555-0{1000 + i}")} for i in range(12))
+    assert all(found[200 + 20 * step + i] == {("phone", f"77{step}-{1000 + i}")} for step in range(4) for i in range(12))
+    assert found[300] == {("email", "anna (at) example (dot) com")} and found[301] == {("email", "ben at example dot org")}
+    assert found[302] == {("email", "carl[at]example.net")} and found[303] == {("phone", "555 01 234")}
+    assert not any(found[i] for i in (304, 305, 306))
