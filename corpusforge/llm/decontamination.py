@@ -42,19 +42,25 @@ class BlockMaxIndex:
 
     Scores are shares of the score that an item gets for its own words, so one
     threshold suits short and long items. Bounds are tightest when items of
-    like length stand together.
+    like length stand together. With ``threshold``, no single word of an item
+    decides whether it is reached: where the heaviest word weighs more than
+    the threshold leaves open, scores are raised by ``scale`` to make up for it.
     """
 
-    def __init__(self, items: Iterable[list[str]]):
+    def __init__(self, items: Iterable[list[str]], threshold: float | None = None):
         counts = [Counter(words) for words in items]
         held = Counter(term for c in counts for term in c)
         mean = sum(map(Counter.total, counts)) / max(1, len(counts))
         self.terms: dict[str, Postings] = defaultdict(Postings)
+        self.scale: list[float] = []
         for item, words in enumerate(counts):
             damping = K1 * (1 - B + B * words.total() / mean) if mean else K1
             weights = {t: math.log(1 + (len(counts) - held[t] + 0.5) / (held[t] + 0.5)) * n * (K1 + 1) / (n + damping)
                        for t, n in words.items()}
-            whole = sum(weights.values())
+            total = whole = sum(weights.values())
+            if threshold and len(weights) > 1:
+                whole = min(total, (total - max(weights.values())) / threshold * (1 - 1e-9))
+            self.scale.append(total / whole if whole else 1.0)
             for term, weight in weights.items():
                 self.terms[term].items.append(item)
                 self.terms[term].scores.append(weight / whole)
@@ -136,6 +142,43 @@ def _held(part: set[tuple[str, ...]], words: list[str], cache: dict[int, set[tup
     return len(part & cache[size]) / len(part)
 
 
+def _spare(words: int, overlap: float) -> int:
+    """Words of a part that may differ: the share that ``overlap`` leaves, or
+    one if at least two others remain to tell the part by."""
+    return max(int((1 - overlap) * words + 1e-9), int(words > 2))
+
+
+def _edits(part: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each place in a passage, the fewest changed, missing or added words
+    with which the part ends there; ``start`` has the cost of each beginning."""
+    places, row = np.arange(len(passage) + 1), start
+    for word in part:
+        step = row + 1
+        step[1:] = np.minimum(step[1:], row[:-1] + (passage != word))
+        row = np.minimum.accumulate(step - places) + places
+    return row
+
+
+def _edited(question: list[str], answer: list[str], words: list[str], overlap: float) -> tuple[float, float]:
+    """Shares of the question's and of the answer's words that stand in order
+    in a passage, the answer at most SHINGLE words behind the question; 0 for
+    a part with more changes than it may have."""
+    ids = {w: i for i, w in enumerate(dict.fromkeys(question + answer))}
+    passage = np.array([ids.get(w, -1) for w in words], np.int64)
+    ends = _edits(np.array([ids[w] for w in question], np.int64), passage, np.zeros(len(words) + 1, np.int64))
+    near = ends <= _spare(len(question), overlap)
+    if not near.any():
+        return 0.0, 0.0
+    first = 1 - int(ends.min()) / len(question)
+    if not answer:
+        return first, 1.0
+    for _ in range(SHINGLE):
+        near[1:] |= near[:-1].copy()
+    start = np.where(near, 0, len(question) + len(answer) + len(words))
+    least = int(_edits(np.array([ids[w] for w in answer], np.int64), passage, start).min())
+    return first, 1 - least / len(answer) if least <= _spare(len(answer), overlap) else 0.0
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8,
                       least_words: int = 8) -> DataFrame:
     """Documents that hold a benchmark item.
@@ -143,9 +186,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
     ``items`` has item_id and text. Each document is cut into overlapping
     passages, long enough that an item lies whole in one of them. Every
     passage is a query to the index of items; all items that reach
-    ``threshold`` of their own score are checked, and count if at least
-    ``overlap`` of the word 5-grams of their question and of their answer are
-    in the passage.
+    ``threshold`` of their own score, or all of it but one word's, are checked.
+    They count if the passage holds their question and their answer: at least
+    ``overlap`` of the part's word 5-grams, or its words in order with at most
+    the other share changed. In a part of three words or more, one may always
+    be changed.
 
     One row per document and item: doc_id, item_id, score, question_overlap
     and answer_overlap of the best passage. Items with fewer than
@@ -170,9 +215,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
 
 def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float, overlap: float) -> DataFrame:
     words = [WORD.findall(text.lower()) for _, text in items]
-    parts = [tuple(map(_shingles, split_item(text))) for _, text in items]
-    step = max(map(len, words))
-    shared = docs.sparkSession.sparkContext.broadcast((BlockMaxIndex(words), parts, [i for i, _ in items]))
+    parts = [split_item(text) for _, text in items]
+    longest = max(map(len, words))
+    step = longest + _spare(longest, overlap)  # an edited item may have more words
+    shared = docs.sparkSession.sparkContext.broadcast((BlockMaxIndex(words, threshold), parts, [i for i, _ in items]))
 
     def match(text: str) -> dict[int, tuple[float, float, float]]:
         index, parts, _ = shared.value
@@ -184,10 +230,15 @@ def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float,
             if not found or not index.may_reach(list(found), threshold):
                 continue
             cache: dict[int, set[tuple[str, ...]]] = {}
+            passage = words[at : at + 2 * step]
             for item, score in index.search(found.values(), threshold):
-                question, answer = (_held(part, words[at : at + 2 * step], cache) for part in parts[item])
-                if min(question, answer) >= overlap:
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
+                held = [_held(_shingles(part), passage, cache) for part in parts[item]]
+                if min(held) < overlap:
+                    edited = _edited(*parts[item], passage, overlap)
+                    if not all(a >= overlap or b for a, b in zip(held, edited, strict=True)):
+                        continue
+                    held = list(map(max, held, edited))
+                best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score / index.scale[item], *held))
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

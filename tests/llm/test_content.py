@@ -45,6 +45,19 @@ def test_benchmark_matches(spark, docs, no_docs, texts):
     assert search.benchmark_matches(no_docs, items).count() == search.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items(spark):
+    item = "Which of the rivers in the far north is the longest one of all? It is the river Example."
+    short = "Who built the old harbour bridge? Mira Tolven did."
+    items = spark.createDataFrame([(1, item), (2, short), *((10 + i, prose(i, 30)) for i in range(20))], "item_id int, text string")
+    around = prose(500, 50)
+    texts = [item.replace("far", "cold"), item.replace("river Example", "stream Example"), item.replace("rivers", "many rivers"),
+             short.replace("built", "made"), item[: item.index("?") + 1], item.replace("It is the river Example", "Nobody has ever measured them")]
+    docs = spark.createDataFrame([(i, f"{around} {t} {around}") for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = search.benchmark_matches(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 2)}
+    assert all(0 < r.score <= 1 + 1e-9 and 0 < min(r.question_overlap, r.answer_overlap) for r in found)
+
+
 def test_best_labels_match_all_labellings():
     draw = np.random.default_rng(4)
     sizes = [3, 0, 6, 1, 5, 0, 6]
