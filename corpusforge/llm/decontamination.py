@@ -8,6 +8,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -194,8 +195,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
 
     One row per document and item: doc_id, item_id, score, question_overlap
     and answer_overlap of the best passage. Items with fewer than
-    ``least_words`` words, or null, are too short to tell and are left out;
-    repeated items are found each; documents that are null or empty hold
+    ``least_words`` words count only where all their words stand in one
+    unbroken sequence. Items without words, or null, are left out; repeated items are found each; documents that are null or empty hold
     nothing. No items, or no documents, give no rows.
     """
     item_type = "bigint" if isinstance(items.schema["item_id"].dataType, IntegralType) else "string"
@@ -206,26 +207,36 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.7,
     result = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         held = [(r.item_id, r.text) for r in numbered.filter(F.col("block") == block).sort("item_id", "text").collect()]
-        held = [(i, t) for i, t in held if len(WORD.findall(t or "")) >= least_words]
+        held = [(i, t) for i, t in held if WORD.search(t or "")]
         held.sort(key=lambda item: len(WORD.findall(item[1])))
         if held:
-            result = result.union(_search(rows, held, schema, threshold, overlap))
+            result = result.union(_search(rows, held, schema, threshold, overlap, least_words))
     return result
 
 
-def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float, overlap: float) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float, overlap: float, least_words: int) -> DataFrame:
+    """Matches of items that are sorted by their number of words."""
     words = [WORD.findall(text.lower()) for _, text in items]
+    short: dict[int, dict[tuple[str, ...], list]] = defaultdict(lambda: defaultdict(list))
+    while words and len(words[0]) < least_words:
+        sequence = tuple(words.pop(0))
+        short[len(sequence)][sequence].append(items[0][0])
+        items = items[1:]
     parts = [split_item(text) for _, text in items]
-    longest = max(map(len, words))
+    longest = max(map(len, words), default=0)
     step = longest + _spare(longest, overlap)  # an edited item may have more words
-    shared = docs.sparkSession.sparkContext.broadcast((BlockMaxIndex(words, threshold), parts, [i for i, _ in items]))
+    shared = docs.sparkSession.sparkContext.broadcast((BlockMaxIndex(words, threshold), parts, [i for i, _ in items], {n: dict(s) for n, s in short.items()}))
 
-    def match(text: str) -> dict[int, tuple[float, float, float]]:
-        index, parts, _ = shared.value
-        words = WORD.findall(text.lower())
+    def whole(words: list[str]) -> Iterator[tuple]:
+        for size, sequences in shared.value[3].items():
+            for sequence in sequences.keys() & set(zip(*(words[i:] for i in range(size)), strict=False)):
+                yield from ((item, 1.0, 1.0, 1.0) for item in sequences[sequence])
+
+    def match(words: list[str]) -> Iterator[tuple]:
+        index, parts, ids, _ = shared.value
         postings = list(map(index.terms.get, words))
         best: dict[int, tuple[float, float, float]] = {}
-        for at in range(0, max(1, len(words) - step), step):
+        for at in range(0, max(1, len(words) - step) if parts else 0, max(1, step)):
             found = {p.row: p for p in postings[at : at + 2 * step] if p is not None}
             if not found or not index.may_reach(list(found), threshold):
                 continue
@@ -239,13 +250,14 @@ def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float,
                         continue
                     held = list(map(max, held, edited))
                 best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score / index.scale[item], *held))
-        return best
+        return ((ids[item], *values) for item, values in best.items())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = shared.value[2]
         for batch in batches:
-            out = [(d, ids[i], *values) for d, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-                   for i, values in match(text.as_py() or "").items()]
+            out = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = WORD.findall((text.as_py() or "").lower())
+                out += [(doc_id, *row) for row in chain(whole(words), match(words))]
             if out:
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in out])
 

@@ -58,6 +58,14 @@ def test_edited_benchmark_items(spark):
     assert all(0 < r.score <= 1 + 1e-9 and 0 < min(r.question_overlap, r.answer_overlap) for r in found)
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "Who won? Mira Tolven."), (2, "Capital of Norland? Osk."), (3, "!"), (4, prose(5, 30))], "item_id int, text string")
+    rows = [(1, f"{prose(6, 90)} who won?\nMIRA Tolven {prose(7, 90)}"), (2, "Who won? Not Mira Tolven."), (3, "capital of norland: osk"), (4, "who"), (5, prose(5, 30))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in search.benchmark_matches(docs, items).collect()} == {(1, 1), (3, 2), (5, 4)}
+    assert search.benchmark_matches(docs, items.filter("item_id < 4")).count() == 2
+
+
 def test_best_labels_match_all_labellings():
     draw = np.random.default_rng(4)
     sizes = [3, 0, 6, 1, 5, 0, 6]
