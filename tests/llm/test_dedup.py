@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from corpusforge.llm import exact_dedup, groups, line_dedup, ngram_join, passages
+from tests.llm.conftest import prose
 
 
 def words(text):
@@ -59,6 +60,13 @@ def test_near_duplicates(docs, no_docs, texts):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_without_id(spark):
+    pairs = [(None, prose(1, 80)), (None, prose(2, 80)), (None, prose(2, 80) + " end"), (7, prose(3, 80)), (None, prose(3, 80) + " end"), (8, prose(4, 80)), (None, None)]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(pairs, "doc_id bigint, text string")).collect()
+    rows = {(r.doc_id, r.text) for r in kept}
+    assert len(kept) == 5 and {pairs[0], pairs[3], pairs[5], pairs[6]} <= rows and len(rows & {pairs[1], pairs[2]}) == 1
+
+
 def test_components_of_chain_and_star(spark):
     chain = [(i, i + 1) for i in range(100, 130)] + [(5, i) for i in range(6, 40)] + [(7, 7)]
     found = {r.node: r.component for r in groups.components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
