@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -82,7 +83,8 @@ def text_features(text: str, lexicon: dict[str, float]) -> tuple[float, ...]:
     strength = {w: max((lexicon.get(t, 0.0) for t in terms(w)), default=0.0) for w in set(lower)}
     hits = [(i, strength[w]) for i, w in enumerate(lower) if strength[w]]
     spoken = [i for i, w in enumerate(lower) if w in SECOND_PERSON] if hits else []
-    addressed = sum(any(abs(i - j) <= NEAR_WORDS for j in spoken) for i, _ in hits[:1000])
+    nearest = ((i, bisect_left(spoken, i - NEAR_WORDS)) for i, _ in hits)
+    addressed = sum(at < len(spoken) and spoken[at] <= i + NEAR_WORDS for i, at in nearest)
     masked = [w for w in DISGUISED.findall(text) if lexicon.get(w.lower().translate(DISGUISE), 0.0)]
     n, rate = len(words), 100.0 / len(words)
     strong = sum(s >= 0.9 for _, s in hits) + len(masked)

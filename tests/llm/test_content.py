@@ -116,6 +116,8 @@ def test_toxic_features():
     lexicon = {"idiot": 1.0, "zork*": 0.7}
     values = dict(zip(toxicity.FEATURES, toxicity.text_features("You IDIOT! A zorkling, 1d1ot.", lexicon), strict=True))
     assert values["strong"] > values["mild"] > 0 and values["addressed"] > 0 and values["shouting"] > 0 and values["disguised"] > 0
+    long = dict(zip(toxicity.FEATURES, toxicity.text_features("you idiot " * 3000 + "a b c d e idiot", lexicon), strict=True))
+    assert long["addressed"] == pytest.approx(100 * 3000 / 6006)
     assert toxicity.text_features("", lexicon) == toxicity.text_features("12 !", lexicon) == (0.0,) * len(toxicity.FEATURES)
 
 
