@@ -16,6 +16,8 @@ from corpusforge.llm import (
     packing,
     passages,
     personal_data,
+    quality,
+    resampling,
     sharding,
     toxicity,
 )
@@ -80,3 +82,18 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its lines that nearly repeat an earlier line."""
     docs = read_table(spark, sf_dir, "documents")
     return line_dedup.lines_per_document(docs, line_dedup.repeated_lines(docs))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the ids."""
+    docs, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
+    unseen = language.held_out(F.col("doc_id"), 4, 2)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, ~unseen), least=0.7)
+    return scored.select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def drawn_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the
+    tenth that is drawn in proportion to it."""
+    docs, target = (read_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
+    return resampling.importance_scores(docs, target, percent=10, least_words=20)
