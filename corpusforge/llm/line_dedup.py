@@ -1,85 +1,86 @@
-"""Removal of lines that nearly repeat an earlier line of the corpus."""
+"""Removal of lines that nearly repeat an earlier line of the corpus.
+
+An exact set-similarity join: each line is filed under its rarest word n-grams,
+pairs that share one are cut down by their sizes and positions, and the rest is
+verified.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.llm.groups import attach_group
+from corpusforge.llm.ngram_join import CELLS, rarity_classes
+from corpusforge.llm.shingles import shingle_sets, slices
 from corpusforge.sources.tables import broadcast_if_small, materialize
 
-#: Words are counted in this many cells to tell common ones from rare.
-CELLS = 1 << 16
-#: Lines that a document can have: a line's place in the corpus is
-#: doc_id * LINES_PER_DOC + line number.
-LINES_PER_DOC = 1 << 22
 #: Most hashes that are broadcast; above, the join is shuffled.
 BROADCAST_ROWS = 2_000_000
 _SPACES = " \t\n\x0b\x0c\r"
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """Literal array with the rarity class of each cell of words, over all texts."""
-    words = docs.select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(CELLS - 1).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    rank = F.least(F.lit(126), F.floor(6 * F.log2(F.col("n") + 1))).cast("int").alias("rank")
-    ranks = ["0"] * CELLS
-    for row in counts.select("id", rank).toLocalIterator():  # at most CELLS rows
-        ranks[row.id] = str(row["rank"])
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<int>")  # the optimizer folds it into one literal
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line (from 0), text and content hash of every line with a word."""
+    rows = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    rows = rows.withColumn("text", F.btrim("text", F.lit(_SPACES))).filter("text <> ''")
+    return rows.withColumn("content", F.xxhash64("text"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """place, line and content hash of every line that has a word."""
-    rows = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    line = F.btrim("line", F.lit(_SPACES))
-    return rows.select((F.col("doc_id") * LINES_PER_DOC + F.col("at")).alias("place"), line.alias("line")).filter("line <> ''").withColumn(
-        "content", F.xxhash64("line")
-    )
+def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All members of some sets, the set that each belongs to, and the sizes."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    return np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64), np.repeat(np.arange(len(sets)), sizes), sizes
 
 
-def _shingles(hashes: Column, ranks: Column | None, n: int) -> Column:
-    """Distinct hashes of the n-word sequences of a line, or of the whole line
-    if it is shorter. With ``ranks``, those with a rare word are smallest."""
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
-    def one(i: Column) -> Column:
-        places = [i + k for k in range(n)]
-        value = F.xxhash64(*(F.get(hashes, p) for p in places))
-        if ranks is None:
-            return F.shiftrightunsigned(value, 8)
-        rarest = F.least(*(F.get(ranks, p) for p in places))
-        return F.shiftleft(rarest.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(value, 8))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(hashes) - n)), one))
+def _rare_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Every line with the size of its n-gram set and its rarest n-grams in
+    order, as many as it must share one of with any line similar enough."""
+    rarity = docs.sparkSession.sparkContext.broadcast(rarity_classes(docs, n, fold_case=False))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column(3)):
+                grams, owner, sizes = _flat(shingle_sets(texts, n, fold_case=False))
+                common = rarity.value[(grams & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64)
+                grams = common << np.uint64(56) | grams >> np.uint64(8)
+                order = np.lexsort((grams, owner))
+                place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                kept = sizes + percent * -sizes // 100 + 1  # a partner shares at least percent hundredths
+                grams = grams[order][place < kept[owner]]
+                yield pa.record_batch(
+                    [*(batch.column(c).slice(at, len(texts)) for c in range(3)), pa.array(sizes, pa.int32()), _lists(grams, kept)],
+                    ["doc_id", "line", "content", "size", "grams"],
+                )
 
-def _word_hashes(line: Column) -> Column:
-    return F.transform(F.split(line, r"[\x20\t-\r]+"), lambda w: F.xxhash64(w))
+    rows = _lines(docs).select("doc_id", "line", "content", "text")
+    return rows.mapInArrow(run, "doc_id bigint, line int, content bigint, size int, grams array<bigint>")
 
 
-def _meetings(lines: DataFrame, others: DataFrame, percent: int, all_lists: bool) -> DataFrame:
-    """Pairs of a line and an earlier one that share a list, if their sizes
-    and ranks in it allow them to be similar enough: content, earlier and
-    earlier_place. With ``all_lists``, all lists of both are there, so that
-    their accumulated overlap counts too."""
-    x, y = lines.alias("x"), others.alias("y")
-    meet = F.expr("x.gram = y.gram and y.place < x.place and x.size <= y.reach and y.size <= x.reach")
-    pairs = x.join(y, meet).groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("earlier"))
-    most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
-    pairs = pairs.agg(F.min("y.place").alias("earlier_place"), most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes"))
-    if all_lists:
-        pairs = pairs.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent)
-    return pairs.select("content", "earlier", "earlier_place")
+def _ngram_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """content and its whole n-gram set, for the lines whose content is wanted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column(1)):
+                grams, _, sizes = _flat(shingle_sets(texts, n, fold_case=False))
+                yield pa.record_batch([batch.column(0).slice(at, len(texts)), _lists(grams, sizes)], ["content", "grams"])
 
+    lines = _lines(docs).select("content", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "content", "left_semi")
+    return lines.dropDuplicates(["content"]).mapInArrow(run, "content bigint, grams array<bigint>")
 
-def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Rows of ``pairs`` (content, earlier) whose lines are similar enough."""
-    wanted = pairs.select("content").union(pairs.select(F.col("earlier").alias("content"))).distinct()
-    wanted = broadcast_if_small(materialize(wanted, "wanted-lines"), BROADCAST_ROWS)
-    lines = _lines(docs).select("content", "line").join(wanted, "content", "left_semi").dropDuplicates(["content"])
-    sets = materialize(
-        lines.withColumn("hashes", _word_hashes(F.col("line"))).select("content", _shingles(F.col("hashes"), None, n).alias("grams")), "line-sets"
-    )
     both = pairs.join(sets, "content").join(sets.select(F.col("content").alias("earlier"), F.col("grams").alias("other")), "earlier")
     shared = F.size(F.array_intersect("grams", "other"))
     return both.filter(100 * shared >= percent * (F.size("grams") + F.size("other") - shared)).select(*pairs.columns)
@@ -93,51 +94,51 @@ def repeated_lines(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     line (from 0), first_doc_id and first_line (an earlier line that it
     matches). Blank lines never match; a line with fewer than n words matches
     only equal lines. Null texts and documents without id have no lines.
-    doc_id must be unique and below 2^41.
+    doc_id must be unique.
 
-    Each line is filed under the n-grams that hold its rarest words, as many
-    as its size demands, so similar lines meet in at least one list. Lists in
-    which all lines are equal are dropped. Every line is compared with the
-    first of its lists, and only those that do not match it with the others.
+    Lists in which all lines are equal are dropped. Every line is compared
+    with the first of its lists, and only those that do not match it with the
+    others.
     """
     docs = docs.select("doc_id", "text")
-    ranks = _rarity(docs)
-    lines = _lines(docs).withColumn("hashes", _word_hashes(F.col("line")))
-    lines = lines.withColumn("ranks", F.transform("hashes", lambda h: F.get(ranks, h.bitwiseAND(CELLS - 1).cast("int"))))
-    lines = lines.select("place", "content", F.sort_array(_shingles(F.col("hashes"), F.col("ranks"), n)).alias("grams"))
-    size = F.size("grams")
-    kept = (size - F.ceil(size * percent / 100) + 1).cast("int")
-    lines = materialize(lines.select("place", "content", size.alias("size"), F.slice("grams", F.lit(1), kept).alias("grams")), "line-ngrams")
+    lines = materialize(_rare_ngrams(docs, n, percent), "line-ngrams")
+    place = F.struct("doc_id", "line")
+    contents = materialize(lines.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
 
     # Sets of sizes x and y need an overlap of percent / (100 + percent) * (x + y), so the
     # rank of the first n-gram that two lines share bounds the size of the other.
     reach = F.floor((100 + percent) * (F.col("size") - F.col("rank")) / percent - F.col("size") + 1e-6).cast("int")
-    posting = lines.select("content", "place", "size", F.posexplode("grams").alias("rank", "gram")).withColumn("reach", reach)
+    posting = lines.select("content", "size", F.posexplode("grams").alias("rank", "gram")).withColumn("reach", reach)
     shared = posting.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("size").alias("least"))
     shared = broadcast_if_small(materialize(shared.filter("a < b").select("gram", "least"), "shared-ngrams"), BROADCAST_ROWS)
     member = posting.join(shared, "gram").filter("reach >= least").groupBy("gram", "content")
-    member = materialize(member.agg(*(F.min(c).alias(c) for c in ("place", "size", "rank", "reach"))), "line-lists")
+    member = member.agg(*(F.min(c).alias(c) for c in ("size", "rank", "reach"))).join(contents.drop("copies"), "content")
+    member = materialize(member, "line-lists")
+    sets = materialize(_ngram_sets(docs, member.select("content").distinct(), n), "line-sets")
 
-    first = materialize(member.groupBy("gram").agg(F.min("place").alias("place")), "first-places")
-    first = materialize(first.join(member, ["gram", "place"]), "first-lines")
-    stars = materialize(_meetings(member, first, percent, False), "first-pairs")
-    found = materialize(_similar(stars, docs, n, percent), "first-matches")
+    x, y = member.alias("x"), member.groupBy("gram").agg(F.min(F.struct("first", "content", "size", "reach")).alias("y"))
+    meet = F.expr("x.gram = hub.gram and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
+    stars = x.join(y.alias("hub"), meet).select(F.col("x.content").alias("content"), F.col("y.content").alias("earlier"), F.col("y.first").alias("match"))
+    stars = materialize(stars.groupBy("content", "earlier").agg(F.min("match").alias("match")), "first-pairs")
+    found = materialize(_similar(stars, sets, percent), "first-matches")
 
     left = materialize(member.join(found.select("content").distinct(), "content", "left_anti"), "open-lines")
-    rest = _meetings(left, member, percent, True).join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
-    found = found.union(_similar(materialize(rest, "other-pairs"), docs, n, percent).select(*found.columns))
-
-    matched = found.groupBy("content").agg(F.min("earlier_place").alias("match"))
-    places = lines.select("place", "content")
-    contents = places.groupBy("content").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).join(matched, "content", "left")
-    contents = materialize(contents.filter("copies > 1 or match is not null"), "repeated-lines")
-    earlier = F.coalesce("match", "first")
-    rows = attach_group(places, contents, "content", "copies", lines.count()).filter(earlier < F.col("place"))
-
-    def parts(place: Column, doc_id: str, line: str) -> list[Column]:
-        return [F.shiftright(place, 22).alias(doc_id), place.bitwiseAND(LINES_PER_DOC - 1).cast("int").alias(line)]
-
-    return rows.select(*parts(F.col("place"), "doc_id", "line"), *parts(earlier, "first_doc_id", "first_line"))
+    x, y = left.alias("x"), member.alias("y")
+    meet = F.expr("x.gram = y.gram and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
+    most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
+    rest = x.join(y, meet).groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("earlier")).agg(
+        F.min("y.first").alias("match"), most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes")
+    )
+    rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("content", "earlier", "match")
+    rest = rest.join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
+    found = found.union(_similar(materialize(rest, "other-pairs"), sets, percent).select(*found.columns))
+
+    matched = found.groupBy("content").agg(F.min("match").alias("match"))
+    contents = contents.join(matched, "content", "left").filter("copies > 1 or match is not null")
+    contents = materialize(contents.select("content", "copies", F.coalesce("match", "first").alias("earlier")), "repeated-lines")
+    rows = attach_group(lines.select("doc_id", "line", "content"), contents, "content", "copies", lines.count())
+    rows = rows.filter(F.col("earlier") < place)
+    return rows.select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
 
 
 def lines_per_document(docs: DataFrame, repeated: DataFrame) -> DataFrame:

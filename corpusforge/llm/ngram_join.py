@@ -28,7 +28,7 @@ CELLS_PER_SEGMENT = 1 << 16
 BROADCAST_PAIRS = 1_000_000
 
 
-def _rarity(docs: DataFrame, n: int) -> np.ndarray:
+def rarity_classes(docs: DataFrame, n: int, fold_case: bool = True) -> np.ndarray:
     """Rarity class of each cell of n-gram hashes, counted over all texts:
     the higher, the more common."""
     schema = "segment int, part int, counts binary"
@@ -37,7 +37,7 @@ def _rarity(docs: DataFrame, n: int) -> np.ndarray:
         counts, part = np.zeros(CELLS, np.int64), 0
         for batch in batches:
             for _, texts in slices(batch.column(0)):
-                cells = (Words(texts, True).sequences(n) & np.uint64(CELLS - 1)).astype(np.int64)
+                cells = (Words(texts, fold_case).sequences(n) & np.uint64(CELLS - 1)).astype(np.int64)
                 part = int(cells[0]) % 64 if len(cells) else part
                 counts += np.bincount(cells, minlength=CELLS)
         blocks = counts.reshape(-1, CELLS_PER_SEGMENT)
@@ -62,7 +62,7 @@ def _entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """doc_id, key (of the word sequence), size (of the n-gram set) and the
     rarest n-grams of each text: two sets that are similar enough share at
     least one of theirs."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, n))
+    rarity = docs.sparkSession.sparkContext.broadcast(rarity_classes(docs, n))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
