@@ -168,9 +168,35 @@ def _base_dir(b_path: Column) -> Column:
     return _let(F.split(b_path, "/", -1), cut)
 
 
+# Characters that a browser writes as %XX in a path, and in a query.
+_ENCODED = {"path": r"[\x00-\x20\"<>`{}^\x7F-\x{10FFFF}]", "query": r"[\x00-\x20\"<>'\x7F-\x{10FFFF}]"}
+
+
+def _forward_slashes(u: Column) -> Column:
+    """``u`` with the backslashes before its query turned into slashes."""
+    return F.when(u.contains("\\"), F.regexp_replace(u, r"\G([^?#\\]*)\\", "$1/")).otherwise(u)
+
+
+def _percent_encoded(u: Column) -> Column:
+    """An http or https URL with unsafe characters of its path and query encoded."""
+
+    def encode(text: Column, unsafe: str) -> Column:
+        def one(c: Column) -> Column:
+            return F.when(c.rlike(unsafe), F.regexp_replace(F.hex(F.encode(c, "UTF-8")), "(..)", "%$1")).otherwise(c)
+
+        return F.array_join(F.transform(F.split(text, ""), one), "")
+
+    host = F.regexp_extract(u, r"(?s)\A(https?://[^/?]*)", 1)
+    path = F.regexp_extract(u, r"(?s)\Ahttps?://[^/?]*([^?]*)", 1)
+    query = F.regexp_extract(u, r"(?s)(\?.*)\z", 1)
+    encoded = F.concat(host, encode(path, _ENCODED["path"]), encode(query, _ENCODED["query"]))
+    return F.when(u.rlike(r"(?s)\Ahttps?://.*[^!$-;=?-\]_a-z|~]"), encoded).otherwise(u)
+
+
 def join_url(page_url: Column, href: Column) -> Column:
     """Resolve an href against the page it appears on, as a browser does, and
-    drop the fragment; the query is kept."""
+    drop the fragment; the query is kept. Backslashes count as slashes, and
+    spaces and other unsafe characters are percent-encoded."""
 
     def resolve(h, b, hp, bp):
         b_scheme = F.lower(bp[0])
@@ -194,10 +220,10 @@ def join_url(page_url: Column, href: Column) -> Column:
         )
 
     resolved = _let(
-        F.regexp_replace(_prepare(href), r"[\x00-\x20]+\z", ""),
+        _forward_slashes(F.regexp_replace(_prepare(href), r"[\x00-\x20]+\z", "")),
         lambda h: _let(
-            _prepare(page_url),
+            _forward_slashes(_prepare(page_url)),
             lambda b: _let(_parts(h), lambda hp: _let(_parts(b), lambda bp: resolve(h, b, hp, bp))),
         ),
     )
-    return F.when(href.isNull() | page_url.isNull(), F.lit(None).cast("string")).otherwise(resolved)
+    return F.when(href.isNull() | page_url.isNull(), F.lit(None).cast("string")).otherwise(_let(resolved, _percent_encoded))

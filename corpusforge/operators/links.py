@@ -15,9 +15,9 @@ from corpusforge.functions.text import WS
 from corpusforge.functions.urls import join_url, url_host, url_path
 
 # A size as the site prints it, such as "283 KB"; digits may be missing.
-SIZE = r"[\p{Nd}]*\.?[\p{Nd}]* [KM]B"
+SIZE = r"\p{Nd}*\.?\p{Nd}* [KM]B"
 # A link whose text is only a format marker takes its kind from the context.
-FORMAT_ONLY = rf"\A(?:HTML|(?:{SIZE} )?PDF)\z"
+FORMAT_ONLY = rf"\A(PDF|HTML|{SIZE} PDF)\z"
 # "PDF | HTML" or "HTML | PDF" beside each other, the PDF after a space.
 TWIN_CONTEXT = rf" PDF{WS}*\|{WS}*HTML|HTML{WS}*\|{WS}*(?:{SIZE})? PDF"
 # A "(Released ...)" note on one line, up to the next ")".

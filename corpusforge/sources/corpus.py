@@ -49,6 +49,8 @@ CSV_READ = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    # Without it the reader takes the first line ending it meets, in a text or not.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

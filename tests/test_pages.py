@@ -10,7 +10,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpusforge.functions import html
+from corpusforge.operators.links import follow_links
 from corpusforge.plans import queries as Q
 
 SITE = "https://www.centralbank.example"
@@ -187,8 +190,14 @@ def test_index_and_release_tables(spark, site):
 
 
 def test_follow_links_skips_failed_fetches(spark, site):
-    got = Q.follow_links(spark, site).collect()
-    assert got == [] or all(r["target_snapshot_id"] != 13 for r in got)
+    """A link gets every successful fetch of its target, or none."""
+    page = "https://a.example/d/p.htm"
+    links = spark.createDataFrame([(0, "/x.htm#top"), (1, "/gone.htm"), (2, "a b.htm"), (3, "..\\x.htm")], "anchor_no int, href string")
+    targets = spark.createDataFrame([("https://a.example/x.htm", 7), ("https://a.example/x.htm", 8), ("https://a.example/d/a%20b.htm", 9)], "url string, snapshot_id bigint")
+    got = follow_links(links.withColumn("page", F.lit(page)), "page", targets)
+    assert _rows(got.fillna(0), "anchor_no", "target_snapshot_id") == [(0, 7), (0, 8), (1, 0), (2, 9), (3, 7), (3, 8)]
+    # The historical page of the site has HTML links, but each stands beside a PDF.
+    assert Q.follow_links(spark, site).count() == 0
 
 
 def test_ingest_calendar_items(spark, site):
@@ -237,9 +246,29 @@ def test_rebuild_from_all_sources(spark, site):
     assert rows[SITE + "/t.pdf"]["document_kind"] == "press_conference"
 
 
-def test_text_nodes_as_in_a_browser():
-    from corpusforge.functions import html
-
-    page = '<div id="article"><table><tr><td>in</div>side</td></tr></table>after</div>out'
-    assert html.texts_under(html.select(html.parse(page), "#article")) == ["inside", "after"]
-    assert html.texts_under(html.select(html.parse("<p>a<!-- c -->b</p>"), "p")) == ["a", "b"]
+@pytest.mark.parametrize(("page", "selector", "nodes"), [
+    ('<div id="article"><table><tr><td>in</div>side</td></tr></table>after</div>out', "#article", ["inside", "after"]),
+    ("<p>a<!-- c -->b<?x y?>c</p>", "p", ["a", "b", "c"]),
+    ('<font><div id="article">a</font>b</div>c', "#article", ["a", "b"]),
+    ('<span><div id="article">a</span>b</div>c', "#article", ["ab"]),
+    ("<b><p>a</b> b</p>", "p", ["a", " b"]),
+    ("<b><p>a</b> b</p>", "b", ["a"]),
+    ("<p><b>a<p>b</b>c", "b", ["a", "b"]),
+    ("<p>1<b>2<i>3</b>4</i>5</p>", "i", ["3", "4"]),
+    ('<b><i><div id="article">a</b>b</i>c</div>', "#article", ["a", "b", "c"]),
+    ('<a href="1">x<a href="2">y</a>z', "a", ["x", "y"]),
+    ("<ul><li>a<li>b<ul><li>c</ul>d</ul>e", "li", ["a", "b", "c", "d"]),
+    ('<div id="article"><table>x<tr><td>y<tr>z<td>w</table></div>', "#article", ["xz", "y", "w"]),
+    ("<table><tr><td><b>a<td>b</table>c", "b", ["a"]),
+    ("<p>a<script>if (x) '</p>'</script>b</p>", "p", ["a", "if (x) '</p>'", "b"]),
+    ("<pre>\n\na</pre>", "pre", ["\na"]),
+    ("<td>a</td>b", "td", []),
+])
+def test_text_nodes_as_in_a_browser(page, selector, nodes):
+    assert html.texts_under(html.select(html.parse(page), selector)) == nodes
+
+
+def test_links_of_a_mis_nested_panel():
+    """A formatting end tag does not end the panel that starts inside it."""
+    doc = html.parse('<font><div class="panel"><h5>June 1</h5><a href="1">x</a></font><p><a href="2">y</a></p></div><a href="3">z</a>')
+    assert [a.get("href") for a in html.anchors_under(html.select(doc, ".panel"))] == ["1", "2"]
