@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from corpusforge.llm.groups import rows_by_id
+
 WORD = re.compile(r"\w+")
+SENTENCE_END = re.compile(r"[.?!](?=\s)|\n")
 #: Items that one index holds. More items are searched for in blocks of this
 #: size, each with a pass over the documents.
 ITEMS_PER_INDEX = 2_000
@@ -126,9 +129,10 @@ def _shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 def split_item(text: str) -> tuple[list[str], list[str]]:
     """Words of an item's question and of its answer, the last sentence. An
-    item of one sentence is all question."""
+    item of one sentence is all question. Sentences end at a line's end, or at
+    '.', '?' or '!' before white space."""
     body = text.rstrip()
-    cut = max(body.rfind(mark, 0, max(0, len(body) - 1)) for mark in ".?!\n") + 1
+    cut = max((m.end() for m in SENTENCE_END.finditer(body)), default=0)
     question, answer = WORD.findall(body[:cut].lower()), WORD.findall(body[cut:].lower())
     return (question, answer) if question else (answer, [])
 
@@ -266,6 +270,6 @@ def _search(docs: DataFrame, items: list[tuple], schema: str, threshold: float,
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no benchmark item."""
-    found = benchmark_matches(docs, items).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """The rows of ``docs``, all columns, that hold no benchmark item; rows
+    without doc_id are searched like all others."""
+    return rows_by_id(docs, lambda rows: benchmark_matches(rows, items), keep=False)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.llm import bloom
-from corpusforge.llm.groups import attach_group
-from corpusforge.sources.tables import materialize
+from corpusforge.llm.groups import attach_group, rows_by_id
+from corpusforge.sources.tables import fresh_dir, materialize
 
 
 def text_hashes(docs: DataFrame) -> DataFrame:
@@ -33,18 +34,27 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     A first pass over the hashes builds a Bloom filter of those that occur
     again. In the second pass only rows that pass it are shuffled to find
-    their group; all others pass straight through.
+    their group; all others pass straight through. With more rows than one
+    filter tells apart, the hashes are split into ranges, which take their
+    turns with a filter each.
 
     One row per document, dropped ones too: doc_id, keep_id, group_size, kept,
     text_sha256. A null text counts as empty; an empty table gives no rows.
     Rows that share the largest doc_id of a group are all marked as kept,
     since nothing tells them apart.
     """
-    hashed = materialize(text_hashes(docs), "text-hashes")
-    rows = hashed.count()
-    with_key = hashed.withColumn("h", F.xxhash64("text_sha256"))
-    repeated = bloom.build(with_key, rows, repeated=True)
-    marked = with_key.withColumn("maybe", bloom.may_contain(hashed, repeated, F.col("h"))).drop("h")
+    rows = docs.count()
+    ranges = max(1, -(-rows * bloom.BITS_PER_HASH // bloom.MOST_BITS))
+    path = fresh_dir(docs.sparkSession, "text-hashes")
+    hashed = text_hashes(docs).withColumn("h", F.xxhash64("text_sha256")).withColumn("range", F.pmod("h", F.lit(ranges)))
+    hashed.write.partitionBy("range").parquet(path)
+    parts = []
+    for k in range(ranges):
+        part = docs.sparkSession.read.schema("doc_id bigint, text_sha256 string, h bigint").parquet(f"{path}/range={k}") if rows else hashed.drop("range")
+        repeated = bloom.build(part, -(-rows // ranges), repeated=True)
+        part = part.withColumn("maybe", bloom.may_contain(part, repeated, F.col("h"))).drop("h")
+        parts.append(part if ranges == 1 else materialize(part, "marked-hashes"))
+    marked = reduce(DataFrame.unionByName, parts)
     once = marked.filter(~F.col("maybe")).select(
         "doc_id", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")
     )
@@ -60,6 +70,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``exact_duplicates`` keeps, all columns."""
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """The rows of ``docs``, all columns, that ``exact_duplicates`` keeps. Of
+    equal texts without doc_id one stays too."""
+    return rows_by_id(docs, lambda rows: exact_duplicates(rows).filter("kept"), keep=True)

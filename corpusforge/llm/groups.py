@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +63,23 @@ def components(links: DataFrame) -> DataFrame:
         lower = steps.pop()
         root = lower.join(above, "p", "left").select("a", F.coalesce("r", "p").alias("p"))
     return root.select(F.col("a").alias("node"), F.col("p").alias("component"))
+
+
+def rows_by_id(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], keep: bool) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``choose`` names or, unless
+    ``keep``, those that it does not name.
+
+    ``choose`` gets doc_id and text of every row and returns rows with a
+    doc_id. A row without one goes by a number of its own from 2^62 up.
+    """
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    doc_id = F.col("doc_id").cast("bigint")
+    # Written once, so that each of these rows has the same number in every pass.
+    unnamed = docs.filter(doc_id.isNull()).withColumn(number, F.monotonically_increasing_id().bitwiseOR(F.lit(1 << 62)))
+    rows = docs.filter(doc_id.isNotNull()).withColumn(number, doc_id).unionByName(materialize(unnamed, "rows-without-id"))
+    chosen = choose(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias("chosen_id")).distinct()
+    # Written, so that none of its columns can be taken for one of the rows.
+    chosen = materialize(chosen, "chosen-rows")
+    return rows.join(chosen, rows[number] == chosen["chosen_id"], "left_semi" if keep else "left_anti").drop(number)

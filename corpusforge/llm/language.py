@@ -49,12 +49,21 @@ def _script(codes: np.ndarray) -> np.ndarray:
     return same[np.searchsorted(starts, codes, "right") - 1]
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case with every character in its place; the few whose
+    lower case is longer stay as they are."""
+    lowered = text.lower()
+    if len(lowered) == len(text):
+        return lowered
+    return "".join(low if len(low := c.lower()) == 1 else c for c in text)
+
+
 class LetterWords:
     """Words (runs of letters) of some texts: the triple cell of each letter,
     the first letter of each word, and the first word of each text."""
 
     def __init__(self, texts: list[str]):
-        lowered = [t.lower() for t in texts]
+        lowered = [_lower(t) for t in texts]
         codes = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = _letters()[codes]
         at = np.flatnonzero(letter)
@@ -144,7 +153,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_P
     start, size = starts[mixed], sizes[texts[mixed]]
     longest = size[0]
     running = np.searchsorted(-size, -np.arange(longest), "left")  # texts with more than t words
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int32)
     value = np.zeros((len(mixed), scores.shape[1]))
     for t in range(longest):
         k = running[t]
@@ -168,7 +177,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score (its share of the words) and spans (start, end, lang; in code
     points, from the first letter of a span to the start of the next). A text
     that is null or has no letter gets 'und', score 0 and no spans. If the
-    model knows no language, all texts get 'und'.
+    model knows no language, all texts get 'und'. Repeated rows get
+    a row each; an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))

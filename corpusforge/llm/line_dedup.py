@@ -67,7 +67,7 @@ def _rare_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _ngram_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """content and its whole n-gram set, for the lines whose content is wanted."""
+    """content and its whole n-gram set, for the wanted lines (doc_id, line)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,13 +75,15 @@ def _ngram_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 grams, _, sizes = _flat(shingle_sets(texts, n, fold_case=False))
                 yield pa.record_batch([batch.column(0).slice(at, len(texts)), _lists(grams, sizes)], ["content", "grams"])
 
-    lines = _lines(docs).select("content", "text").join(broadcast_if_small(wanted, BROADCAST_ROWS), "content", "left_semi")
-    return lines.dropDuplicates(["content"]).mapInArrow(run, "content bigint, grams array<bigint>")
+    lines = _lines(docs).join(broadcast_if_small(wanted, BROADCAST_ROWS), ["doc_id", "line"], "left_semi")
+    return lines.select("content", "text").mapInArrow(run, "content bigint, grams array<bigint>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Rows of ``pairs`` (content, earlier) whose lines are similar enough."""
-    both = pairs.join(sets, "content").join(sets.select(F.col("content").alias("earlier"), F.col("grams").alias("other")), "earlier")
+    first = broadcast_if_small(materialize(pairs.select("earlier").distinct(), "earlier-lines"), BROADCAST_ROWS)
+    others = sets.select(F.col("content").alias("earlier"), F.col("grams").alias("other")).join(first, "earlier", "left_semi")
+    both = sets.join(broadcast_if_small(pairs, BROADCAST_ROWS), "content").join(others, "earlier")
     shared = F.size(F.array_intersect("grams", "other"))
     return both.filter(100 * shared >= percent * (F.size("grams") + F.size("other") - shared)).select(*pairs.columns)
 
@@ -114,7 +116,7 @@ def repeated_lines(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     member = posting.join(shared, "gram").filter("reach >= least").groupBy("gram", "content")
     member = member.agg(*(F.min(c).alias(c) for c in ("size", "rank", "reach"))).join(contents.drop("copies"), "content")
     member = materialize(member, "line-lists")
-    sets = materialize(_ngram_sets(docs, member.select("content").distinct(), n), "line-sets")
+    sets = materialize(_ngram_sets(docs, member.select("first.*").distinct(), n), "line-sets")
 
     x, y = member.alias("x"), member.groupBy("gram").agg(F.min(F.struct("first", "content", "size", "reach")).alias("y"))
     meet = F.expr("x.gram = hub.gram and y.first < x.first and x.size <= y.reach and y.size <= x.reach")

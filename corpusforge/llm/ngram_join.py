@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.llm import bloom
-from corpusforge.llm.groups import attach_group, components
+from corpusforge.llm.groups import attach_group, components, rows_by_id
 from corpusforge.llm.shingles import Words, shingle_sets, slices
 from corpusforge.sources.tables import broadcast_if_small, materialize
 
@@ -196,10 +196,4 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     """The rows of ``docs``, all columns, with one document of each group: the
     one with the smallest doc_id. Rows without doc_id are compared like all
     others and come after those with an id below 2^62."""
-    doc_id = F.col("doc_id").cast("bigint")
-    # Written once, so that each of these rows has the same number in every pass.
-    unnamed = docs.filter(doc_id.isNull()).withColumn("_row", F.monotonically_increasing_id().bitwiseOR(F.lit(1 << 62)))
-    rows = docs.filter(doc_id.isNotNull()).withColumn("_row", doc_id).unionByName(materialize(unnamed, "rows-without-id"))
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent)
-    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
+    return rows_by_id(docs, lambda rows: near_duplicates(rows, n, percent).filter("doc_id = component_id"), keep=True)

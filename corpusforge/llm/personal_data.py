@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.sources.tables import materialize
@@ -36,12 +36,16 @@ CANDIDATES = {
     "address": rf"(?i)(?<![\p{{L}}\p{{N}}._%+-])(?:(?![_-]{_AT_WORD}[_-])[\p{{L}}\p{{N}}._%+-])++"
                rf"(?:(?:\x20?@\x20?|{_OPEN}(?:{_AT}|@){_CLOSE}){_NAME}(?:{_DOTS})*+|\x20{_AT}\x20{_NAME}(?:{_DOTS})++)",
 }
+#: Matches whose positions are added up together.
+SLICE = 256
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern, left to right: kind, start and end (code
-    points), value, and the word before it in lower case."""
+    points), value, and the word before it in lower case. Positions are added
+    up within slices first, so that texts with very many matches take little
+    more than linear time."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
@@ -52,8 +56,20 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"))
         return F.when(step["value"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found")))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.aggregate(steps, first, add, lambda state: state["found"])
+    def join(state: Column, part: Column) -> Column:
+        at = state["at"]
+        moved = F.transform(part["found"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+        return F.struct((at + part["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def spans(steps: Column) -> Column:
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / SLICE).cast("int"))
+        parts = F.transform(numbers, lambda i: F.aggregate(F.slice(steps, i * SLICE + 1, SLICE), nothing, add))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+        return F.aggregate(parts, first, join, lambda state: F.flatten(state["found"]))
+
+    return F.element_at(F.transform(F.array(steps), spans), 1)  # evaluates the steps once
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -93,25 +109,42 @@ def _digits(value: Column) -> Column:
     return F.length(F.regexp_replace(value, "[^0-9]", ""))
 
 
+def _fits(kind: str, value: Column) -> Column:
+    """Whether an identifier in an unknown format can be of a kind at all."""
+    if kind == "ip":
+        return value.rlike(r"^[^0-9]*(?:[0-9]{1,3}[^0-9]+){3}[0-9]{1,3}[^0-9]*$")
+    if kind == "email":
+        return value.rlike(rf"(?i)@|(?<![\p{{L}}\p{{N}}]){_AT}")
+    return _digits(value).between(*(12, 19) if kind == "card" else (7, 15))
+
+
 def _learn(instances: DataFrame, least_seeds: int, least_share: float) -> DataFrame | None:
     """value and kind of the candidates that their contexts make known."""
-    seeds = instances.filter("kind <> 'candidate'")
     open_ones = instances.filter("kind = 'candidate'").select("before", "value")
-    known, learned = seeds, None
+    learned = None
     while True:
-        per_kind = known.groupBy("before", "kind").agg(F.count(F.lit(1)).alias("n"))
-        patterns = per_kind.groupBy("before").agg(F.max_by("kind", F.struct("n", "kind")).alias("kind"), F.max("n").alias("n"), F.sum("n").alias("all"))
-        patterns = patterns.filter((F.col("n") >= least_seeds) & (F.col("n") >= least_share * F.col("all"))).select("before", "kind")
-        new = open_ones.join(patterns, "before").filter((F.col("kind") == "email") | (_digits(F.col("value")) >= 4))
-        new = new.groupBy("value").agg(F.min("kind").alias("kind"))
+        # An identifier that one pattern makes known is a seed for all its other contexts.
+        known = instances
+        if learned is not None:
+            known = known.join(learned.withColumnRenamed("kind", "new"), "value", "left")
+            known = known.withColumn("kind", F.when(F.col("kind") == "candidate", F.coalesce("new", "kind")).otherwise(F.col("kind")))
+        is_open, counts = F.col("kind") == "candidate", []
+        for kind in KINDS:
+            counts += [F.count_if(F.col("kind") == kind).alias(kind), F.count_if(is_open & ~_fits(kind, F.col("value"))).alias(f"not_{kind}")]
+        patterns = known.groupBy("before").agg(F.count_if(~is_open).alias("known"), *counts)
+        best = F.array_max(F.array(*(F.struct(F.col(k).alias("n"), F.lit(k).alias("kind"), F.col(f"not_{k}").alias("others")) for k in KINDS)))
+        patterns = patterns.select("before", "known", best.alias("best")).select("before", "known", "best.*")
+        patterns = patterns.filter((F.col("n") >= least_seeds) & (F.col("n") >= least_share * (F.col("known") + F.col("others"))))
+        fits = F.lit(False)
+        for kind in KINDS:
+            fits |= (F.col("kind") == kind) & _fits(kind, F.col("value"))
+        new = open_ones.join(patterns.select("before", "kind"), "before").filter(fits).groupBy("value").agg(F.min("kind").alias("kind"))
         if learned is not None:
             new = new.join(learned, "value", "left_anti")
         new = materialize(new, "learned")
         if new.isEmpty():
             return learned
         learned = new if learned is None else materialize(learned.unionByName(new), "all-learned")
-        # An identifier that one pattern makes known is a seed for all its other contexts.
-        known = seeds.unionByName(open_ones.join(learned, "value").select(*seeds.columns))
 
 
 def personal_data(docs: DataFrame, least_seeds: int = 10, least_share: float = 0.9) -> DataFrame:
@@ -126,7 +159,8 @@ def personal_data(docs: DataFrame, least_seeds: int = 10, least_share: float = 0
     spans that the formats give. The word before a seed is a pattern. In each
     round a pattern is scored by its distinct instances of known kind: it
     stands for a kind that has at least ``least_seeds`` of them and the share
-    ``least_share``. Instances of unknown kind do not count against it; they
+    ``least_share``. Instances of unknown kind count against it only if they
+    cannot be of that kind, as a year cannot be a phone number; the others
     become known for the next round. Rounds end when one learns nothing new.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -138,20 +172,29 @@ def personal_data(docs: DataFrame, least_seeds: int = 10, least_share: float = 0
     valid = [_of_kind(F.col(k), k) for k in KINDS]
     numbers = [F.when(F.col("digits"), find_spans(F.col("text"), "candidate", CANDIDATES[c])).otherwise(none) for c in ("token", "row")]
     numbers = [F.filter(c, lambda t: _digits(t["value"]) >= 4) for c in numbers]
-    candidates = F.array_distinct(F.concat(*numbers, find_spans(F.col("text"), "candidate", CANDIDATES["address"])))
+    candidates = F.concat(*numbers, find_spans(F.col("text"), "candidate", CANDIDATES["address"]))
     base = materialize(read.select("doc_id", F.concat(*valid).alias("spans"), candidates.alias("candidates")), "personal-data")
 
-    apart = F.filter("candidates", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    mentions = base.select("doc_id", F.inline(F.concat("spans", apart))).filter("before <> ''")
+    # A candidate that overlaps a span of a known format is none. In order of their starts, an
+    # earlier span overlaps it if any ends behind its start, and a later one if it starts before its end.
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    is_open = F.col("kind") == "candidate"
+    ended = F.max(F.when(~is_open, F.col("end"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.min(F.when(~is_open, F.col("start"))).over(in_text.rowsBetween(1, Window.unboundedFollowing))
+    overlaps = F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(starts < F.col("end"), F.lit(False))
+    mentions = base.select("doc_id", F.inline(F.concat("spans", "candidates"))).withColumn("overlaps", overlaps)
+    mentions = mentions.filter(~is_open | ~F.col("overlaps")).filter("before <> ''").drop("overlaps")
+    mentions = materialize(mentions, "mentions")
     instances = materialize(mentions.groupBy("before", "value").agg(F.min_by("kind", F.col("kind") == "candidate").alias("kind")), "instances")
     learned = _learn(instances, least_seeds, least_share)
     if learned is None:
         return base.select("doc_id", "spans", none.alias("found"))
     more = mentions.filter("kind = 'candidate'").drop("kind").join(learned, "value")
-    more = more.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end", "value", "before")).alias("found"))
     # Of candidates that lie in one another, the longest is the identifier.
-    inside = F.filter("found", lambda s: ~F.exists("found", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])))
-    more = more.withColumn("found", inside)
+    longest_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    more = more.withColumn("outer", F.max("end").over(longest_first)).filter("outer is null or outer < end")
+    more = more.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value", "before"))).alias("found"))
+    more = more.withColumn("found", F.transform("found", lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value", "before")))))
     return base.select("doc_id", "spans").join(more, "doc_id", "left").withColumn("found", F.coalesce("found", none))
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.sources.tables import materialize
@@ -118,17 +118,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows:
     the id: two fifths give the lexicon, two fifths the trees and one fifth
     the isotonic calibration, so no part sees what an earlier one fitted.
     Labels that are null are left out. Null and empty texts are scored from
-    zero features. If the labels hold only one class, or none, every score is
-    the share of toxic labels.
+    zero features. With fewer than two labels of either class, every score is
+    the share of toxic labels. Repeated rows are scored each; an empty table
+    gives no rows.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & learn).select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
     share = int(min(1.0, most_rows / max(1, known.count())) * 1_000_000)
     known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)).alias("part")
-    sample = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "toxic", part),
-        "labelled-texts",
-    )
+    # Each class is dealt out by itself, so that a rare one reaches every part; trees and calibration come first.
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("part"))))  # over the bounded sample
+    known = known.withColumn("part", F.element_at(F.array(*map(F.lit, (2, 4, 0, 3, 1))), F.pmod(turn - 1, F.lit(5)) + 1))
+    sample = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(known), "doc_id")
+    sample = materialize(sample.select("doc_id", "text", "toxic", "part"), "labelled-texts")
     classes = {(r.part, r.toxic): r["count"] for r in sample.groupBy("part", "toxic").count().collect()}
     lexicon = learn_lexicon(sample.filter("part < 2"))
     if not all(any(classes.get((p, c)) for p in ps) for ps in ((2, 3), (4,)) for c in (0, 1)):
