@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusforge.llm import decontamination, exact_dedup, language, ngram_join, packing, toxicity
+from corpusforge.llm.groups import rows_by_id
 from corpusforge.sources.tables import materialize, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are likelier not to be toxic."""
-    learn = ~language.held_out(F.col("doc_id"), 5, 0)
-    scores = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"), learn)
-    toxic = scores.filter("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    learn, labels = ~language.held_out(F.col("doc_id"), 5, 0), read_table(spark, sf_dir, "labels")
+
+    def toxic(rows: DataFrame) -> DataFrame:
+        return toxicity.score_toxicity(rows, labels, learn).filter("predicted = 1")
+
+    return rows_by_id(docs, toxic, keep=False)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
