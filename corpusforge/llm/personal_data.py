@@ -177,10 +177,9 @@ def personal_data(docs: DataFrame, least_seeds: int = 10, least_share: float = 0
 
     # A candidate that overlaps a span of a known format is none. In order of their starts, an
     # earlier span overlaps it if any ends behind its start, and a later one if it starts before its end.
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    is_open = F.col("kind") == "candidate"
-    ended = F.max(F.when(~is_open, F.col("end"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.min(F.when(~is_open, F.col("start"))).over(in_text.rowsBetween(1, Window.unboundedFollowing))
+    is_open, text, before = F.col("kind") == "candidate", Window.partitionBy("doc_id"), (Window.unboundedPreceding, -1)
+    ended = F.max(F.when(~is_open, F.col("end"))).over(text.orderBy("start", "end", is_open).rowsBetween(*before))
+    starts = F.min(F.when(~is_open, F.col("start"))).over(text.orderBy(F.desc("start"), F.desc("end")).rowsBetween(*before))
     overlaps = F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(starts < F.col("end"), F.lit(False))
     mentions = base.select("doc_id", F.inline(F.concat("spans", "candidates"))).withColumn("overlaps", overlaps)
     mentions = mentions.filter(~is_open | ~F.col("overlaps")).filter("before <> ''").drop("overlaps")

@@ -173,3 +173,35 @@ def test_context_learns_all_it_can(spark):
     assert found[300] == {("email", "anna (at) example (dot) com")} and found[301] == {("email", "ben at example dot org")}
     assert found[302] == {("email", "carl[at]example.net")} and found[303] == {("phone", "555 01 234")}
     assert not any(found[i] for i in (304, 305, 306))
+
+
+def test_context_does_not_drift(spark):
+    """Years and quantities behind a word that phone numbers follow too stay what they are."""
+    table = [(i, f"please call the +1 200 555 {1000 + i} now") for i in range(12)]
+    table += [(100 + i, f"in the {1980 + i} report the {15000 + i} units since {1990 + i} and the {2000 + i} plan") for i in range(25)]
+    found = personal_data.personal_data(spark.createDataFrame(table, "doc_id bigint, text string"))
+    assert found.count() == 37 and found.filter("size(found) > 0").count() == 0
+
+
+def test_personal_data_in_a_long_log(spark):
+    log = " ".join(f"10.{i % 250}.{i // 250 % 250}.7 x{i}77777" for i in range(20_000))
+    row = personal_data.personal_data(spark.createDataFrame([(1, log)], "doc_id bigint, text string")).first()
+    want = [(m.start(), m.end()) for m in re.finditer(r"(?<!\S)10\S+", log)]
+    assert [(s.start, s.end) for s in row.spans if s.kind == "ip"] == want
+
+
+def test_many_languages_and_long_lower_case():
+    draw = np.random.default_rng(6)
+    scores, first = draw.normal(0, 3, (5, 200)), np.array([0, 2, 5])
+    labels = language.best_labels(scores, first, 1.0)
+    for a, b in itertools.pairwise(first):
+        best = max(sum(scores[range(a, b), p]) - sum(x != y for x, y in itertools.pairwise(p))
+                   for p in itertools.product(*(np.argsort(-scores[k])[:12] for k in range(a, b))))
+        path = labels[a:b]
+        assert path.min() >= 0 and sum(scores[range(a, b), path]) - sum(x != y for x, y in itertools.pairwise(path)) == pytest.approx(best)
+    assert language.LetterWords(["İİİ ab", "cd"]).position.tolist() == [0, 4, 7]
+
+
+def test_answers_start_after_white_space():
+    assert search.split_item("How long is it? It is 3.5 meters.") == (["how", "long", "is", "it"], ["it", "is", "3", "5", "meters"])
+    assert search.split_item("It is 3.5 meters.") == (["it", "is", "3", "5", "meters"], [])

@@ -105,3 +105,18 @@ def test_repeated_passages(docs, no_docs, texts):
             assert (rows[i].n_words, rows[i].n_removed) == (len(w), len(gone))
             assert rows[i].text == b" ".join(x for k, x in enumerate(w) if k not in gone).decode()
     assert passages.remove_repeated(no_docs).count() == 0
+
+
+def test_repeated_lines_with_any_id(spark):
+    line = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(2**62, f"\n{line}"), (-5, line + " thirteen"), (2**62 + 1, "x\n" * 5 + line)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.line) for r in found} == {(2**62, 1), (2**62 + 1, 1), (2**62 + 1, 2), (2**62 + 1, 3), (2**62 + 1, 4), (2**62 + 1, 5)}
+    assert all((r.first_doc_id, r.first_line) in {(-5, 0), (2**62, 1), (2**62 + 1, 0)} for r in found)
+
+
+def test_exact_duplicates_with_small_filters(spark, docs, monkeypatch):
+    """More rows than a filter holds are split, so unique rows still pass by."""
+    want = {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()}
+    monkeypatch.setattr(exact_dedup.bloom, "MOST_BITS", exact_dedup.bloom.BITS_PER_HASH * 25)
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()} == want
