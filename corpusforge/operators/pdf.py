@@ -66,15 +66,17 @@ def canonical_pages(
     of those in ``only`` (a one-column ``url`` table).
 
     A short list of wanted documents is broadcast and drops other spans where
-    they are scanned. A long one meets the assembled pages instead, so the
-    spans of one very large document are never shuffled on its URL alone.
+    they are scanned. A long one meets the assembled pages instead, by URL and
+    page range, so one very large document is never shuffled on its URL alone.
     """
     canon = kept_spans(spans, margin).withColumn("url", canonical_url(F.col("url"), base))
     if only is None:
         return assemble_pages(canon)
     if is_small(only, MAX_WANTED):
         return assemble_pages(canon.join(F.broadcast(only), "url", "left_semi"))
-    return assemble_pages(canon).join(only, "url", "left_semi")
+    page_range = F.floor(F.col("page_no") / PAGES_PER_RANGE)
+    wanted = canon.select("url", page_range.alias("_range")).distinct().join(only, "url", "left_semi")
+    return assemble_pages(canon).withColumn("_range", page_range).join(wanted, ["url", "_range"], "left_semi").drop("_range")
 
 
 def crop_page_margins(spans: DataFrame, margin: float = P.PDF_MARGIN) -> DataFrame:

@@ -28,7 +28,7 @@ from corpusforge.operators.ordering import dense_position
 from corpusforge.plans import ingest as I
 from corpusforge.plans import refresh as R
 from corpusforge.sources import corpus as io
-from corpusforge.sources.tables import fresh_dir, materialize, read_table, table_path
+from corpusforge.sources.tables import broadcast_if_small, fresh_dir, materialize, read_table, table_path
 from corpusforge.streaming import refresh_stream as RS
 
 
@@ -1305,13 +1305,24 @@ SELECT document_kind, NULL::DATE, NULL::DATE, text, url FROM fresh
 '''
 
 
+#: Most document positions that are broadcast; above, the join is shuffled.
+MAX_POSITIONS = 1_000_000
+
+
+def _with_position(docs: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Add each document's position in date order. Positions are found on the
+    keys alone, so texts are not moved for them."""
+    keys = docs.select("url", "meeting_date", *(group_cols or []))
+    places = dense_position(keys, [F.col("meeting_date").asc_nulls_first(), F.col("url")], group_cols=group_cols)
+    return docs.join(broadcast_if_small(places.select("url", "pos"), MAX_POSITIONS), "url")
+
+
 def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
     """url, document_kind, meeting_date, release_date, text, pos: the
     deduplicated corpus written as a new version in date order."""
-    best = C.dedup_stored(_stored(spark, root)).drop("stored_at")
-    ordered = dense_position(best, [F.col("meeting_date").asc_nulls_first(), F.col("url")])
+    best = materialize(C.dedup_stored(_stored(spark, root)).drop("stored_at"), "deduplicated")
     target = fresh_dir(spark, "rewrite")
-    io.write_version(ordered.orderBy("pos"), target)
+    io.write_version(_with_position(best).orderBy("pos"), target)
     back = io.read_latest_version(spark, target)
     return back.select("url", "document_kind", "meeting_date", "release_date", "text", "pos")
 
@@ -1333,10 +1344,7 @@ def write_families(spark: SparkSession, root: str) -> DataFrame:
     fam = C.assign_families(best, _t(spark, root, "kind_family"))
     target = fresh_dir(spark, "families")
     io.write_families(fam, target)
-    back = spark.read.parquet(target)
-    ordered = dense_position(
-        back, [F.col("meeting_date").asc_nulls_first(), F.col("url")], group_cols=["family"]
-    )
+    ordered = _with_position(spark.read.parquet(target), ["family"])
     return ordered.select("family", "url", "document_kind", "meeting_date", "release_date", "text", "pos")
 
 
@@ -1353,15 +1361,15 @@ SELECT family, url, document_kind, meeting_date, release_date, text, row_number(
 # -- end-to-end jobs ---------------------------------------------------------------------------
 
 
-def _refresh(spark, root) -> R.RefreshResult:
-    return R.refresh(_raw(spark, root), _stored(spark, root), _t(spark, root, "meeting_calendar"))
+def _refresh(spark, root, write_items: bool = False) -> R.RefreshResult:
+    return R.refresh(_raw(spark, root), _stored(spark, root), _t(spark, root, "meeting_calendar"), write_items=write_items)
 
 
 def refresh_corpus(spark: SparkSession, root: str) -> DataFrame:
     """document_kind, meeting_date, release_date, text, url: the rows that one
     refresh run of the raw items appends to a copy of the stored corpus.
     Rejected items go to a table beside it, with their reason."""
-    result, target = _refresh(spark, root), fresh_dir(spark, "refreshed-corpus")
+    result, target = _refresh(spark, root, write_items=True), fresh_dir(spark, "refreshed-corpus")
     io.append_corpus(_stored(spark, root).select(*io.CORPUS_COLUMNS), f"{target}/corpus")
     new_rows = materialize(result.new_rows, "new-rows")
     io.append_corpus(new_rows, f"{target}/corpus")

@@ -19,6 +19,7 @@ from corpusforge import profile as P
 from corpusforge.operators import curate as C
 from corpusforge.operators.calendar import MeetingLookup, infer_release_dates
 from corpusforge.sources.corpus import CORPUS_COLUMNS
+from corpusforge.sources.tables import materialize
 
 RELEASE_TABLE_SOURCES = ("beige_book_archive", "beige_book_current")
 
@@ -57,15 +58,20 @@ def refresh(
     calendar: DataFrame,
     base: str = P.BASE_URL,
     order_cols: tuple = ("item_id",),
+    write_items: bool = False,
 ) -> RefreshResult:
     """Plan one refresh run of ``raw_items`` against the ``stored`` corpus.
 
     ``order_cols`` give the arrival order; the last arrival of a URL wins.
+    With ``write_items`` the normalized items are written first, for runs that
+    use more than one of the results.
     """
     lookup = MeetingLookup(calendar)
     items = C.drop_incomplete(C.normalize_items(raw_items, base)).drop("text_parts")
     unreadable = F.when(~F.col("meeting_ok"), "unreadable meeting_date").when(~F.col("release_ok"), "unreadable release_date")
     items = items.withColumn("reason", F.coalesce("reason", unreadable)).withColumn("_order", F.struct(*order_cols))
+    if write_items:
+        items = materialize(items, "normalized-items")
     faultless = items.filter("reason is null")
     known = stored.select("url").distinct().withColumn("known", F.lit(True))
 
@@ -82,7 +88,7 @@ def refresh(
     )
     flagged = fill_dates(items.drop("text"), lookup).join(best, "url", "left").withColumn("outcome", outcome)
     flagged = flagged.withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("reason"))).drop("_order", "_best", "known", "kept")
-    rejects = flagged.filter("outcome = 'rejected'").select(*order_cols, "url", "reason")
+    rejects = items.filter("reason is not null").join(known, "url", "left_anti").select(*order_cols, "url", "reason")
     return RefreshResult(new_rows.select(*CORPUS_COLUMNS), rejects, flagged)
 
 

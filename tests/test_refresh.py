@@ -178,3 +178,12 @@ def test_stored_audit_and_dedup_add_up(spark, folder):
     stored = read_table(spark, folder, "stored_docs")
     removed = Q.stored_duplicate_audit(spark, folder).agg(F.sum("n_removed")).first()[0] or 0
     assert removed + Q.dedup_stored_corpus(spark, folder).count() == stored.count()
+
+
+def test_exported_csv_with_any_line_ending_reads_back(spark):
+    # Texts made up for the test; the first record holds a carriage return.
+    rows = [("a", None, None, 'one\rtwo "x", \\', "u1"), ("", None, None, "a\r\nb\n", "u2"), ("b", None, None, " NA ", "u3")]
+    corpus = spark.createDataFrame(rows, io.CORPUS_SCHEMA).coalesce(1)
+    path = fresh_dir(spark, "csv")
+    io.write_corpus_csv(corpus, path)
+    assert sorted(map(tuple, io.read_corpus_csv(spark, path).collect())) == sorted(rows)
