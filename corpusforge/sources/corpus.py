@@ -3,15 +3,16 @@ CSV export and the meeting-calendar file.
 
 The corpus is stored as Parquet so that values such as the text ``NA`` or an
 empty kind survive unchanged. A rewrite never replaces the data being read:
-it writes a new version folder and then records the version in a small
-commit table; readers take the newest committed version, so a half-written
-version is never seen.
+it writes a new version folder and then commits it with a small file; readers
+take the newest committed version, so a half-written version is never seen, and
+of two writers of one version only the first succeeds.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -124,40 +125,64 @@ def append_corpus(rows: DataFrame, path: str) -> None:
     rows.select(*CORPUS_COLUMNS).write.mode("append").parquet(path)
 
 
-_COMMITS_SCHEMA = StructType([StructField("version", StringType()), StructField("path", StringType())])
-
-
-def _committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet_or_empty(spark, f"{root}/_commits", _COMMITS_SCHEMA)
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """version and data folder of every commit; the folder is empty while, or
+    because, the commit was not completed."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{root}/_commits")
+    except AnalysisException as err:
+        if _missing(err):
+            return None
+        raise
+    version = F.regexp_extract("path", "([0-9]+)$", 1).cast("long")
+    return files.select(version.alias("version"), F.col("content").cast("string").alias("path"))
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """The highest committed version under ``root`` and its data folder."""
-    row = (
-        _committed_versions(spark, root)
-        .select(F.max(F.struct(F.col("version").cast("long").alias("v"), F.col("path"))).alias("m"))
-        .first()
-    )
-    return None if row["m"] is None else (int(row["m"]["v"]), row["m"]["path"])
+    commits = _commits(spark, root)
+    row = None if commits is None else commits.filter("path <> ''").orderBy(F.desc("version")).first()
+    return None if row is None else (row["version"], row["path"])
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number of the version that comes after all there are."""
+    commits = _commits(spark, root)
+    return 1 if commits is None else (commits.agg(F.max("version")).first()[0] or 0) + 1
+
+
+def commit_version(spark: SparkSession, root: str, version: int, target: str) -> None:
+    """Make the data folder ``target`` the given version under ``root``.
+
+    Raises FileExistsError if that version exists. The commit is one file,
+    created only if absent, so of two writers that reach it at once one fails
+    wherever the file system creates files exclusively, as HDFS does.
+    """
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/_commits/{version:08d}")
+    try:
+        stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
+    except Py4JJavaError as err:
+        if "AlreadyExists" in err.java_exception.getClass().getName():
+            raise FileExistsError(f"version {version} under {root} was committed by another writer") from err
+        raise
+    stream.write(bytearray(target, "utf-8"))
+    stream.close()
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", options=None) -> str:
     """Write ``df`` as the next version under ``root`` and commit it.
 
     The data goes to a folder of its own for this attempt; only after that
-    write has completed is the version and its folder appended to the commit
-    table, which is what readers consult. A failed attempt leaves an
-    uncommitted folder that no reader sees and that a retry does not reuse.
+    write has completed is the version committed, which is what readers
+    consult. A failed attempt leaves an uncommitted folder that no reader sees
+    and that a retry does not reuse. If another writer commits in the
+    meantime, this one gets a FileExistsError and its rows stay unseen.
     """
-    spark = df.sparkSession
-    current = latest_version(spark, root)
-    version = 1 if current is None else current[0] + 1
+    version = next_version(df.sparkSession, root)
     target = f"{root}/v={version:08d}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if options:
-        writer = writer.options(**options)
-    writer.format(fmt).save(target)
-    spark.createDataFrame([(f"{version}", target)], _COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/_commits")
+    df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(target)
+    commit_version(df.sparkSession, root, version, target)
     return target
 
 

@@ -136,6 +136,16 @@ def test_versions_switch_only_after_commit(spark):
     assert io.latest_version(spark, root) == (2, second)
 
 
+def test_of_two_writers_of_one_version_the_first_wins(spark):
+    root = fresh_dir(spark, "test-writers")
+    io.write_version(spark.range(3).toDF("x"), root)
+    late = io.next_version(spark, root)
+    first = io.write_version(spark.range(5).toDF("x"), root)
+    with pytest.raises(FileExistsError):
+        io.commit_version(spark, root, late, f"{root}/late")
+    assert io.latest_version(spark, root) == (2, first) and io.next_version(spark, root) == 3
+
+
 def test_family_outputs_hold_their_rows_in_order(spark, folder):
     import glob
 
