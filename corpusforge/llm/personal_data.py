@@ -36,38 +36,31 @@ CANDIDATES = {
     "address": rf"(?i)(?<![\p{{L}}\p{{N}}._%+-])(?:(?![_-]{_AT_WORD}[_-])[\p{{L}}\p{{N}}._%+-])++"
                rf"(?:(?:\x20?@\x20?|{_OPEN}(?:{_AT}|@){_CLOSE}){_NAME}(?:{_DOTS})*+|\x20{_AT}\x20{_NAME}(?:{_DOTS})++)",
 }
-#: Matches whose positions are added up together.
-SLICE = 256
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
+def _running_sums(sizes: Column) -> Column:
+    """For each number of an array, the sum of it and all before it. Each pass
+    doubles how many numbers the sums reach over."""
+    reaches = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda reach: reach < F.size(sizes))
+    return F.aggregate(reaches, sizes, lambda sums, reach: F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, i - reach), F.lit(0))))
+
+
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern, left to right: kind, start and end (code
-    points), value, and the word before it in lower case. Positions are added
-    up within slices first, so that texts with very many matches take little
-    more than linear time."""
+    points), value, and the word before it in lower case."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    steps = F.filter(steps, lambda step: step["value"].isNotNull())  # what follows the last match has none
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.char_length(step["gap"])
-        end = start + F.char_length(step["value"])
+    def span(step: Column, end: Column) -> Column:
         before = F.lower(F.substring_index(F.rtrim(F.translate(step["gap"], "\n\t\r", "   ")), " ", -1))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"))
-        return F.when(step["value"].isNull(), state).otherwise(F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found")))
-
-    def join(state: Column, part: Column) -> Column:
-        at = state["at"]
-        moved = F.transform(part["found"], lambda s: F.struct(
-            s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
-        return F.struct((at + part["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+        return F.struct(F.lit(kind).alias("kind"), (end - F.char_length(step["value"])).alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"))
 
     def spans(steps: Column) -> Column:
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
-        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / SLICE).cast("int"))
-        parts = F.transform(numbers, lambda i: F.aggregate(F.slice(steps, i * SLICE + 1, SLICE), nothing, add))
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-        return F.aggregate(parts, first, join, lambda state: F.flatten(state["found"]))
+        sizes = F.transform(steps, lambda step: F.char_length(step["gap"]) + F.char_length(step["value"]))
+        ends = F.element_at(F.transform(F.array(sizes), _running_sums), 1)
+        return F.zip_with(steps, ends, span)
 
     return F.element_at(F.transform(F.array(steps), spans), 1)  # evaluates the steps once
 

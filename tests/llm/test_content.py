@@ -144,8 +144,8 @@ def test_formats(spark, no_docs):
     table = spark.createDataFrame([*enumerate(CASES), (99, None)], "doc_id bigint, text string")
     rows = {r.doc_id: r for r in personal_data.personal_data_digest(personal_data.personal_data(table)).collect()}
     for i, text in enumerate(CASES):
-        quick = {k: p for k, p in patterns.items() if not (k == "email" and text[:2] == "aa")}  # slow in this plain form
-        spans = [(m.start(), n, m.end(), k) for n, (k, p) in enumerate(quick.items()) for m in re.finditer(p, text) if len(text) < 90_000 and valid(k, m[0])]
+        quick = patterns if len(text) < 90_000 else {}  # too slow in this plain form for the longest texts, which hold no span
+        spans = [(m.start(), n, m.end(), k) for n, (k, p) in enumerate(quick.items()) for m in re.finditer(p, text) if valid(k, m[0])]
         want = ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(spans))
         assert rows[i].spans == want and rows[i].base_sha256 == hashlib.sha256(want.encode()).hexdigest(), text[:50]
     assert rows[99].spans == "" and personal_data.personal_data(no_docs).count() == 0
@@ -184,7 +184,7 @@ def test_context_does_not_drift(spark):
 
 
 def test_personal_data_in_a_long_log(spark):
-    log = " ".join(f"10.{i % 250}.{i // 250 % 250}.7 x{i}77777" for i in range(20_000))
+    log = " ".join(f"10.{i % 250}.{i // 250 % 250}.7 x{i}77777" for i in range(100_000))
     row = personal_data.personal_data(spark.createDataFrame([(1, log)], "doc_id bigint, text string")).first()
     want = [(m.start(), m.end()) for m in re.finditer(r"(?<!\S)10\S+", log)]
     assert [(s.start, s.end) for s in row.spans if s.kind == "ip"] == want
