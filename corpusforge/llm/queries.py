@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corpusforge.llm import (
     decontamination,
     exact_dedup,
+    held_items,
     language,
     line_dedup,
     ngram_join,
@@ -73,6 +74,12 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.benchmark_matches(docs, items)
 
 
+def documents_with_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item word for word, with the
+    item's answer."""
+    return held_items.held_items(*(read_table(spark, sf_dir, t) for t in ("documents", "benchmark")))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.personal_data_digest(personal_data.personal_data(read_table(spark, sf_dir, "documents")))
