@@ -1,146 +1,161 @@
 """Removal of lines that nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join: each line is filed under its rarest word n-grams,
-pairs that share one are cut down by their sizes and positions, and the rest is
+An exact set-similarity join: each line is filed under its rarest words, pairs
+that share one are cut down by their sizes and positions, and the rest is
 verified.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import log2
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.llm.groups import attach_group
-from corpusforge.llm.ngram_join import CELLS, rarity_classes
-from corpusforge.llm.shingles import shingle_sets, slices
-from corpusforge.sources.tables import broadcast_if_small, materialize
+from corpusforge.sources.tables import broadcast_if_small, fresh_dir, materialize
 
 #: Most hashes that are broadcast; above, the join is shuffled.
 BROADCAST_ROWS = 2_000_000
-_SPACES = " \t\n\x0b\x0c\r"
+#: Words are counted in this many cells to tell common ones from rare.
+CELLS = 1 << 18
+#: What stands between words: all but letters, combining marks and digits.
+GAP = r"[^\p{L}\p{M}\p{Nd}]+"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), text and content hash of every line with a word."""
-    rows = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    rows = rows.withColumn("text", F.btrim("text", F.lit(_SPACES))).filter("text <> ''")
-    return rows.withColumn("content", F.xxhash64("text"))
-
-
-def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All members of some sets, the set that each belongs to, and the sizes."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    return np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64), np.repeat(np.arange(len(sets)), sizes), sizes
+def _write_sets(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows with word hashes. Words repeat, so a large dictionary keeps
+    them at two or three bytes each."""
+    path = fresh_dir(rows.sparkSession, purpose)
+    rows.write.option("parquet.dictionary.page.size", str(16 << 20)).parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line (from 0) and text of every line."""
+    rows = docs.filter("doc_id is not null")
+    return rows.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
 
 
-def _rare_ngrams(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Every line with the size of its n-gram set and its rarest n-grams in
-    order, as many as it must share one of with any line similar enough."""
-    rarity = docs.sparkSession.sparkContext.broadcast(rarity_classes(docs, n, fold_case=False))
+def _word_sets(docs: DataFrame) -> DataFrame:
+    """doc_id, line, words (hashes of the distinct words, sorted), size and
+    content (a hash of the set) of every line with a word."""
+    hashes = F.transform(F.split(F.lower("text"), GAP), lambda w: F.xxhash64(w))
+    words = F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+    sets = _write_sets(_lines(docs).select("doc_id", "line", words.alias("words")), "line-words")
+    return sets.filter(F.size("words") > 0).withColumns({"size": F.size("words"), "content": F.xxhash64("words")})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch.column(3)):
-                grams, owner, sizes = _flat(shingle_sets(texts, n, fold_case=False))
-                common = rarity.value[(grams & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64)
-                grams = common << np.uint64(56) | grams >> np.uint64(8)
-                order = np.lexsort((grams, owner))
-                place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                kept = sizes + percent * -sizes // 100 + 1  # a partner shares at least percent hundredths
-                grams = grams[order][place < kept[owner]]
-                yield pa.record_batch(
-                    [*(batch.column(c).slice(at, len(texts)) for c in range(3)), pa.array(sizes, pa.int32()), _lists(grams, kept)],
-                    ["doc_id", "line", "content", "size", "grams"],
-                )
 
-    rows = _lines(docs).select("doc_id", "line", "content", "text")
-    return rows.mapInArrow(run, "doc_id bigint, line int, content bigint, size int, grams array<bigint>")
+def _rarity(sets: DataFrame) -> Column:
+    """An array with a number for each cell of word hashes: the more common its
+    words, the higher. Cells below the average all have 0."""
+    cells = sets.select(F.explode("words").alias("word")).groupBy(F.col("word").bitwiseAND(F.lit(CELLS - 1)).alias("cell"))
+    cells = materialize(cells.agg(F.count(F.lit(1)).alias("n")), "word-cells")  # CELLS rows at most
+    mean = (cells.agg(F.sum("n")).first()[0] or 0) / CELLS
+    ranks = ["0"] * CELLS
+    for cell, n in cells.filter(F.col("n") > mean).collect():
+        ranks[cell] = str(min(127, 1 + int(4 * log2(n / mean))) << 56)
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<bigint>")
 
 
-def _ngram_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """content and its whole n-gram set, for the wanted lines (doc_id, line)."""
+def _rare_words(sets: DataFrame, percent: int) -> DataFrame:
+    """Every line with its rarest words in order, as many as it must share one
+    of with any line similar enough."""
+    rarity = _rarity(sets)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch.column(1)):
-                grams, _, sizes = _flat(shingle_sets(texts, n, fold_case=False))
-                yield pa.record_batch([batch.column(0).slice(at, len(texts)), _lists(grams, sizes)], ["content", "grams"])
+    def rank(word: Column) -> Column:
+        return F.get(rarity, word.bitwiseAND(F.lit(CELLS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    lines = _lines(docs).join(broadcast_if_small(wanted, BROADCAST_ROWS), ["doc_id", "line"], "left_semi")
-    return lines.select("content", "text").mapInArrow(run, "content bigint, grams array<bigint>")
+    kept = F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9).cast("int") + 1
+    rare = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), kept)
+    return materialize(sets.select("doc_id", "line", "content", "size", rare.alias("rare")), "rare-words")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``pairs`` (content, earlier) whose lines are similar enough."""
+    """Rows of ``pairs`` (content, earlier) whose lines are similar enough, with
+    their similarity."""
     first = broadcast_if_small(materialize(pairs.select("earlier").distinct(), "earlier-lines"), BROADCAST_ROWS)
-    others = sets.select(F.col("content").alias("earlier"), F.col("grams").alias("other")).join(first, "earlier", "left_semi")
+    others = sets.select(F.col("content").alias("earlier"), F.col("words").alias("other")).join(first, "earlier", "left_semi")
     both = sets.join(broadcast_if_small(pairs, BROADCAST_ROWS), "content").join(others, "earlier")
-    shared = F.size(F.array_intersect("grams", "other"))
-    return both.filter(100 * shared >= percent * (F.size("grams") + F.size("other") - shared)).select(*pairs.columns)
+    both = both.select(*pairs.columns, F.size(F.array_intersect("words", "other")).alias("shared"), (F.size("words") + F.size("other")).alias("sizes"))
+    either = F.col("sizes") - F.col("shared")
+    return both.filter(100 * F.col("shared") >= percent * either).select(*pairs.columns, (F.col("shared") / either).alias("similarity"))
 
 
-def repeated_lines(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Find lines whose set of word n-grams has a Jaccard similarity of at
-    least ``percent`` hundredths with that of any earlier line.
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Find lines whose set of words has a Jaccard similarity of at least
+    ``percent`` hundredths with that of any earlier line.
 
-    Lines are ordered by doc_id, then position. One row per such line: doc_id,
-    line (from 0), first_doc_id and first_line (an earlier line that it
-    matches). Blank lines never match; a line with fewer than n words matches
-    only equal lines. Null texts and documents without id have no lines.
-    doc_id must be unique.
+    Lines are ordered by doc_id, then position. Words are runs of letters,
+    combining marks and digits, in lower case, so case, punctuation and word
+    order do not matter. One row per such line: doc_id, line (from 0),
+    first_doc_id and first_line (the earliest line that it matches) and
+    similarity. Lines without words never match. Null texts and documents
+    without id have no lines. doc_id must be unique.
 
-    Lists in which all lines are equal are dropped. Every line is compared
-    with the first of its lists, and only those that do not match it with the
-    others.
+    Lines with equal sets are compared once. Every set is compared with the
+    first of the lists it is filed in, then only with sets that are earlier
+    than its match, so a large group of near copies is not compared in pairs.
     """
-    docs = docs.select("doc_id", "text")
-    lines = materialize(_rare_ngrams(docs, n, percent), "line-ngrams")
+    lines = _word_sets(docs.select("doc_id", "text"))
+    rare = _rare_words(lines, percent)
     place = F.struct("doc_id", "line")
-    contents = materialize(lines.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
+    contents = materialize(rare.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
 
     # Sets of sizes x and y need an overlap of percent / (100 + percent) * (x + y), so the
-    # rank of the first n-gram that two lines share bounds the size of the other.
+    # rank of the first word that two lines share bounds the size of the other.
     reach = F.floor((100 + percent) * (F.col("size") - F.col("rank")) / percent - F.col("size") + 1e-6).cast("int")
-    posting = lines.select("content", "size", F.posexplode("grams").alias("rank", "gram")).withColumn("reach", reach)
-    shared = posting.groupBy("gram").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("size").alias("least"))
-    shared = broadcast_if_small(materialize(shared.filter("a < b").select("gram", "least"), "shared-ngrams"), BROADCAST_ROWS)
-    member = posting.join(shared, "gram").filter("reach >= least").groupBy("gram", "content")
+    posting = rare.select("content", "size", F.posexplode("rare").alias("rank", "word")).withColumn("reach", reach)
+    shared = posting.groupBy("word").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("size").alias("least"))
+    shared = broadcast_if_small(materialize(shared.filter("a < b").select("word", "least"), "shared-words"), BROADCAST_ROWS)
+    member = posting.join(shared, "word").filter("reach >= least").groupBy("word", "content")
     member = member.agg(*(F.min(c).alias(c) for c in ("size", "rank", "reach"))).join(contents.drop("copies"), "content")
     member = materialize(member, "line-lists")
-    sets = materialize(_ngram_sets(docs, member.select("first.*").distinct(), n), "line-sets")
+    wanted = broadcast_if_small(member.select("first.*").distinct(), BROADCAST_ROWS)
+    sets = _write_sets(lines.join(wanted, ["doc_id", "line"], "left_semi").select("content", "words"), "line-sets")
 
-    x, y = member.alias("x"), member.groupBy("gram").agg(F.min(F.struct("first", "content", "size", "reach")).alias("y"))
-    meet = F.expr("x.gram = hub.gram and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
+    x, y = member.alias("x"), member.groupBy("word").agg(F.min(F.struct("first", "content", "size", "reach")).alias("y"))
+    meet = F.expr("x.word = hub.word and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
     stars = x.join(y.alias("hub"), meet).select(F.col("x.content").alias("content"), F.col("y.content").alias("earlier"), F.col("y.first").alias("match"))
     stars = materialize(stars.groupBy("content", "earlier").agg(F.min("match").alias("match")), "first-pairs")
     found = materialize(_similar(stars, sets, percent), "first-matches")
 
-    left = materialize(member.join(found.select("content").distinct(), "content", "left_anti"), "open-lines")
+    # What is left to compare: members of a list whose first is earlier than their match.
+    best = found.groupBy("content").agg(F.min("match").alias("match"))
+    begins = member.groupBy("word").agg(F.min("first").alias("begin"))
+    left = member.join(best, "content", "left").withColumn("until", F.coalesce("match", "first")).drop("match")
+    left = materialize(left.join(begins, "word").filter("begin < until"), "open-lines")
     x, y = left.alias("x"), member.alias("y")
-    meet = F.expr("x.gram = y.gram and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
+    meet = F.expr("x.word = y.word and y.first < x.until and x.size <= y.reach and y.size <= x.reach")
     most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
     rest = x.join(y, meet).groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("earlier")).agg(
         F.min("y.first").alias("match"), most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes")
     )
     rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("content", "earlier", "match")
     rest = rest.join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
-    found = found.union(_similar(materialize(rest, "other-pairs"), sets, percent).select(*found.columns))
+    found = found.unionByName(_similar(materialize(rest, "other-pairs"), sets, percent))
 
-    matched = found.groupBy("content").agg(F.min("match").alias("match"))
-    contents = contents.join(matched, "content", "left").filter("copies > 1 or match is not null")
-    contents = materialize(contents.select("content", "copies", F.coalesce("match", "first").alias("earlier")), "repeated-lines")
-    rows = attach_group(lines.select("doc_id", "line", "content"), contents, "content", "copies", lines.count())
+    matched = found.groupBy("content").agg(F.min(F.struct("match", "similarity")).alias("best"))
+    contents = contents.join(matched, "content", "left").filter("copies > 1 or best is not null")
+    contents = contents.select("content", "copies", F.coalesce("best.match", "first").alias("earlier"), F.coalesce("best.similarity", F.lit(1.0)).alias("similarity"))
+    rows = attach_group(rare.select("doc_id", "line", "content"), materialize(contents, "repeated-lines"), "content", "copies", rare.count())
     rows = rows.filter(F.col("earlier") < place)
-    return rows.select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"))
+    return rows.select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"), "similarity")
+
+
+def with_texts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Repeated lines with their text and that of the line each matches:
+    doc_id, line_no (from 1), line, match_doc_id, match_line_no, match_line and
+    similarity."""
+    repeated = materialize(repeated.withColumn("match", F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_line").alias("line"))), "repeats")
+    texts = _lines(docs.select("doc_id", "text"))
+    used = repeated.groupBy("match").agg(F.count(F.lit(1)).alias("uses"))
+    matches = texts.join(used, F.struct("doc_id", "line") == F.col("match")).select("match", "uses", F.col("text").alias("match_line"))
+    rows = attach_group(repeated, materialize(matches, "matched-lines"), "match", "uses", repeated.count())
+    return rows.join(texts, ["doc_id", "line"]).select(
+        "doc_id", (F.col("line") + 1).cast("bigint").alias("line_no"), F.col("text").alias("line"), F.col("first_doc_id").alias("match_doc_id"),
+        (F.col("first_line") + 1).cast("bigint").alias("match_line_no"), "match_line", "similarity",
+    )
 
 
 def lines_per_document(docs: DataFrame, repeated: DataFrame) -> DataFrame:

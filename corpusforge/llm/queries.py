@@ -91,6 +91,12 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.lines_per_document(docs, line_dedup.repeated_lines(docs))
 
 
+def line_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that nearly repeats an earlier line, with the line it matches."""
+    docs = read_table(spark, sf_dir, "documents")
+    return line_dedup.with_texts(docs, line_dedup.repeated_lines(docs))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the ids."""
     docs, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))

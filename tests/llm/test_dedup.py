@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import re
+import random
 from collections import Counter
 
+import regex
+
 from corpusforge.llm import exact_dedup, groups, line_dedup, ngram_join, passages
 from tests.llm.conftest import prose
 
@@ -73,18 +75,22 @@ def test_components_of_chain_and_star(spark):
     assert found == {i: 100 for i in range(100, 131)} | {i: 5 for i in range(5, 40)}
 
 
+def earliest_matches(texts):
+    """Each line that matches an earlier one: its place, that one's and their similarity."""
+    lines = [(i, k, set(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line.lower()))) for i in sorted(texts) for k, line in enumerate((texts[i] or "").split("\n"))]
+    lines = [line for line in lines if line[2]]
+    want = {}
+    for n, (i, k, s) in enumerate(lines):
+        first = next(((j, m, e) for j, m, e in lines[:n] if similar(s, e)), None)
+        if first:
+            want[i, k] = (*first[:2], round(len(s & first[2]) / len(s | first[2]), 9))
+    return want
+
+
 def test_repeated_lines(docs, no_docs, texts):
-    lines = []
-    for i in sorted(texts):
-        for k, line in enumerate((texts[i] or "").split("\n") if texts[i] is not None else []):
-            if tokens := re.split("[ \t-\r]+", line.strip(" \t\r\x0b\x0c")):
-                lines.append((i, k, grams([t for t in tokens if t])))
-    want = {(i, k) for n, (i, k, s) in enumerate(lines) if any(similar(s, earlier) for _, _, earlier in lines[:n])}
+    want = earliest_matches(texts)
     repeated = line_dedup.repeated_lines(docs)
-    found = {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in repeated.collect()}
-    held = {(i, k): s for i, k, s in lines}
-    assert set(found) == want
-    assert all(first < line and similar(held[first], held[line]) for line, first in found.items())
+    assert {(r.doc_id, r.line): (r.first_doc_id, r.first_line, round(r.similarity, 9)) for r in repeated.collect()} == want
     rows = {r.doc_id: r for r in line_dedup.lines_per_document(docs, repeated).collect()}
     assert all(rows[i].n_removed == sum(d == i for d, _ in want) for i in texts)
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, repeated).collect()}
@@ -112,7 +118,20 @@ def test_repeated_lines_with_any_id(spark):
     rows = [(2**62, f"\n{line}"), (-5, line + " thirteen"), (2**62 + 1, "x\n" * 5 + line)]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.line) for r in found} == {(2**62, 1), (2**62 + 1, 1), (2**62 + 1, 2), (2**62 + 1, 3), (2**62 + 1, 4), (2**62 + 1, 5)}
-    assert all((r.first_doc_id, r.first_line) in {(-5, 0), (2**62, 1), (2**62 + 1, 0)} for r in found)
+    assert all((r.first_doc_id, r.first_line) in {(-5, 0), (2**62 + 1, 0)} for r in found)
+
+
+def test_repeated_lines_with_texts(spark):
+    # Lines made up for the test: chains of ever longer lines, and few words in many mixtures.
+    draw = random.Random(3)
+    mixed = ["\n".join(" ".join(draw.choices("abcdefg", k=draw.randrange(9))) for _ in range(12)) for _ in range(25)]
+    chain = ["\n".join(" ".join(f"w{i}" for i in range(n)) for n in range(1, 40))] * 2
+    rows = dict(enumerate(["RATES ROSE IN MAY", "\n-- \nRates rose in May again.", None, "", *mixed, *chain, "in, may: rates ROSE"]))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows.items()], "doc_id bigint, text string, match string, uses int")
+    found = line_dedup.with_texts(docs, line_dedup.repeated_lines(docs)).collect()
+    assert {(r.doc_id, r.line_no - 1): (r.match_doc_id, r.match_line_no - 1, round(r.similarity, 9)) for r in found} == earliest_matches(rows)
+    assert (found := {(r.doc_id, r.line_no): r for r in found})[1, 3].line == "Rates rose in May again."
+    assert (found[1, 3].match_line, found[1, 3].similarity) == ("RATES ROSE IN MAY", 0.8)
 
 
 def test_exact_duplicates_with_small_filters(spark, docs, monkeypatch):
