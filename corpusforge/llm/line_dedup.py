@@ -58,9 +58,10 @@ def _rarity(sets: DataFrame) -> Column:
     return F.split(F.lit(",".join(ranks)), ",").cast("array<bigint>")
 
 
-def _rare_words(sets: DataFrame, percent: int) -> DataFrame:
-    """Every line with its rarest words in order, as many as it must share one
-    of with any line similar enough."""
+def _distinct_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Every distinct set of words: id (in the order of first), first (the place
+    of its earliest line), content, copies, size and rare, its rarest words in
+    order, as many as it must share one of with any set similar enough."""
     rarity = _rarity(sets)
 
     def rank(word: Column) -> Column:
@@ -68,18 +69,23 @@ def _rare_words(sets: DataFrame, percent: int) -> DataFrame:
 
     kept = F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9).cast("int") + 1
     rare = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), kept)
-    return materialize(sets.select("doc_id", "line", "content", "size", rare.alias("rare")), "rare-words")
+    rows = sets.select("content", F.struct("doc_id", "line").alias("first"), "size", rare.alias("rare")).groupBy("content")
+    rows = rows.agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("rare").alias("rare"))
+    return materialize(rows.sort("first").withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``pairs`` (content, earlier) whose lines are similar enough, with
-    their similarity."""
-    first = broadcast_if_small(materialize(pairs.select("earlier").distinct(), "earlier-lines"), BROADCAST_ROWS)
-    others = sets.select(F.col("content").alias("earlier"), F.col("words").alias("other")).join(first, "earlier", "left_semi")
-    both = sets.join(broadcast_if_small(pairs, BROADCAST_ROWS), "content").join(others, "earlier")
-    both = both.select(*pairs.columns, F.size(F.array_intersect("words", "other")).alias("shared"), (F.size("words") + F.size("other")).alias("sizes"))
+def _similar(pairs: DataFrame, kinds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``pairs`` (id, earlier) whose sets are similar enough, with their
+    similarity."""
+    ids = pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct()
+    wanted = materialize(kinds.join(broadcast_if_small(ids, BROADCAST_ROWS), "id", "left_semi").select("id", "first.*"), "compared-lines")
+    words = _write_sets(sets.join(broadcast_if_small(wanted, BROADCAST_ROWS), ["doc_id", "line"]).select("id", "words"), "compared-words")
+    others = words.select(F.col("id").alias("earlier"), F.col("words").alias("other"))
+    both = words.join(broadcast_if_small(pairs, BROADCAST_ROWS), "id").join(others, "earlier")
+    both = both.select("id", "earlier", F.size(F.array_intersect("words", "other")).alias("shared"), (F.size("words") + F.size("other")).alias("sizes"))
     either = F.col("sizes") - F.col("shared")
-    return both.filter(100 * F.col("shared") >= percent * either).select(*pairs.columns, (F.col("shared") / either).alias("similarity"))
+    similar = both.filter(100 * F.col("shared") >= percent * either)
+    return materialize(similar.select("id", "earlier", (F.col("shared") / either).alias("similarity")), "similar-lines")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -97,50 +103,42 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     first of the lists it is filed in, then only with sets that are earlier
     than its match, so a large group of near copies is not compared in pairs.
     """
-    lines = _word_sets(docs.select("doc_id", "text"))
-    rare = _rare_words(lines, percent)
-    place = F.struct("doc_id", "line")
-    contents = materialize(rare.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
+    sets = _word_sets(docs.select("doc_id", "text"))
+    kinds = _distinct_sets(sets, percent)
 
     # Sets of sizes x and y need an overlap of percent / (100 + percent) * (x + y), so the
-    # rank of the first word that two lines share bounds the size of the other.
+    # rank of the first word that two sets share bounds the size of the other.
     reach = F.floor((100 + percent) * (F.col("size") - F.col("rank")) / percent - F.col("size") + 1e-6).cast("int")
-    posting = rare.select("content", "size", F.posexplode("rare").alias("rank", "word")).withColumn("reach", reach)
-    shared = posting.groupBy("word").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.min("size").alias("least"))
-    shared = broadcast_if_small(materialize(shared.filter("a < b").select("word", "least"), "shared-words"), BROADCAST_ROWS)
-    member = posting.join(shared, "word").filter("reach >= least").groupBy("word", "content")
-    member = member.agg(*(F.min(c).alias(c) for c in ("size", "rank", "reach"))).join(contents.drop("copies"), "content")
-    member = materialize(member, "line-lists")
-    wanted = broadcast_if_small(member.select("first.*").distinct(), BROADCAST_ROWS)
-    sets = _write_sets(lines.join(wanted, ["doc_id", "line"], "left_semi").select("content", "words"), "line-sets")
-
-    x, y = member.alias("x"), member.groupBy("word").agg(F.min(F.struct("first", "content", "size", "reach")).alias("y"))
-    meet = F.expr("x.word = hub.word and y.first < x.first and x.size <= y.reach and y.size <= x.reach")
-    stars = x.join(y.alias("hub"), meet).select(F.col("x.content").alias("content"), F.col("y.content").alias("earlier"), F.col("y.first").alias("match"))
-    stars = materialize(stars.groupBy("content", "earlier").agg(F.min("match").alias("match")), "first-pairs")
-    found = materialize(_similar(stars, sets, percent), "first-matches")
+    posting = kinds.select("id", "size", F.posexplode("rare").alias("rank", "word")).withColumn("reach", reach)
+    begins = posting.groupBy("word").agg(F.min(F.struct("id", "size", "reach")).alias("y"), F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
+    begins = broadcast_if_small(materialize(begins.filter("n > 1").drop("n"), "list-begins"), BROADCAST_ROWS)
+    member = posting.join(begins, "word").filter("reach >= least and y.id < id")
+
+    near = member.filter("size <= y.reach and y.size <= reach")
+    near = materialize(near.select("id", F.col("y.id").alias("earlier")).distinct(), "first-pairs")
+    found = _similar(near, kinds, sets, percent)
 
     # What is left to compare: members of a list whose first is earlier than their match.
-    best = found.groupBy("content").agg(F.min("match").alias("match"))
-    begins = member.groupBy("word").agg(F.min("first").alias("begin"))
-    left = member.join(best, "content", "left").withColumn("until", F.coalesce("match", "first")).drop("match")
-    left = materialize(left.join(begins, "word").filter("begin < until"), "open-lines")
-    x, y = left.alias("x"), member.alias("y")
-    meet = F.expr("x.word = y.word and y.first < x.until and x.size <= y.reach and y.size <= x.reach")
+    best = found.groupBy("id").agg(F.min("earlier").alias("match"))
+    left = member.join(broadcast_if_small(best, BROADCAST_ROWS), "id", "left").withColumn("until", F.coalesce("match", "id"))
+    lists = materialize(left.select("word", "id", "size", "rank", "reach", "until", F.col("y.id").alias("begin")), "line-lists")
+    x, y = lists.filter("begin < until").alias("x"), lists.alias("y")
+    meet = F.expr("x.word = y.word and y.id < x.until and x.size <= y.reach and y.size <= x.reach")
+    # Shared words beyond those counted come after the last of them.
     most = F.count(F.lit(1)) + F.least(F.min("x.size") - F.max("x.rank"), F.min("y.size") - F.max("y.rank")) - 1
-    rest = x.join(y, meet).groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("earlier")).agg(
-        F.min("y.first").alias("match"), most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes")
-    )
-    rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("content", "earlier", "match")
-    rest = rest.join(stars.select("content", "earlier"), ["content", "earlier"], "left_anti")
-    found = found.unionByName(_similar(materialize(rest, "other-pairs"), sets, percent))
-
-    matched = found.groupBy("content").agg(F.min(F.struct("match", "similarity")).alias("best"))
-    contents = contents.join(matched, "content", "left").filter("copies > 1 or best is not null")
-    contents = contents.select("content", "copies", F.coalesce("best.match", "first").alias("earlier"), F.coalesce("best.similarity", F.lit(1.0)).alias("similarity"))
-    rows = attach_group(rare.select("doc_id", "line", "content"), materialize(contents, "repeated-lines"), "content", "copies", rare.count())
-    rows = rows.filter(F.col("earlier") < place)
-    return rows.select("doc_id", "line", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line"), "similarity")
+    rest = x.join(y, meet).groupBy(F.col("x.id").alias("id"), F.col("y.id").alias("earlier"))
+    rest = rest.agg(most.alias("most"), (F.min("x.size") + F.min("y.size")).alias("sizes"))
+    rest = rest.filter(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("id", "earlier").join(near, ["id", "earlier"], "left_anti")
+    found = found.unionByName(_similar(materialize(rest, "other-pairs"), kinds, sets, percent))
+
+    earlier = kinds.select(F.col("id").alias("earlier"), F.col("first").alias("match"))
+    best = found.groupBy("id").agg(F.min(F.struct("earlier", "similarity")).alias("best")).select("id", "best.*")
+    best = best.join(earlier, "earlier").drop("earlier")
+    rows = kinds.select("id", "content", "copies", "first").join(best, "id", "left").filter("copies > 1 or match is not null")
+    rows = rows.select("content", "copies", F.coalesce("match", "first").alias("match"), F.coalesce("similarity", F.lit(1.0)).alias("similarity"))
+    rows = attach_group(sets.select("doc_id", "line", "content"), materialize(rows, "repeated-lines"), "content", "copies", sets.count())
+    rows = rows.filter(F.col("match") < F.struct("doc_id", "line"))
+    return rows.select("doc_id", "line", F.col("match.doc_id").alias("first_doc_id"), F.col("match.line").alias("first_line"), "similarity")
 
 
 def with_texts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
