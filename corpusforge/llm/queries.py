@@ -13,6 +13,7 @@ from corpusforge.llm import (
     held_items,
     language,
     line_dedup,
+    line_matches,
     ngram_join,
     packing,
     passages,
@@ -91,10 +92,10 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.lines_per_document(docs, line_dedup.repeated_lines(docs))
 
 
-def line_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def matched_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that nearly repeats an earlier line, with the line it matches."""
     docs = read_table(spark, sf_dir, "documents")
-    return line_dedup.with_texts(docs, line_dedup.repeated_lines(docs))
+    return line_matches.with_texts(docs, line_matches.line_matches(docs))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
