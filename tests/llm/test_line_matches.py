@@ -42,3 +42,19 @@ def test_matches_with_texts(spark):
     assert {(r.doc_id, r.line_no - 1): (r.match_doc_id, r.match_line_no - 1, round(r.similarity, 9)) for r in found} == earliest_matches(rows)
     assert (found := {(r.doc_id, r.line_no): r for r in found})[1, 3].line == "Rates rose in May again."
     assert (found[1, 3].match_line, found[1, 3].similarity) == ("RATES ROSE IN MAY", 0.8)
+
+
+def test_lines_that_share_single_words_are_not_compared(spark, monkeypatch):
+    """Of unrelated lines, made up for the test, hardly any is kept for comparison."""
+    draw = random.Random(5)
+    rows = [(i, "\n".join(" ".join(f"w{draw.randrange(20000)}" for _ in range(30)) for _ in range(10))) for i in range(200)]
+    written = {}
+
+    def count(df, purpose="stage"):
+        written[purpose] = (df := materialize(df, purpose)).count()
+        return df
+
+    materialize = line_matches.materialize
+    monkeypatch.setattr(line_matches, "materialize", count)
+    assert line_matches.line_matches(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
+    assert written["distinct-lines"] == 2000 and written["first-pairs"] + written["other-pairs"] + written["line-lists"] < 400
