@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,11 +78,6 @@ def _segments(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id bigint, start int, count int, phrase bigint, body bigint")
 
 
-def _place(doc_id: np.ndarray, body: np.ndarray) -> np.ndarray:
-    """One hash for a segment's content and its document."""
-    return mix(body ^ mix(doc_id.astype(np.int64).astype(np.uint64))).view(np.int64)
-
-
 def _windows_to_compare(docs: DataFrame, window: int, wanted: np.ndarray) -> DataFrame:
     """doc_id, start and hash of the windows in segments that ``wanted`` may hold."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -93,7 +87,7 @@ def _windows_to_compare(docs: DataFrame, window: int, wanted: np.ndarray) -> Dat
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for at, texts in slices(batch.column(1)):
                 found = Segments(texts, window)
-                chosen = bloom.contains(shared.value, _place(ids[at + found.text], found.body))
+                chosen = bloom.contains(shared.value, ids[at + found.text] ^ found.body.view(np.int64))
                 count = found.count[chosen]
                 step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 word = np.repeat(found.start[chosen], count) + step
@@ -123,11 +117,7 @@ def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     varied = bodies.groupBy("phrase").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1").select("phrase")
     compare = materialize(bodies.join(varied, "phrase", "left_semi").select("doc_id", "body"), "segments-to-compare")
 
-    @F.pandas_udf("bigint")
-    def place(doc_id: pd.Series, body: pd.Series) -> pd.Series:
-        return pd.Series(_place(doc_id.to_numpy(), body.to_numpy(np.int64).view(np.uint64)))
-
-    wanted = bloom.build(compare.select(place("doc_id", "body").alias("h")), compare.count())
+    wanted = bloom.build(compare.select(F.col("doc_id").bitwiseXOR(F.col("body")).alias("h")), compare.count())
     windows = materialize(_windows_to_compare(docs, window, wanted), "windows")
     again = windows.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h")
     single = windows.join(materialize(again, "repeated-windows"), "h").select("doc_id", "start", F.lit(1).alias("count"))
@@ -149,20 +139,20 @@ def remove_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2), strict=True):
-                words = (text.as_py() or b"").split()
-                total = len(words)
-                if found.is_valid:
-                    change = np.zeros(total + 1, np.int64)
-                    start, count = (found.values.field(k).to_numpy() for k in (0, 1))
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + count + window - 1, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                out.append((total, total - len(words), b" ".join(words).decode()))
-            columns = zip(*out, strict=True) if out else [[], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.string())
-            yield pa.record_batch([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                                  ["doc_id", "n_words", "n_removed", "text"])
+            for at, texts in slices(batch.column(1)):
+                out = []
+                for text, found in zip(texts.cast(pa.binary()), batch.column(2).slice(at, len(texts)), strict=True):
+                    words = (text.as_py() or b"").split()
+                    total = len(words)
+                    if found.is_valid:
+                        change = np.zeros(total + 1, np.int64)
+                        start, count = (found.values.field(k).to_numpy() for k in (0, 1))
+                        np.add.at(change, start, 1)
+                        np.add.at(change, start + count + window - 1, -1)
+                        words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+                    out.append((total, total - len(words), b" ".join(words).decode()))
+                kinds = (pa.int64(), pa.int64(), pa.string())
+                columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
+                yield pa.record_batch([batch.column(0).slice(at, len(texts)), *columns], ["doc_id", "n_words", "n_removed", "text"])
 
     return rows.mapInArrow(remove, "doc_id bigint, n_words bigint, n_removed bigint, text string")

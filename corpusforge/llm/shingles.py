@@ -98,9 +98,10 @@ class Words:
         return mix(out)
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20):
+def slices(texts: pa.Array, most_bytes: int = 1 << 19):
     """Cut a batch into runs of texts of about ``most_bytes``, so that the work
-    arrays of a run stay small; a longer single text is a run of its own."""
+    arrays of a run, some 40 times as large, stay small; a longer single text is
+    a run of its own."""
     _, offsets = text_buffer(texts)
     at = 0
     while at < len(texts):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
-from corpusforge.llm import exact_dedup, groups, line_dedup, ngram_join, passages
+import pyarrow as pa
+
+from corpusforge.llm import exact_dedup, groups, line_dedup, ngram_join, passages, shingles
 from tests.llm.conftest import prose
 
 
@@ -107,6 +110,19 @@ def test_repeated_passages(docs, no_docs, texts):
     assert passages.remove_repeated(no_docs).count() == 0
 
 
+def test_passages_of_a_large_batch_take_little_memory():
+    texts = pa.array([prose(i, 400) for i in range(20)] * 200)
+    assert texts.nbytes > 8e6
+    tracemalloc.start()
+    try:
+        found = sum(len(passages.Segments(part, 35).start) for _, part in shingles.slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 200 * len(passages.Segments(texts[:20], 35).start)
+    assert peak < 40e6
+
+
 def test_repeated_lines_with_any_id(spark):
     line = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(2**62, f"\n{line}"), (-5, line + " thirteen"), (2**62 + 1, "x\n" * 5 + line)]
