@@ -6,14 +6,18 @@ import os
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import ascii_letters, punctuation
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusforge.llm.shingles import slices, text_buffer
 from corpusforge.sources.tables import materialize
 
 #: Sequences that one task fills; more make less waste at a task's end.
@@ -21,8 +25,14 @@ SEQUENCES_PER_TASK = 16_384
 #: Bins that stay open at a time in a task: enough for all it fills, as a bin
 #: that closes early stays partly empty.
 OPEN_BINS = 2 * SEQUENCES_PER_TASK
-#: Words whose ids a worker keeps; the longest word that it keeps.
-WORDS_KEPT, WORD_CHARS = 1_200_000, 40
+#: Strings whose ids a worker keeps; the longest one that it keeps.
+STRINGS_KEPT, STRING_CHARS = 500_000, 40
+#: Bytes of text that are cut and looked up at a time.
+SLICE_BYTES = 1 << 23
+_SPACE, _LETTER, _SIGN = np.zeros((3, 256), bool)
+_SPACE[[32, *range(9, 14)]] = True
+_LETTER[[*ascii_letters.encode()]] = True
+_SIGN[[*(set(punctuation.encode()) - set(b"<|>[]_-"))]] = True  # those stand in special tokens
 
 
 @lru_cache(maxsize=2)
@@ -32,27 +42,49 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition), {}
 
 
-def encode_words(definition: str, texts: Iterable[str]) -> Iterator[bytes]:
-    """Token ids of each text as little-endian 32-bit values.
+def cut_strings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Short strings that make up the texts, and the first one of each text
+    with the end of the last. A string starts at white space and where an ASCII
+    letter meets a sign, so that a word is the same before a comma or a stop."""
+    data, offsets = text_buffer(texts)
+    starts = np.zeros(len(data) + 1, bool)
+    space = _SPACE[data]
+    starts[1:-1] = (space[1:] & ~space[:-1]) | (_LETTER[data[:-1]] & _SIGN[data[1:]])
+    starts[offsets] = True
+    at = np.flatnonzero(starts)
+    strings = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+    return strings, np.searchsorted(at, offsets)
 
-    For tokenizers that treat white space only as a separator: each piece
-    between blanks is encoded once per worker and then looked up.
+
+def encode_texts(definition: str, texts: pa.Array) -> Iterator[bytes]:
+    """Token ids of each text as little-endian 32-bit values; null is empty.
+
+    For tokenizers that treat white space only as a separator and never join a
+    letter to a sign after it: each string between such places is encoded once
+    per worker and then looked up.
     """
     tokenizer, known = _tokenizer(definition)
-    for text in texts:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > WORDS_KEPT:
+    for _, part in slices(texts, SLICE_BYTES):
+        strings, first = cut_strings(part)
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [s for s in distinct if s not in known]
+        if len(known) + len(new) > STRINGS_KEPT:  # keep those that are still in use
+            used = {s: known[s] for s in distinct if s in known}
             known.clear()
-            new = list(dict.fromkeys(words))
+            known.update(used)
         for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        yield b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > WORD_CHARS:
-                del known[word]
+            some = new[i : i + 10_000]
+            for string, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                ids = found.ids
+                known[string] = struct.pack(f"<{len(ids)}I", *ids)
+        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[first].tolist() if len(ids) else [0] * len(first)
+        data = memoryview(ids.buffers()[2] or b"")
+        yield from (bytes(data[a:b]) for a, b in pairwise(ends))
+        for string in new:
+            if len(string) > STRING_CHARS:
+                del known[string]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -68,14 +100,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
             rows = []
-            texts = (t.as_py() or "" for t in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_words(definition.value, texts), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(definition.value, batch.column(1)), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema)
+        pa.default_memory_pool().release_unused()  # the worker stays, and later steps need the room
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"

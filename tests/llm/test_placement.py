@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpusforge.llm import packing, sharding
@@ -72,3 +73,25 @@ def test_packing_round_trip(docs, no_docs, texts):
         assert at <= capacity
     assert len(sequences) <= -(-sum(r.length for r in rows) // capacity) + 1
     assert packing.pack_documents(no_docs, file).count() == 0
+
+
+def test_ids_are_those_of_the_whole_text():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    file = os.path.join(folder, "word_bpe_49k.json")
+    # Made up for the test: signs, marks and special tokens beside letters.
+    texts = ["It's he'll, don't! x's. ''s 'tis'", "a.b,c-d (e) f's'", " \t lead\r\n\x0btail \x1c x\x85y ", None, "", "É. İ. ΑΣ. क़. é. e.́ ≠ a≠",
+             "x<|endoftext|>. <|startoftext|>, end|> [a]", "12.5% 3,000 ½. ²,", "no-break\xa0space. wide", "same, same. same; " * 50, "w" * 90 + "."]
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as definition:
+        found = list(packing.encode_texts(definition.read(), pa.array(texts)))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_is_one_string_whatever_sign_follows():
+    strings, first = packing.cut_strings(pa.array(["so, so. so", None, "so!"]))
+    assert strings.to_pylist() == ["so", ",", " so", ".", " so", "so", "!"] and first.tolist() == [0, 5, 5, 7]
+    assert packing.cut_strings(pa.array(["<|im_start|>"]))[0].to_pylist() == ["<|im_start|>"]
