@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow as pa
 
 from corpusforge.llm import exact_dedup, groups, line_dedup, ngram_join, passages, shingles
+from corpusforge.sources.tables import materialize
 from tests.llm.conftest import prose
 
 
@@ -131,6 +132,19 @@ def test_repeated_lines_with_any_id(spark):
     assert all((r.first_doc_id, r.first_line) in {(-5, 0), (2**62, 1), (2**62 + 1, 0)} for r in found)
 
 
+def test_repeated_lines_uses_built_in_functions_only(docs, monkeypatch):
+    plans = []
+
+    def written(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(line_dedup, "materialize", written)
+    plans.append(line_dedup.repeated_lines(docs)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 5
+    assert not any(name in plan for plan in plans for name in ("Python", "Pandas", "Arrow"))
+
+
 def test_exact_duplicates_with_small_filters(spark, docs, monkeypatch):
     """More rows than a filter holds are split, so unique rows still pass by."""
     want = {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()}
