@@ -2,9 +2,8 @@
 
 Spans are grouped by page first; a page holds a bounded number of spans, so
 even a document with a very large share of all spans is spread over many
-tasks. Pages are then joined into fixed ranges of pages, and the ranges into
-the document, so no task gathers more than one range of page strings before
-the final concatenation.
+tasks. Each of these tasks collects its pages of a document before they are
+shuffled, so page texts move once, to where the document is put together.
 """
 
 from __future__ import annotations
@@ -96,18 +95,9 @@ def document_text(
     table of canonical URLs), only those documents are assembled.
     """
     pages = canonical_pages(spans, margin, base, only).withColumn("text", F.translate("text", "\n\r\t", "   "))
-    ranges = pages.groupBy("url", F.floor(F.col("page_no") / PAGES_PER_RANGE).alias("_range")).agg(
+    docs = pages.groupBy("url").agg(
         F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_p"),
-        F.count(F.lit(1)).alias("_n"),
-    ).select(
-        "url",
-        "_range",
-        "_n",
-        F.array_join(F.array_remove(F.transform("_p", lambda p: p["text"]), ""), " ").alias("_t"),
+        F.count(F.lit(1)).alias("n_pages"),
     )
-    docs = ranges.groupBy("url").agg(
-        F.array_sort(F.collect_list(F.struct("_range", "_t"))).alias("_r"),
-        F.sum("_n").alias("n_pages"),
-    )
-    joined = F.array_join(F.array_remove(F.transform("_r", lambda r: r["_t"]), ""), " ")
-    return docs.select("url", F.col("n_pages").cast("bigint"), clean_joined_text(joined).alias("text"))
+    joined = F.array_join(F.array_remove(F.transform("_p", lambda p: p["text"]), ""), " ")
+    return docs.select("url", "n_pages", clean_joined_text(joined).alias("text"))

@@ -89,6 +89,23 @@ def test_a_long_list_of_documents_meets_assembled_pages(spark, folder, monkeypat
     assert few == {tuple(r) for r in pdf.document_text(spans, only=wanted).collect()} and len(few) == 5
 
 
+def test_page_texts_are_shuffled_once(spark, folder):
+    plan = _plan(Q.pdf_document_text(spark, folder))
+    assert plan.count("Exchange hashpartitioning") == 2, plan  # spans to their page, pages to their document
+
+
+def test_documents_join_their_pages_in_order(spark):
+    page = "url string, page_no int, page_height double, span_no int, y_bottom double, y_top double, text string"
+    rows = [(url, n, 792.0, 0, 400.0, 410.0, text) for url, n, text in (
+        *(("/files/long.pdf", n, f"p{n}") for n in (700, 2, 255, 256, -1, 257)), ("https://www.centralbank.example/files/long.pdf", 3, "a\tb ."),
+        ("/files/long.pdf", 4, ""), ("/files/empty.pdf", 1, ""), ("/files/empty.pdf", 300, ""), (None, 1, "x"), (None, 2, "y"),
+    )]
+    found = pdf.document_text(spark.createDataFrame([*rows, *rows], page))  # each span comes twice and counts once
+    assert {r.url and r.url.rsplit("/", 1)[1]: (r.n_pages, r.text) for r in found.collect()} == {
+        "long.pdf": (8, "p-1 p2 a b. p255 p256 p257 p700"), "empty.pdf": (2, ""), None: (2, "x y"),
+    }
+
+
 def test_ingest_leaves_out_stored_documents(spark, folder):
     inputs = [read_table(spark, folder, name) for name in ("snapshots", "pdf_spans", "crawl_seeds")]
     url = canonical_url(F.col("url_raw")).alias("url")
