op11_hard_negatives: score the rows of a cell for many anchors at once

Symptom: mining hard negatives took 770 CPU seconds a GB on 0.02 GB, 417 of them in Python.
Evidence: a profile of one block shows most of the time in scoring. Each anchor copied the rows of its cells anew and multiplied them with one vector only.
Fix: anchors of near cells search a block together. Cells are still visited by their bounds, but each row is read once for up to 256 anchors and scored by one matrix product.
Effect: at 0.6 GB of input CPU 254 -> 252 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1839 -> 596 s, shuffle 0.77 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 86 -> 13 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 0.6 GB of input CPU 245 -> 212 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ nearly as high with an anchor as its positives do.
 Rows are indexed by an inverted multi-index: the first and the second half of
 the vectors have a codebook each, and a cell holds the rows with one code in
 each. A search visits cells from the highest bound on their scores down and
-stops once no unseen cell can change the result, so results are exact.
+stops once no unseen cell can change the result, so results are exact. Near
+anchors search together, so a cell is read once for all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +31,10 @@ CELL_ROWS, MOST_CODES = 256, 1024
 #: Rows in a block of the index at most and, with few rows, at least; blocks
 #: that few rows are spread over; anchors that search a block together.
 MOST_ROWS, LEAST_ROWS, BLOCKS, ANCHORS = 1 << 17, 1 << 12, 64, 1 << 14
-#: Rows that a search scores at once at first.
-CHUNK = 512
+#: Rows that a search scores at once, and anchors that it scores them for.
+CHUNK, TOGETHER = 512, 256
 _ANY = 1 << 62
+_MOST = np.iinfo(np.int64).max
 
 
 def cells_by_bound(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[float, int, int]]:
@@ -70,53 +73,73 @@ class CellIndex:
         starts = np.flatnonzero(np.diff(cell, prepend=-1))
         self.rows = dict(zip(cell[starts].tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(cell)], strict=True), strict=True))
 
-    def search(self, anchor: int, label: int, vector: np.ndarray, same: bool, windows: list[tuple[int, int]], n: int):
-        """For each window of scores (low, high), the positions in the block
-        of the first n rows in it and their scores, best first. Rows have the
-        anchor's label if ``same``, and another one otherwise."""
+    def search(self, anchors: np.ndarray, labels: np.ndarray, vectors: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray, n: int):
+        """The first n rows in each window of scores of some near anchors.
+
+        ``low`` and ``high`` have a row for each anchor and a column for each
+        window. Rows have the anchor's label if ``same``, and another one
+        otherwise. For each window, yields the places of the anchors, the
+        positions of the rows in the block and their scores, best first.
+        """
         bounds = []
         for part, centre, radius in self.halves:
-            half = vector[part].astype(np.float64)
-            bound = centre @ half + radius * np.linalg.norm(half)
-            order = np.argsort(-bound)
-            bounds.append((order, bound[order]))
-        (first, first_bound), (second, second_bound) = bounds
-        need = [low for low, _ in windows]
-        low, high = min(need), max(high for _, high in windows)
-        at, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting, size, chunk = [], 0, CHUNK
-
-        def score() -> None:
-            nonlocal at, scores
-            rows = np.concatenate([np.arange(a, b) for a, b in waiting])
-            rows = rows[(self.labels[rows] == label) == same]
-            found = (self.vectors[rows] @ vector).astype(np.int64)
-            fits = (found >= low) & (found <= high)
-            if same:
-                fits &= self.ids[rows] != anchor
-            at, scores = np.concatenate([at, rows[fits]]), np.concatenate([scores, found[fits]])
-            for k, (least, most) in enumerate(windows):
-                inside = scores[scores <= most]
-                if len(inside) >= n:
-                    need[k] = max(least, int(np.partition(inside, -n)[-n]))
-
-        for bound, i, j in cells_by_bound(first_bound, second_bound):
-            if bound + 1 + 1e-9 * abs(bound) < min(need):  # leaves room for rounding
+            half = vectors[:, part].astype(np.float64)
+            bounds.append(half @ centre.T + np.linalg.norm(half, axis=1)[:, None] * radius)
+        most = [b.max(axis=0) for b in bounds]
+        first, second = (np.argsort(-m) for m in most)
+        # A row counts if it scores more than the last of the n so far, or as much with a smaller id.
+        need, last = low.copy(), np.full_like(low, _MOST)
+        best = [(np.zeros(0, np.int64),) * 3 for _ in range(low.shape[1])]
+
+        def add(k: int, who: np.ndarray, at: np.ndarray, scores: np.ndarray) -> None:
+            """Take rows into window k and keep the first n of each anchor."""
+            fits = (scores <= high[who, k]) & ((scores > need[who, k]) | (scores == need[who, k]) & (self.ids[at] < last[who, k]))
+            if fits.any():
+                who, at, scores = (np.concatenate([old, new[fits]]) for old, new in zip(best[k], (who, at, scores), strict=True))
+                order = np.lexsort((self.ids[at], -scores, who))
+                who, at, scores = who[order], at[order], scores[order]
+                rank = np.arange(len(who)) - np.searchsorted(who, who)
+                best[k] = tuple(x[rank < n] for x in (who, at, scores))
+                full = rank == n - 1
+                need[who[full], k], last[who[full], k] = scores[full], self.ids[at[full]]
+
+        def score(cells: list[tuple[int, int]], spans: list[tuple[int, int]]) -> None:
+            i, j = np.array(cells).T
+            bound = (bounds[0][:, i] + bounds[1][:, j]).max(axis=1)
+            near = np.flatnonzero(_may_reach(bound, need.min(axis=1)))
+            found = np.concatenate([np.arange(a, b) for a, b in spans])
+            for start in range(0, len(found) if len(near) else 0, CHUNK):
+                rows = found[start : start + CHUNK]
+                scores = vectors[near] @ self.vectors[rows].T
+                fits = (self.labels[rows] == labels[near, None]) == same
+                fits &= (scores >= need[near].min(axis=1)[:, None]) & (scores <= high[near].max(axis=1)[:, None])
+                if same:
+                    fits &= self.ids[rows] != anchors[near, None]
+                who, at = np.nonzero(fits)
+                for k in range(len(best)):
+                    add(k, near[who], rows[at], scores[who, at].astype(np.int64))
+
+        cells, spans, size = [], [], 0
+        for bound, i, j in cells_by_bound(most[0][first], most[1][second]):
+            if not _may_reach(bound, need.min()):
                 break
-            rows = self.rows.get(int(first[i]) * len(second) + int(second[j]))
+            cell = int(first[i]), int(second[j])
+            rows = self.rows.get(cell[0] * len(second) + cell[1])
             if rows:
-                waiting.append(rows)
+                cells.append(cell)
+                spans.append(rows)
                 size += rows[1] - rows[0]
-            if size >= chunk:
-                score()
-                waiting, size, chunk = [], 0, 2 * chunk
-        if waiting:
-            score()
-        order = np.lexsort((self.ids[at], -scores))
-        at, scores = at[order], scores[order]
-        for least, most in windows:
-            chosen = np.flatnonzero((scores >= least) & (scores <= most))[:n]
-            yield at[chosen], scores[chosen]
+            if size >= CHUNK:
+                score(cells, spans)
+                cells, spans, size = [], [], 0
+        if cells:
+            score(cells, spans)
+        yield from best
+
+
+def _may_reach(bound, score):
+    """Whether scores with this bound can be as high; leaves room for rounding."""
+    return bound + 1 + 1e-9 * np.abs(bound) >= score
 
 
 def _matrix(vectors: pa.ChunkedArray, rows: int) -> np.ndarray:
@@ -129,22 +152,31 @@ def _matrix(vectors: pa.ChunkedArray, rows: int) -> np.ndarray:
 def _search_block(same: bool, n: int):
     """Function of one block of the index and some anchors that finds the best
     rows of the block for each window of each anchor."""
+    schema = pa.schema([(c, pa.int64()) for c in ("anchor_id", "positive_id", "positive_score", "id", "score")])
 
     def run(block: pa.Table, anchors: pa.Table) -> pa.Table:
         found = []
         if len(block) and len(anchors):
             codes = tuple(block[c].to_numpy() for c in ("first", "second"))
             index = CellIndex(block["id"].to_numpy(), block["label"].to_numpy(), _matrix(block["vector"], len(block)), codes)
+            anchors = anchors.sort_by([("first", "ascending"), ("second", "ascending")])
             vectors = _matrix(anchors["vector"], len(anchors))
             if vectors.dtype != index.vectors.dtype:
                 vectors, index.vectors = vectors.astype(np.int64), index.vectors.astype(np.int64)
-            rows = zip(*(anchors[c].to_pylist() for c in ("id", "label", "windows")), vectors, strict=True)
-            for anchor, label, windows, vector in rows:
-                spans = [(w["low"], w["high"]) for w in windows]
-                for window, (at, scores) in zip(windows, index.search(anchor, label, vector, same, spans, n), strict=True):
-                    found += [(anchor, window["positive"], window["score"], i, s) for i, s in zip(index.ids[at].tolist(), scores.tolist(), strict=True)]
-        columns = list(zip(*found, strict=True)) or [[]] * 5
-        return pa.table([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "positive_id", "positive_score", "id", "score"])
+            ids, labels = (anchors[c].to_numpy() for c in ("id", "label"))
+            windows = anchors["windows"].combine_chunks()
+            count = pc.list_value_length(windows).to_numpy()
+            begin, windows = np.cumsum(count) - count, pa.Table.from_struct_array(windows.flatten())
+            # A missing window has no score between its ends.
+            low, high = np.full((len(ids), count.max()), _MOST), np.full((len(ids), count.max()), -_MOST)
+            for ends, name in ((low, "low"), (high, "high")):
+                ends[np.arange(count.max()) < count[:, None]] = windows[name].to_numpy()
+            for start in range(0, len(ids), TOGETHER):
+                some = slice(start, start + TOGETHER)
+                for k, (who, at, scores) in enumerate(index.search(ids[some], labels[some], vectors[some], same, low[some], high[some], n)):
+                    window = windows.select(["positive", "score"]).take(begin[some][who] + k)
+                    found.append(pa.table([ids[some][who], *window.columns, index.ids[at], scores], schema=schema))
+        return pa.concat_tables(found) if found else schema.empty_table()
 
     return run
 
@@ -203,7 +235,7 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     index = vectors.repartitionByRange(blocks, "first", "second", "id").withColumn("block", F.spark_partition_id())
     index = materialize(index, "vector-index")
     last = index.agg(F.max("block")).first()[0] or 0
-    anchors = index.filter("anchor").select("id", "label", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+    anchors = index.filter("anchor").select("id", "label", "vector", "first", "second", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
     anchors = materialize(anchors, "anchors")
 
     def search(queries: DataFrame, same: bool, n: int) -> DataFrame:

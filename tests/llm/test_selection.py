@@ -64,6 +64,44 @@ def test_hard_negatives(spark, monkeypatch):
     assert mining.hard_negatives(table.limit(0), anchor).count() == 0
 
 
+def _search(same, low, high, rows=3000, near=0):
+    """Search a block for 64 of its rows; returns what is found and how many
+    rows of vectors the search read."""
+    draw = np.random.default_rng(4)
+    vectors = np.floor(draw.normal(0, 20, (rows, 8)))
+    vectors[:near] = vectors[0]  # many copies of one vector
+    labels, ids = draw.integers(0, 3, rows), draw.permutation(rows)
+    index = mining.CellIndex(ids, labels, vectors, (draw.integers(0, 4, rows), draw.integers(0, 4, rows)))
+    ids, labels, anchors = index.ids[:64], index.labels[:64], index.vectors[:64]
+
+    class Counted(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            found = np.asarray(self)[at]
+            Counted.read += len(found)
+            return found
+
+    index.vectors = index.vectors.view(Counted)
+    ends = (np.full((64, 1), x) for x in (low, high))
+    who, at, scores = next(iter(index.search(ids, labels, anchors, same, *ends, 5)))
+    want = set()
+    for a in range(64):
+        all_scores = np.asarray(index.vectors) @ anchors[a]
+        fits = ((index.labels == labels[a]) == same) & (low <= all_scores) & (all_scores <= high) & ((index.ids != ids[a]) | (not same))
+        want |= {(a, i, s) for s, i in sorted(zip(-all_scores[fits], index.ids[fits], strict=True))[:5]}
+    assert {(a, i, -s) for a, i, s in zip(who, index.ids[at], scores, strict=True)} == want
+    return len(want), Counted.read
+
+
+@pytest.mark.parametrize("near", [0, 900])
+def test_anchors_that_search_together_read_a_row_once(near):
+    found, read = _search(True, -mining._ANY, mining._ANY, near=near)
+    assert found == 64 * 5 and read <= 3000 + 64 * 10
+    found, read = _search(False, 500, 2000, near=near)
+    assert found and read <= 3000 + 64 * 10
+
+
 def _drawn(docs, target, longest, percent):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
